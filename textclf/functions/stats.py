@@ -9,14 +9,19 @@ Gauss-Legendre quadrature; it runs only on small pair tables.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+# Ship this module's code with the UDF, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 _BETA = "org.apache.commons.math3.special.Beta"
 

@@ -40,7 +40,7 @@ def fit_tables(cells: DataFrame, sizes: DataFrame, ranks: DataFrame, ranges: Dat
                         F.coalesce(F.col("min"), F.lit(0.0)).alias("min"),
                         F.coalesce(F.col("max"), F.lit(0.0)).alias("max")))
     class_sizes = sizes.where(F.col("n") > 0).select(SET, "label", F.col("n").alias("n_c"))
-    totals = class_sizes.groupBy(SET).agg(F.sum("n_c").alias("N"), F.count(F.lit(1)).alias("C"))
+    totals = class_sizes.groupBy(SET).agg(F.sum("n_c").alias("n_total"), F.count(F.lit(1)).alias("n_labels"))
     sums = cells.groupBy(SET, "feature", "label").agg(
         F.sum(F.col("value") * F.col("n")).alias("s_raw"), F.sum("n").alias("p"))
     span = F.col("max") - F.col("min")
@@ -63,7 +63,7 @@ def fit_tables(cells: DataFrame, sizes: DataFrame, ranks: DataFrame, ranges: Dat
     priors = (model_keys.join(class_sizes, SET).join(totals, SET)
               .select(*MODEL_KEYS, "label", F.lit(-1).alias("feature"),
                       (F.log(F.col("n_c") + F.col("smoothing"))
-                       - F.log(F.col("N") + F.col("C") * F.col("smoothing"))).alias("log_prob")))
+                       - F.log(F.col("n_total") + F.col("n_labels") * F.col("smoothing"))).alias("log_prob")))
     return priors.unionByName(terms), selected
 
 

@@ -60,13 +60,13 @@ def chi2_scores(cells: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     class_sizes = F.broadcast(sizes.where(F.col("n") > 0).select(SET, "label", F.col("n").alias("n_l")))
     totals = F.broadcast(sizes.groupBy(SET).agg(
-        F.sum("n").alias("N"), F.count(F.when(F.col("n") > 0, True)).alias("C")))
+        F.sum("n").alias("n_total"), F.count(F.when(F.col("n") > 0, True)).alias("n_labels")))
     value_totals = cells.groupBy(SET, "feature", "value").agg(F.sum("n").alias("r_v"))
     nonzero = (cells.join(value_totals, [SET, "feature", "value"])
                .join(class_sizes, [SET, "label"])
                .groupBy(SET, "feature")
                .agg(F.sum(F.col("n") * F.col("n") / (F.col("r_v") * F.col("n_l"))).alias("a"),
-                    F.sum("n").alias("P")))
+                    F.sum("n").alias("n_present")))
     values = value_totals.groupBy(SET, "feature").agg(F.count(F.lit(1)).alias("values"))
     label_present = (cells.groupBy(SET, "feature", "label").agg(F.sum("n").alias("p_l"))
                      .join(class_sizes, [SET, "label"])
@@ -74,12 +74,12 @@ def chi2_scores(cells: DataFrame, sizes: DataFrame) -> DataFrame:
                      .agg(F.sum(F.col("p_l") * F.col("p_l") / F.col("n_l")).alias("b")))
     stats = (nonzero.join(values, [SET, "feature"]).join(label_present, [SET, "feature"])
              .join(totals, SET))
-    has_zero = F.col("P") < F.col("N")
-    zero_term = F.when(has_zero, (F.col("N") - 2 * F.col("P") + F.col("b")) / (F.col("N") - F.col("P"))) \
+    has_zero = F.col("n_present") < F.col("n_total")
+    zero_term = F.when(has_zero, (F.col("n_total") - 2 * F.col("n_present") + F.col("b")) / (F.col("n_total") - F.col("n_present"))) \
         .otherwise(F.lit(0.0))
-    chi2 = F.greatest(F.col("N") * (F.col("a") + zero_term - 1.0), F.lit(0.0))
+    chi2 = F.greatest(F.col("n_total") * (F.col("a") + zero_term - 1.0), F.lit(0.0))
     categories = F.col("values") + F.when(has_zero, 1).otherwise(0)
-    dof = ((categories - 1) * (F.col("C") - 1)).cast("bigint")
+    dof = ((categories - 1) * (F.col("n_labels") - 1)).cast("bigint")
     scored = stats.select(SET, F.col("feature").cast("int").alias("feature"),
                           chi2.alias("chi2"), dof.alias("dof"))
     return scored.withColumn("p_value", chi2_upper_tail(F.col("chi2"), F.col("dof")))
@@ -111,12 +111,12 @@ def ranked_features(scores: DataFrame, sets: DataFrame, max_k: int,
 def feature_ranges(cells: DataFrame, sizes: DataFrame) -> DataFrame:
     """(set_id, feature, min, max) of each feature's dense value over a training set:
     absent rows count as 0, so the minimum is 0 unless every row holds the feature."""
-    totals = F.broadcast(sizes.groupBy(SET).agg(F.sum("n").alias("N")))
-    per = cells.groupBy(SET, "feature").agg(F.sum("n").alias("P"), F.min("value").alias("vmin"),
+    totals = F.broadcast(sizes.groupBy(SET).agg(F.sum("n").alias("n_total")))
+    per = cells.groupBy(SET, "feature").agg(F.sum("n").alias("n_present"), F.min("value").alias("vmin"),
                                             F.max("value").alias("vmax"))
     return (per.join(totals, SET)
             .select(SET, "feature",
-                    F.when(F.col("P") >= F.col("N"), F.col("vmin"))
+                    F.when(F.col("n_present") >= F.col("n_total"), F.col("vmin"))
                     .otherwise(F.least(F.col("vmin"), F.lit(0.0))).alias("min"),
-                    F.when(F.col("P") >= F.col("N"), F.col("vmax"))
+                    F.when(F.col("n_present") >= F.col("n_total"), F.col("vmax"))
                     .otherwise(F.greatest(F.col("vmax"), F.lit(0.0))).alias("max")))

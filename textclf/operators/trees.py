@@ -65,7 +65,7 @@ def gini_stump(cells: DataFrame, sizes: DataFrame, candidates: DataFrame) -> Dat
     class sizes: sum (n_l - p_l)^2 = sum n_l^2 - 2 sum n_l p_l + sum p_l^2.
     """
     labels = sizes.where(F.col("n") > 0).select("label", F.col("n").alias("n_l"))
-    totals = labels.agg(F.sum("n_l").alias("N"), F.sum(F.col("n_l") * F.col("n_l")).alias("sl2"))
+    totals = labels.agg(F.sum("n_l").alias("n_total"), F.sum(F.col("n_l") * F.col("n_l")).alias("sl2"))
     present = (cells.where(F.col("value") > 0).join(F.broadcast(candidates.select("feature")), "feature")
                .groupBy("feature", "label").agg(F.sum("n").alias("p"))
                .join(F.broadcast(labels), "label"))
@@ -74,12 +74,12 @@ def gini_stump(cells: DataFrame, sizes: DataFrame, candidates: DataFrame) -> Dat
         F.sum(F.col("p") * F.col("n_l")).alias("spl"))
     scored = (candidates.select("feature").join(per_feature, "feature", "left")
               .na.fill(0, ["n_p", "sp2", "spl"]).join(F.broadcast(totals), how="inner"))
-    n_a = F.col("N") - F.col("n_p")
+    n_a = F.col("n_total") - F.col("n_p")
     sa2 = F.col("sl2") - 2 * F.col("spl") + F.col("sp2")
-    gini_all = 1.0 - F.col("sl2") / (F.col("N") * F.col("N"))
+    gini_all = 1.0 - F.col("sl2") / (F.col("n_total") * F.col("n_total"))
     gini_p = F.when(F.col("n_p") > 0, 1.0 - F.col("sp2") / (F.col("n_p") * F.col("n_p"))).otherwise(0.0)
     gini_a = F.when(n_a > 0, 1.0 - sa2 / (n_a * n_a)).otherwise(0.0)
-    gain = gini_all - n_a / F.col("N") * gini_a - F.col("n_p") / F.col("N") * gini_p
+    gain = gini_all - n_a / F.col("n_total") * gini_a - F.col("n_p") / F.col("n_total") * gini_p
     gains = scored.select(F.col("feature").cast("int").alias("feature"), gain.alias("gain"))
     best = gains.orderBy(F.round("gain", 12).desc(), F.col("feature").asc()).limit(1)
     best = best.withColumn("_split", F.round("gain", 12) > 0)

@@ -9,6 +9,8 @@ checkpoint folder (see ``textclf.session.work_dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,8 @@ def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def articles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the export into the current-articles table (one row per doc_id)."""
-    table_dir = work_dir(spark, "current_articles")
+    source = f"{tables_dir}/articles.parquet"
+    table_dir = work_dir(spark, "current_articles", hashlib.sha1(source.encode()).hexdigest()[:16])
     return asrc.merge_into_table(spark, _articles(spark, tables_dir), table_dir)
 
 
@@ -342,10 +345,9 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows.append(("model", None, p1.count(), _same(p1, p2)))
 
     fold_models = cross_validate_presets(corpus, ["NB"], f"{out}/fold_models")
-    for fold, path in fold_models["NB"].items():
+    for fold, fitted in fold_models["NB"].items():
         validation = corpus.table.where(F.col("fold") == fold)
-        fitted = fold_models["NB_units"][fold]
-        loaded = m.NaiveBayesUnit.load(spark, path)
+        loaded = m.NaiveBayesUnit.load(spark, f"{out}/fold_models/NB/fold={fold}")
         q1, q2 = fitted.predict(corpus, validation), loaded.predict(corpus, validation)
         rows.append(("fold_model", int(fold), q1.count(), _same(q1, q2)))
     schema = "artefact string, fold int, rows_checked bigint, same boolean"
@@ -482,60 +484,71 @@ def tune_rf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], out_dir: str,
                            num_folds: int = folds.NUM_FOLDS) -> dict:
     """Fit each classifier's preset unit on every fold's training part of all labelled
-    rows and save every fold's model; returns {classifier: {fold: path}} (and the NB
-    units in memory under 'NB_units')."""
+    rows and save every fold's model. Returns {classifier: {fold: unit}}.
+
+    Selection statistics for all folds come from one aggregation; the Naive Bayes units
+    of all folds are fitted together and then stored per fold.
+    """
     rows = corpus.table
-    result: dict = {}
     stats = m.training_stats(corpus, rows, 8000, by_fold=True, num_folds=num_folds)
     fold_ids = sorted(r[0] for r in rows.select("fold").distinct().collect())
+    result: dict = {}
     for classifier in classifiers:
-        paths = {}
         units = {}
-        for fold in fold_ids:
-            training = rows.where(F.col("fold") != fold)
-            if classifier == "NB":
-                unit = _nb_for_set(corpus, stats, fold)
-            else:
-                unit = m.fit_preset(corpus, training, classifier, stats, set_id=fold)
-            path = f"{out_dir}/{classifier}/fold={fold}"
-            m.save_unit(unit, path)
-            paths[fold] = path
-            units[fold] = unit
-        result[classifier] = paths
-        result[f"{classifier}_units"] = units
+        if classifier == "NB":
+            units = _nb_fold_units(corpus, stats, fold_ids)
+        else:
+            for fold in fold_ids:
+                training = rows.where(F.col("fold") != fold)
+                units[fold] = m.fit_preset(corpus, training, classifier, stats, set_id=fold)
+        for fold, unit in units.items():
+            m.save_unit(unit, f"{out_dir}/{classifier}/fold={fold}")
+        result[classifier] = units
     m.release(stats)
     return result
 
 
-def _nb_for_set(corpus: m.FeaturizedCorpus, stats: m.TrainingStats, set_id: int) -> m.NaiveBayesUnit:
+def _nb_fold_units(corpus: m.FeaturizedCorpus, stats: m.TrainingStats,
+                   fold_ids: list[int]) -> dict:
     from textclf.operators import naive_bayes as nb
     preset = m.PRESETS["NB"]
+    k = preset["num_features"]
     log_prob, selected = nb.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges,
-                                       [preset["num_features"]], [preset["smoothing"]])
-    log_prob = log_prob.where(F.col(SET) == set_id).select("label", "feature", "log_prob").persist()
-    selected = (selected.where((F.col(SET) == set_id) & (F.col("rank") <= preset["num_features"]))
-                .select("rank", "feature", "min", "max").persist())
-    return m.NaiveBayesUnit(log_prob, selected, preset["num_features"], preset["smoothing"], corpus.num_labels)
-
-
-def out_of_fold(corpus: m.FeaturizedCorpus, out_dir: str) -> DataFrame:
+                                       [k], [preset["smoothing"]])
+    log_prob = log_prob.select(SET, "label", "feature", "log_prob").persist()
+    selected = selected.where(F.col("rank") <= k).select(SET, "rank", "feature", "min", "max").persist()
+    units = {}
+    for fold in fold_ids:
+        units[fold] = m.NaiveBayesUnit(
+            log_prob.where(F.col(SET) == fold).drop(SET), selected.where(F.col(SET) == fold).drop(SET),
+            k, preset["smoothing"], corpus.num_labels)
+    return units
+
+
+def out_of_fold(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite") -> DataFrame:
     """Every labelled row scored once per classifier by the fold model that did not
-    train on it; predictions are written per classifier and fold with a header."""
+    train on it; predictions are written per classifier and fold with a header,
+    apart from the hold-out predictions."""
+    spark = corpus.table.sparkSession
     models = cross_validate_presets(corpus, m.CLASSIFIERS, f"{out_dir}/fold_models")
-    parts = []
-    for classifier in m.CLASSIFIERS:
-        for fold, unit in models[f"{classifier}_units"].items():
+    preset = m.PRESETS["NB"]
+    nb_preds = (m.nb_cv_predictions(corpus, corpus.table, [preset["num_features"]], [preset["smoothing"]],
+                                    folds.NUM_FOLDS)
+                .select(F.lit("NB").alias("classifier"), "fold", *corpus.keys, "label", "prediction"))
+    parts = [nb_preds]
+    for classifier in ["DT", "RF"]:
+        for fold, unit in models[classifier].items():
             validation = corpus.table.where(F.col("fold") == fold)
             preds = m.predict_unit(unit, corpus, validation)
             parts.append(preds.select(F.lit(classifier).alias("classifier"), F.lit(int(fold)).alias("fold"),
                                       *corpus.keys, "label", "prediction"))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     out.write.mode("overwrite").parquet(f"{out_dir}/oof")
-    written = corpus.table.sparkSession.read.parquet(f"{out_dir}/oof")
+    written = spark.read.parquet(f"{out_dir}/oof")
     (written.select("classifier", "fold", "class", "label", "prediction")
-     .write.mode("overwrite").partitionBy("classifier", "fold").options(header=True)
+     .write.mode(mode).partitionBy("classifier", "fold").options(header=True)
      .csv(f"{out_dir}/fold_predictions"))
     return written
 

@@ -1,6 +1,135 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over the tables
-registered as views under their own names. Tests compare the Spark jobs with it."""
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the input tables
+registered as views under their own names. Tests compare the Spark jobs with it.
+
+Only jobs whose result SQL can state exactly have an entry; model fitting, hashing and
+distribution tails are checked by hand-worked cases and parity tests instead.
+"""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# ASCII whitespace stripped from category names: space, tab, LF, VT, FF, CR.
+_ASCII_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+CURRENT_ARTICLES_SQL = """
+SELECT doc_id, split, categories, title, text, published, updated_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY doc_id
+    ORDER BY updated_at DESC NULLS LAST, text DESC NULLS LAST, title DESC NULLS LAST) AS rn
+  FROM articles)
+WHERE rn = 1
+"""
+
+LABELLED_ROWS_SQL = f"""
+SELECT DISTINCT doc_id, class, split, text
+FROM (
+  SELECT doc_id, split, coalesce(text, '') AS text, lower(trim(c, {_ASCII_WS})) AS class
+  FROM ({CURRENT_ARTICLES_SQL}) AS cur, unnest(cur.categories) AS u(c))
+WHERE class IS NOT NULL AND class <> ''
+"""
+
+WORD_LIST_SQL = """
+SELECT list_name, line_no::INTEGER AS line_no,
+       CASE WHEN list_name = 'stopwords_en' THEN line ELSE substr(line, 1, 1) END AS entry
+FROM word_lists
+WHERE list_name IN ('stopwords_en', 'punctuation_en') AND line IS NOT NULL AND line <> ''
+"""
+
+FOLD_OF_DOCUMENT_SQL = f"""
+SELECT doc_id, class, ((('0x' || substr(md5('58913:' || doc_id::VARCHAR), 1, 8))::UBIGINT) % 10)::INTEGER AS fold
+FROM ({LABELLED_ROWS_SQL})
+"""
+
+LABEL_INDEX_SQL = f"""
+SELECT class, (row_number() OVER (ORDER BY count(*) DESC, class) - 1)::DOUBLE AS label,
+       count(*)::BIGINT AS rows
+FROM ({LABELLED_ROWS_SQL})
+GROUP BY class
+"""
+
+DISTINCT_PREDICTIONS_SQL = "SELECT DISTINCT classifier, fold, doc_id, class, label, prediction FROM predictions"
+
+ACCURACY_SQL = f"""
+SELECT classifier, fold, count(*)::BIGINT AS rows,
+       sum(CASE WHEN prediction = label THEN 1 ELSE 0 END)::BIGINT AS correct,
+       sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM ({DISTINCT_PREDICTIONS_SQL})
+GROUP BY classifier, fold
+"""
+
+_PER_LABEL_SQL = f"""
+WITH c AS (
+  SELECT classifier, fold, label, prediction, count(*) AS n, min(class) AS class_min
+  FROM ({DISTINCT_PREDICTIONS_SQL}) GROUP BY ALL),
+l AS (
+  SELECT classifier, fold, label AS l, n AS support, 0 AS predicted,
+         CASE WHEN label = prediction THEN n ELSE 0 END AS tp, class_min FROM c
+  UNION ALL
+  SELECT classifier, fold, prediction AS l, 0, n, 0, NULL FROM c),
+s AS (
+  SELECT classifier, fold, l AS label, sum(support) AS support, sum(predicted) AS predicted,
+         sum(tp) AS tp, min(class_min) AS class
+  FROM l GROUP BY classifier, fold, l),
+m AS (
+  SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS precision,
+         CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall FROM s)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+          ELSE 0 END AS f1
+FROM m
+"""
+
+F1_AVERAGES_SQL = f"""
+SELECT classifier, fold, avg(f1) AS f1_macro, sum(f1 * support) / sum(support) AS f1_weighted
+FROM ({_PER_LABEL_SQL})
+GROUP BY classifier, fold
+"""
+
+CLASS_REPORT_SQL = f"""
+WITH c AS (
+  SELECT classifier, label, prediction, count(*) AS n, min(class) AS class_min
+  FROM ({DISTINCT_PREDICTIONS_SQL}) WHERE fold IS NULL GROUP BY ALL),
+l AS (
+  SELECT classifier, label AS l, n AS support, 0 AS predicted,
+         CASE WHEN label = prediction THEN n ELSE 0 END AS tp, class_min FROM c
+  UNION ALL
+  SELECT classifier, prediction AS l, 0, n, 0, NULL FROM c),
+s AS (
+  SELECT classifier, l AS label, sum(support) AS support, sum(predicted) AS predicted,
+         sum(tp) AS tp, min(class_min) AS class
+  FROM l GROUP BY classifier, l),
+m AS (
+  SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS precision,
+         CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall FROM s WHERE support > 0)
+SELECT classifier, (row_number() OVER (PARTITION BY classifier ORDER BY label))::INTEGER AS position,
+       label, class, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
+       support::BIGINT AS support
+FROM m
+"""
+
+CLASS_DICTIONARY_SQL = f"""
+SELECT classifier, class, label, count(*)::BIGINT AS rows
+FROM ({DISTINCT_PREDICTIONS_SQL})
+GROUP BY classifier, class, label
+"""
+
+DECODED_PREDICTIONS_SQL = f"""
+WITH p AS ({DISTINCT_PREDICTIONS_SQL}),
+names AS (SELECT classifier, label, min(class) AS predicted_class FROM p GROUP BY classifier, label)
+SELECT p.classifier, p.fold, p.doc_id, p.class, p.label, p.prediction, names.predicted_class
+FROM p LEFT JOIN names ON p.classifier = names.classifier AND p.prediction = names.label
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "articles_upsert": CURRENT_ARTICLES_SQL,
+    "labelled_table": LABELLED_ROWS_SQL,
+    "word_list": WORD_LIST_SQL,
+    "kfold_assign": FOLD_OF_DOCUMENT_SQL,
+    "index_labels": LABEL_INDEX_SQL,
+    "predictions_read": DISTINCT_PREDICTIONS_SQL,
+    "accuracy": ACCURACY_SQL,
+    "f1_averages": F1_AVERAGES_SQL,
+    "class_report": CLASS_REPORT_SQL,
+    "class_dictionary": CLASS_DICTIONARY_SQL,
+    "decode_labels": DECODED_PREDICTIONS_SQL,
+}
