@@ -19,6 +19,11 @@ from textclf.operators.selection import SET
 
 MAX_SELECTED = 1_000_000
 
+# Rows per partition for tree fits. Every partition ships one full split histogram
+# (features x bins x classes) per tree level, so a fit should use no more partitions
+# than its row count needs.
+TREE_ROWS_PER_PARTITION = 100_000
+
 
 def selected_indices(ranks: DataFrame, set_id: int, k: int) -> list[int]:
     """Feature indices of ranks 1..k of one training set, ascending (k is bounded)."""
@@ -34,17 +39,34 @@ def tree_learner(kind: str, max_depth: int, max_bins: int = 32, num_trees: int =
     if kind == "DT":
         return DecisionTreeClassifier(featuresCol="_features", labelCol="label",
                                       predictionCol="prediction", maxDepth=max_depth,
-                                      maxBins=max_bins, impurity=impurity, seed=seed)
+                                      maxBins=max_bins, impurity=impurity, seed=seed,
+                                      cacheNodeIds=True)
     if kind == "RF":
         return RandomForestClassifier(featuresCol="_features", labelCol="label",
                                       predictionCol="prediction", maxDepth=max_depth,
                                       maxBins=max_bins, numTrees=num_trees,
-                                      impurity=impurity, seed=seed, bootstrap=True)
+                                      impurity=impurity, seed=seed, bootstrap=True,
+                                      cacheNodeIds=True)
     raise ValueError(f"unknown tree kind {kind}")
 
 
-def fit_tree_unit(training: DataFrame, indices: list[int], learner) -> PipelineModel:
-    """Fit slicer, scaler and learner on training rows (label, tf_idf vector)."""
+def fit_partitions(num_rows: int, parallelism: int) -> int:
+    """Partitions for a tree fit over ``num_rows`` rows."""
+    return max(1, min(parallelism, -(-num_rows // TREE_ROWS_PER_PARTITION)))
+
+
+def fit_tree_unit(training: DataFrame, indices: list[int], learner,
+                  num_rows: int | None = None) -> PipelineModel:
+    """Fit slicer, scaler and learner on training rows (label, tf_idf vector).
+
+    With ``num_rows`` the rows are first coalesced to the partitions that many rows
+    need (see ``fit_partitions``).
+    """
+    if num_rows is not None:
+        parallelism = training.sparkSession.sparkContext.defaultParallelism
+        target = fit_partitions(num_rows, parallelism)
+        if training.rdd.getNumPartitions() > target:
+            training = training.coalesce(target)
     stages = [VectorSlicer(inputCol="tf_idf", outputCol="_selected", indices=indices),
               MinMaxScaler(inputCol="_selected", outputCol="_features"),
               learner]

@@ -36,7 +36,7 @@ PRESETS = {
     "RF": {"num_features": 8000, "num_trees": 15, "max_depth": 15, "impurity": "gini"},
 }
 CLASSIFIERS = ["NB", "DT", "RF"]
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 @dataclass
@@ -190,7 +190,8 @@ def fit_tree(corpus: FeaturizedCorpus, training: DataFrame, kind: str, num_featu
     if own:
         release(stats)
     learner = tree_learner(kind, max_depth, max_bins, num_trees, impurity)
-    return fit_tree_unit(training.select("label", "tf_idf"), indices, learner)
+    rows = training.select("label", "tf_idf")
+    return fit_tree_unit(rows, indices, learner, rows.count())
 
 
 def predict_tree(model: PipelineModel, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
@@ -283,6 +284,8 @@ def tree_cv_scores(corpus: FeaturizedCorpus, rows: DataFrame, kind: str, grid: d
     folds = [r[0] for r in rows.select(fold_col).distinct().collect()]
     indices = {(f, k): selected_indices(stats.ranks, f, k) for f in folds for k in grid["num_features"]}
     cached = rows.select("label", fold_col, "tf_idf").persist()
+    fold_rows = {r[fold_col]: r["n"] for r in cached.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total_rows = sum(fold_rows.values())
 
     def run(task):
         fold, pid = task
@@ -291,7 +294,8 @@ def tree_cv_scores(corpus: FeaturizedCorpus, rows: DataFrame, kind: str, grid: d
         validation = cached.where(F.col(fold_col) == fold)
         learner = tree_learner(kind, point["max_depth"], point.get("max_bins", 32),
                                point.get("num_trees", 15), point.get("impurity", "gini"))
-        model = fit_tree_unit(training, indices[(fold, point["num_features"])], learner)
+        model = fit_tree_unit(training, indices[(fold, point["num_features"])], learner,
+                              total_rows - fold_rows.get(fold, 0))
         scored = model.transform(validation).agg(
             F.count(F.lit(1)).alias("n"),
             F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("hit")).first()
