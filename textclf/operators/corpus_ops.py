@@ -34,6 +34,17 @@ def attach_categories(articles: DataFrame, index: DataFrame) -> DataFrame:
                     .alias("categories")))
 
 
+def articles_with_categories(scan: DataFrame) -> DataFrame:
+    """``attach_categories(dedup_articles(scan), collect_categories(scan))`` as one
+    aggregation: the text choice and the category list come from a single shuffle of
+    the scan by doc_id. Every scanned id has categories, so none is empty here."""
+    pick = F.struct(F.col("category"), (F.col("split") == F.lit("training")).alias("_t"),
+                    F.col("path"), F.col("text"))
+    return (scan.groupBy("doc_id")
+            .agg(F.max(pick).alias("_pick"), F.array_sort(F.collect_list("category")).alias("categories"))
+            .select("doc_id", F.col("_pick.text").alias("text"), "categories"))
+
+
 def sorted_articles(articles_with_categories: DataFrame) -> DataFrame:
     """Distinct articles numbered by ascending 64-bit doc_id."""
     numbered = global_position(articles_with_categories, ["doc_id"])

@@ -19,6 +19,9 @@ def global_position(df: DataFrame, order_cols: list[str], position_col: str = "p
     """
     spark = df.sparkSession
     lead = order_cols[0]
+    # The input is read three times (quantiles, range sizes, numbering); a reliable
+    # checkpoint in the shared folder computes it once and cuts its lineage.
+    df = df.checkpoint(eager=True)
     if num_ranges is None:
         num_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     probabilities = [i / num_ranges for i in range(1, num_ranges)]

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textclf.operators import features, folds, scaling, text_ops
+from textclf.operators import features, folds, naive_bayes, scaling, selection, text_ops
 from textclf.operators.selection import SET
 from textclf.operators.trees import gini_stump
 from textclf.plans import modeling as m
 from textclf.session import work_dir
 from textclf.sources import articles as asrc
 from textclf.sources import word_lists as wsrc
+from textclf.sources.predictions import write_fold_csv, write_holdout_csv
 from textclf.sources.tables import path_exists
 
 KEYS = ["doc_id", "class"]
@@ -186,10 +187,9 @@ def _training_stats(corpus: m.FeaturizedCorpus, max_k: int = 8000) -> m.Training
 
 def chi2_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson chi-square of every feature present in training rows against the label."""
-    from textclf.operators.selection import chi2_scores as scores
     corpus = featurized_corpus(spark, tables_dir)
     stats = _training_stats(corpus)
-    return scores(stats.cells, stats.sizes).select("feature", "chi2", "dof", "p_value")
+    return selection.chi2_scores(stats.cells, stats.sizes).select("feature", "chi2", "dof", "p_value")
 
 
 def chi2_select(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,8 +301,7 @@ def evaluate_holdout(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "over
         m.release(stats)
     all_preds = results[0].unionByName(results[1]).unionByName(results[2])
     with_class = all_preds.join(test.select(*dict.fromkeys([*corpus.keys, "class"])), corpus.keys)
-    (with_class.select("classifier", "class", "label", "prediction")
-     .write.mode(mode).partitionBy("classifier").options(header=True).csv(f"{out_dir}/holdout_predictions"))
+    write_holdout_csv(with_class, f"{out_dir}/holdout_predictions", mode)
     written = with_class.select("classifier", "label", "prediction")
     hit = (F.col("prediction") == F.col("label")).cast("int")
     return (written.groupBy("classifier")
@@ -333,8 +332,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus.featurizer.save(f"{out}/featurizer")
     reloaded = features.Featurizer.load(f"{out}/featurizer")
     source = labelled(spark, tables_dir)
-    before = corpus.featurizer.transform(source).select(*KEYS, "label", features.F.unwrap_udt("tf_idf").alias("v"))
-    after = reloaded.transform(source).select(*KEYS, "label", features.F.unwrap_udt("tf_idf").alias("v"))
+    before = corpus.featurizer.transform(source).select(*KEYS, "label", F.unwrap_udt("tf_idf").alias("v"))
+    after = reloaded.transform(source).select(*KEYS, "label", F.unwrap_udt("tf_idf").alias("v"))
     rows.append(("featurizer", None, before.count(), _same(before, after)))
 
     training, test = corpus.rows("training"), corpus.rows("test")
@@ -510,10 +509,9 @@ def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], o
 
 def _nb_fold_units(corpus: m.FeaturizedCorpus, stats: m.TrainingStats,
                    fold_ids: list[int]) -> dict:
-    from textclf.operators import naive_bayes as nb
     preset = m.PRESETS["NB"]
     k = preset["num_features"]
-    log_prob, selected = nb.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges,
+    log_prob, selected = naive_bayes.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges,
                                        [k], [preset["smoothing"]])
     log_prob = log_prob.select(SET, "label", "feature", "log_prob").persist()
     selected = selected.where(F.col("rank") <= k).select(SET, "rank", "feature", "min", "max").persist()
@@ -547,9 +545,7 @@ def out_of_fold(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite
         out = out.unionByName(part)
     out.write.mode("overwrite").parquet(f"{out_dir}/oof")
     written = spark.read.parquet(f"{out_dir}/oof")
-    (written.select("classifier", "fold", "class", "label", "prediction")
-     .write.mode(mode).partitionBy("classifier", "fold").options(header=True)
-     .csv(f"{out_dir}/fold_predictions"))
+    write_fold_csv(written, f"{out_dir}/fold_predictions", mode)
     return written
 
 

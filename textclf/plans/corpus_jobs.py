@@ -48,9 +48,7 @@ def collect_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct scanned article with its category list."""
-    scan = scanned(spark, tables_dir)
-    return corpus_ops.attach_categories(corpus_ops.dedup_articles(scan),
-                                        corpus_ops.collect_categories(scan))
+    return corpus_ops.articles_with_categories(scanned(spark, tables_dir))
 
 
 def sorted_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
