@@ -18,12 +18,23 @@ def dedup_articles(scan: DataFrame) -> DataFrame:
             .where(F.col("_pick") == 1).select("doc_id", "text"))
 
 
+def _category_lists(scan: DataFrame) -> DataFrame:
+    """(doc_id, categories) with repeats kept, sorted by code point.
+
+    Copies are first counted per (doc_id, category), combining map-side, so the lists
+    are built from distinct pairs and expanded by their counts at the end.
+    """
+    pairs = scan.groupBy("doc_id", "category").agg(F.count(F.lit(1)).alias("_n"))
+    runs = F.array_sort(F.collect_list(F.struct("category", "_n")))
+    return pairs.groupBy("doc_id").agg(
+        F.flatten(F.transform(runs, lambda r: F.array_repeat(r["category"], r["_n"].cast("int"))))
+        .alias("categories"))
+
+
 def collect_categories(scan: DataFrame) -> DataFrame:
     """The category index: every category a doc_id was filed under, repeats kept,
-    sorted by code point. A document's list is bounded by its category folders."""
-    return (scan.groupBy("doc_id")
-            .agg(F.array_sort(F.collect_list("category")).alias("categories"))
-            .withColumn("n_categories", F.size("categories").cast("int")))
+    sorted by code point."""
+    return _category_lists(scan).withColumn("n_categories", F.size("categories").cast("int"))
 
 
 def attach_categories(articles: DataFrame, index: DataFrame) -> DataFrame:
@@ -35,14 +46,19 @@ def attach_categories(articles: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def articles_with_categories(scan: DataFrame) -> DataFrame:
-    """``attach_categories(dedup_articles(scan), collect_categories(scan))`` as one
-    aggregation: the text choice and the category list come from a single shuffle of
-    the scan by doc_id. Every scanned id has categories, so none is empty here."""
-    pick = F.struct(F.col("category"), (F.col("split") == F.lit("training")).alias("_t"),
-                    F.col("path"), F.col("text"))
-    return (scan.groupBy("doc_id")
-            .agg(F.max(pick).alias("_pick"), F.array_sort(F.collect_list("category")).alias("categories"))
-            .select("doc_id", F.col("_pick.text").alias("text"), "categories"))
+    """``attach_categories(dedup_articles(scan), collect_categories(scan))`` from one
+    read of the scan: rows are first reduced per (doc_id, category) to a count and the
+    best copy (training first, then greatest path), then per doc_id to the greatest
+    category's copy and the category list. Every scanned id has categories."""
+    best_copy = F.struct((F.col("split") == F.lit("training")).alias("_t"), F.col("path"), F.col("text"))
+    pairs = scan.groupBy("doc_id", "category").agg(F.count(F.lit(1)).alias("_n"),
+                                                   F.max(best_copy).alias("_copy"))
+    runs = F.array_sort(F.collect_list(F.struct("category", "_n")))
+    per_doc = pairs.groupBy("doc_id").agg(
+        F.max(F.struct("category", "_copy")).alias("_pick"),
+        F.flatten(F.transform(runs, lambda r: F.array_repeat(r["category"], r["_n"].cast("int"))))
+        .alias("categories"))
+    return per_doc.select("doc_id", F.col("_pick._copy.text").alias("text"), "categories")
 
 
 def sorted_articles(articles_with_categories: DataFrame) -> DataFrame:

@@ -75,16 +75,21 @@ def _scoring_tables(log_prob: DataFrame, selected: DataFrame,
     theta = theta.where(F.col("rank") <= F.col("num_features"))
     span = F.col("max") - F.col("min")
 
-    def dense(pairs: F.Column, fill: float) -> F.Column:
+    def dense(pairs: F.Column, value: str, fill: float) -> F.Column:
+        """Values by label 0..L-1; labels are consecutive, so when all are present the
+        sorted pairs are already in place, and only gaps need a lookup."""
+        ordered = F.array_sort(pairs)
         lookup = F.map_from_entries(pairs)
-        return F.transform(F.sequence(F.lit(0), F.lit(num_labels - 1)),
-                           lambda i: F.coalesce(F.element_at(lookup, i.cast("double")), F.lit(fill)))
+        by_lookup = F.transform(F.sequence(F.lit(0), F.lit(num_labels - 1)),
+                                lambda i: F.coalesce(F.element_at(lookup, i.cast("double")), F.lit(fill)))
+        in_place = F.transform(ordered, lambda p: p.getField(value))
+        return F.when(F.size(pairs) == num_labels, in_place).otherwise(by_lookup)
 
     terms = (theta.where(span > 0)
              .groupBy(*MODEL_KEYS, "feature", "min", "max")
              .agg(F.collect_list(F.struct("label", "log_prob")).alias("_pairs"))
              .select(*MODEL_KEYS, "feature", "min", (F.col("max") - F.col("min")).alias("span"),
-                     dense(F.col("_pairs"), 0.0).alias("theta")))
+                     dense(F.col("_pairs"), "log_prob", 0.0).alias("theta")))
     constant = (theta.where(span <= 0).groupBy(*MODEL_KEYS, "label")
                 .agg(F.sum(0.5 * F.col("log_prob")).alias("c_sum")))
     priors = log_prob.where(F.col("feature") < 0).select(*MODEL_KEYS, "label", F.col("log_prob").alias("prior"))
@@ -93,7 +98,7 @@ def _scoring_tables(log_prob: DataFrame, selected: DataFrame,
                       (F.col("prior") + F.coalesce(F.col("c_sum"), F.lit(0.0))).alias("c"))
               .groupBy(*MODEL_KEYS)
               .agg(F.collect_list(F.struct("label", "c")).alias("_pairs"))
-              .select(*MODEL_KEYS, dense(F.col("_pairs"), float("-inf")).alias("const")))
+              .select(*MODEL_KEYS, dense(F.col("_pairs"), "c", float("-inf")).alias("const")))
     return terms, consts
 
 

@@ -24,6 +24,10 @@ MAX_SELECTED = 1_000_000
 # than its row count needs.
 TREE_ROWS_PER_PARTITION = 100_000
 
+# Above this many rows deep trees cache node ids between levels instead of
+# re-walking every tree from the root.
+LARGE_FIT_ROWS = 1_000_000
+
 
 def selected_indices(ranks: DataFrame, set_id: int, k: int) -> list[int]:
     """Feature indices of ranks 1..k of one training set, ascending (k is bounded)."""
@@ -35,18 +39,18 @@ def selected_indices(ranks: DataFrame, set_id: int, k: int) -> list[int]:
 
 
 def tree_learner(kind: str, max_depth: int, max_bins: int = 32, num_trees: int = 15,
-                 impurity: str = "gini", seed: int = SEED):
+                 impurity: str = "gini", seed: int = SEED, cache_node_ids: bool = False):
     if kind == "DT":
         return DecisionTreeClassifier(featuresCol="_features", labelCol="label",
                                       predictionCol="prediction", maxDepth=max_depth,
                                       maxBins=max_bins, impurity=impurity, seed=seed,
-                                      cacheNodeIds=True)
+                                      cacheNodeIds=cache_node_ids)
     if kind == "RF":
         return RandomForestClassifier(featuresCol="_features", labelCol="label",
                                       predictionCol="prediction", maxDepth=max_depth,
                                       maxBins=max_bins, numTrees=num_trees,
                                       impurity=impurity, seed=seed, bootstrap=True,
-                                      cacheNodeIds=True)
+                                      cacheNodeIds=cache_node_ids)
     raise ValueError(f"unknown tree kind {kind}")
 
 
@@ -55,6 +59,13 @@ def fit_partitions(num_rows: int, parallelism: int) -> int:
     return max(1, min(parallelism, -(-num_rows // TREE_ROWS_PER_PARTITION)))
 
 
+def fit_scaling(training: DataFrame, indices: list[int]) -> PipelineModel:
+    """Slicer on the selected indices and a min-max scaler fitted on ``training``."""
+    stages = [VectorSlicer(inputCol="tf_idf", outputCol="_selected", indices=indices),
+              MinMaxScaler(inputCol="_selected", outputCol="_features")]
+    return Pipeline(stages=stages).fit(training)
+
+
 def fit_tree_unit(training: DataFrame, indices: list[int], learner,
                   num_rows: int | None = None) -> PipelineModel:
     """Fit slicer, scaler and learner on training rows (label, tf_idf vector).

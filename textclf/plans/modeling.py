@@ -27,7 +27,8 @@ from textclf.operators.features import Featurizer, fit_featurizer, sparse_entrie
 from textclf.operators.folds import NUM_FOLDS, SEED, assign_folds
 from textclf.operators.selection import (SET, chi2_scores, feature_ranges, ranked_features,
                                          training_set_counts)
-from textclf.operators.trees import fit_tree_unit, selected_indices, tree_learner
+from textclf.operators.trees import (LARGE_FIT_ROWS, fit_partitions, fit_scaling, fit_tree_unit,
+                                     selected_indices, tree_learner)
 
 # The chosen settings of each classifier.
 PRESETS = {
@@ -189,9 +190,11 @@ def fit_tree(corpus: FeaturizedCorpus, training: DataFrame, kind: str, num_featu
     indices = selected_indices(stats.ranks, set_id, num_features)
     if own:
         release(stats)
-    learner = tree_learner(kind, max_depth, max_bins, num_trees, impurity)
     rows = training.select("label", "tf_idf")
-    return fit_tree_unit(rows, indices, learner, rows.count())
+    num_rows = rows.count()
+    learner = tree_learner(kind, max_depth, max_bins, num_trees, impurity,
+                           cache_node_ids=num_rows > LARGE_FIT_ROWS)
+    return fit_tree_unit(rows, indices, learner, num_rows)
 
 
 def predict_tree(model: PipelineModel, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
@@ -274,29 +277,44 @@ def tree_cv_scores(corpus: FeaturizedCorpus, rows: DataFrame, kind: str, grid: d
                    num_folds: int, fold_col: str = "fold") -> DataFrame:
     """(param_id, fold, n_validation, accuracy) for every tree grid point and fold.
 
-    Selection is scored once for all folds; each (fold, point) is one Spark ML fit, run
-    a few at a time from driver threads so the cluster stays busy.
+    Selection is scored once for all folds. For each (fold, feature count) the slicer
+    and scaler are fitted once; every learner setting of the grid is then fitted on
+    the cached sparse rows passed through them, a few fits at a time from driver
+    threads so the cluster stays busy. Dense scaled rows are never cached.
     """
     spark = rows.sparkSession
     points = grid_points(grid)
     stats = training_stats(corpus, rows, max(grid["num_features"]), by_fold=True,
                            num_folds=num_folds, fold_col=fold_col)
-    folds = [r[0] for r in rows.select(fold_col).distinct().collect()]
-    indices = {(f, k): selected_indices(stats.ranks, f, k) for f in folds for k in grid["num_features"]}
     cached = rows.select("label", fold_col, "tf_idf").persist()
     fold_rows = {r[fold_col]: r["n"] for r in cached.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     total_rows = sum(fold_rows.values())
+    folds = sorted(fold_rows)
+    parallelism = spark.sparkContext.defaultParallelism
+
+    def prepare(task):
+        fold, k = task
+        indices = selected_indices(stats.ranks, fold, k)
+        training = cached.where(F.col(fold_col) != fold)
+        scaler = fit_scaling(training, indices)
+        n_train = total_rows - fold_rows[fold]
+        train_scaled = scaler.transform(training.coalesce(fit_partitions(n_train, parallelism))).select(
+            "label", "_features")
+        valid_scaled = scaler.transform(cached.where(F.col(fold_col) == fold)).select("label", "_features")
+        return (fold, k), (train_scaled, valid_scaled, n_train)
+
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        prepared = dict(pool.map(prepare, [(f, k) for f in folds for k in grid["num_features"]]))
 
     def run(task):
         fold, pid = task
         point = points[pid]
-        training = cached.where(F.col(fold_col) != fold)
-        validation = cached.where(F.col(fold_col) == fold)
+        train_scaled, valid_scaled, n_train = prepared[(fold, point["num_features"])]
         learner = tree_learner(kind, point["max_depth"], point.get("max_bins", 32),
-                               point.get("num_trees", 15), point.get("impurity", "gini"))
-        model = fit_tree_unit(training, indices[(fold, point["num_features"])], learner,
-                              total_rows - fold_rows.get(fold, 0))
-        scored = model.transform(validation).agg(
+                               point.get("num_trees", 15), point.get("impurity", "gini"),
+                               cache_node_ids=n_train > LARGE_FIT_ROWS)
+        model = learner.fit(train_scaled)
+        scored = model.transform(valid_scaled).agg(
             F.count(F.lit(1)).alias("n"),
             F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("hit")).first()
         return (pid, int(fold), int(scored["n"]), float(scored["hit"]) / scored["n"] if scored["n"] else None)
