@@ -10,6 +10,7 @@ checkpoint folder (see ``textclf.session.work_dir``).
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from textclf.plans import modeling as m
 from textclf.session import work_dir
 from textclf.sources import articles as asrc
 from textclf.sources import word_lists as wsrc
-from textclf.sources.predictions import write_fold_csv, write_holdout_csv
+from textclf.sources.predictions import read_holdout_csv, write_fold_csv, write_holdout_csv
 from textclf.sources.tables import path_exists
 
 KEYS = ["doc_id", "class"]
@@ -286,23 +287,24 @@ def evaluate_holdout(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "over
     spark = corpus.table.sparkSession
     training, test = corpus.rows("training"), corpus.rows("test")
     stats = _training_stats(corpus, 8000) if fit else None
-    results = []
-    for classifier in m.CLASSIFIERS:
+
+    def unit_for(classifier: str):
         path = f"{out_dir}/models/{classifier}"
-        if fit:
-            unit = m.fit_preset(corpus, training, classifier, stats)
-            m.save_unit(unit, path)
-        else:
-            unit = m.load_unit(spark, classifier, path)
-        preds = m.predict_unit(unit, corpus, test)
-        tagged = preds.withColumn("classifier", F.lit(classifier))
-        results.append(tagged)
-    if stats is not None:
-        m.release(stats)
-    all_preds = results[0].unionByName(results[1]).unionByName(results[2])
+        if not fit:
+            return classifier, m.load_unit(spark, classifier, path)
+        unit = m.fit_preset(corpus, training, classifier, stats)
+        m.save_unit(unit, path)
+        return classifier, unit
+
+    with ThreadPoolExecutor(max_workers=len(m.CLASSIFIERS)) as pool:
+        units = dict(pool.map(unit_for, m.CLASSIFIERS))
+    parts = [m.predict_unit(units[c], corpus, test).withColumn("classifier", F.lit(c)) for c in m.CLASSIFIERS]
+    all_preds = parts[0].unionByName(parts[1]).unionByName(parts[2])
     with_class = all_preds.join(test.select(*dict.fromkeys([*corpus.keys, "class"])), corpus.keys)
     write_holdout_csv(with_class, f"{out_dir}/holdout_predictions", mode)
-    written = with_class.select("classifier", "label", "prediction")
+    if stats is not None:
+        m.release(stats)
+    written = read_holdout_csv(spark, f"{out_dir}/holdout_predictions")
     hit = (F.col("prediction") == F.col("label")).cast("int")
     return (written.groupBy("classifier")
             .agg(F.count(F.lit(1)).alias("n_test"), F.sum(hit).cast("bigint").alias("correct"))
@@ -497,11 +499,16 @@ def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], o
         if classifier == "NB":
             units = _nb_fold_units(corpus, stats, fold_ids)
         else:
-            for fold in fold_ids:
+            def fit_fold(fold, classifier=classifier):
                 training = rows.where(F.col("fold") != fold)
-                units[fold] = m.fit_preset(corpus, training, classifier, stats, set_id=fold)
-        for fold, unit in units.items():
-            m.save_unit(unit, f"{out_dir}/{classifier}/fold={fold}")
+                unit = m.fit_preset(corpus, training, classifier, stats, set_id=fold)
+                m.save_unit(unit, f"{out_dir}/{classifier}/fold={fold}")
+                return fold, unit
+            with ThreadPoolExecutor(max_workers=m.FIT_THREADS) as pool:
+                units = dict(pool.map(fit_fold, fold_ids))
+        if classifier == "NB":
+            for fold, unit in units.items():
+                m.save_unit(unit, f"{out_dir}/{classifier}/fold={fold}")
         result[classifier] = units
     m.release(stats)
     return result
