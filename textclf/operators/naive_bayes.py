@@ -22,6 +22,8 @@ for priors) and ``selected`` (model keys, rank, feature, min, max).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,44 +32,133 @@ from textclf.operators.selection import SET
 MODEL_KEYS = [SET, "num_features", "smoothing"]
 
 
-def fit_tables(cells: DataFrame, sizes: DataFrame, ranks: DataFrame, ranges: DataFrame,
-               ks: list[int], smoothings: list[float]) -> tuple[DataFrame, DataFrame]:
-    """Fit every (training set, k, smoothing) model; returns (log_prob, selected)."""
-    max_k = max(ks)
-    selected = (ranks.where(F.col("rank") <= max_k).select(SET, "rank", "feature")
+@dataclass
+class Fit:
+    """Sufficient statistics of Naive Bayes models for several training sets and k.
+
+    ``sparse_sums`` holds S_cj only where label c has entries of a non-constant
+    selected feature j; every other S_cj is 0 (non-constant) or 0.5 n_c (constant).
+    """
+
+    selected: DataFrame       # set_id, rank, feature, min, max
+    class_sizes: DataFrame    # set_id, label, n_c
+    totals: DataFrame         # set_id, n_total, n_labels
+    sparse_sums: DataFrame    # set_id, rank, feature, label, s_cj
+    class_totals: DataFrame   # set_id, num_features, label, s_c, constant_features
+
+
+def fit(cells: DataFrame, sizes: DataFrame, ranks: DataFrame, ranges: DataFrame,
+        ks: list[int]) -> Fit:
+    """Aggregate what every (training set, k) model needs from the contingency cells."""
+    ks = sorted(ks)
+    selected = (ranks.where(F.col("rank") <= ks[-1]).select(SET, "rank", "feature")
                 .join(ranges, [SET, "feature"], "left")
                 .select(SET, "rank", "feature",
                         F.coalesce(F.col("min"), F.lit(0.0)).alias("min"),
                         F.coalesce(F.col("max"), F.lit(0.0)).alias("max")))
     class_sizes = sizes.where(F.col("n") > 0).select(SET, "label", F.col("n").alias("n_c"))
     totals = class_sizes.groupBy(SET).agg(F.sum("n_c").alias("n_total"), F.count(F.lit(1)).alias("n_labels"))
+    span = F.col("max") - F.col("min")
     sums = cells.groupBy(SET, "feature", "label").agg(
         F.sum(F.col("value") * F.col("n")).alias("s_raw"), F.sum("n").alias("p"))
+    sparse_sums = (sums.join(selected.where(span > 0), [SET, "feature"])
+                   .select(SET, "rank", "feature", "label",
+                           ((F.col("s_raw") - F.col("p") * F.col("min")) / span).alias("s_cj")))
+    per_label = sparse_sums.groupBy(SET, "label").agg(
+        *[F.sum(F.when(F.col("rank") <= k, F.col("s_cj"))).alias(f"_s{k}") for k in ks])
+    constants = selected.groupBy(SET).agg(
+        *[F.count(F.when((span <= 0) & (F.col("rank") <= k), True)).alias(f"_m{k}") for k in ks])
+    joined = class_sizes.join(per_label, [SET, "label"], "left").join(constants, SET)
+    per_k = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("num_features"),
+                 (F.coalesce(F.col(f"_s{k}"), F.lit(0.0)) + 0.5 * F.col("n_c") * F.col(f"_m{k}")).alias("s_c"),
+                 F.col(f"_m{k}").alias("constant_features"))
+        for k in ks]))
+    class_totals = joined.select(SET, "label", per_k.alias("_k")).select(
+        SET, "_k.num_features", "label", "_k.s_c", "_k.constant_features")
+    return Fit(selected, class_sizes, totals, sparse_sums, class_totals)
+
+
+def _smoothing(smoothings: list[float]) -> F.Column:
+    return F.explode(F.array(*[F.lit(float(s)) for s in smoothings])).alias("smoothing")
+
+
+def log_prob_table(model: Fit, smoothings: list[float]) -> DataFrame:
+    """(set_id, num_features, smoothing, label, feature, log_prob) for every selected
+    feature and training label, plus priors at feature -1. The full k x C table of each
+    model; scoring does not need it, reporting and persistence do."""
     span = F.col("max") - F.col("min")
-    grid = (selected.join(class_sizes, SET)
-            .join(sums, [SET, "feature", "label"], "left")
-            .select(SET, "rank", "feature", "label", "n_c",
-                    F.when(span > 0, (F.coalesce(F.col("s_raw"), F.lit(0.0))
-                                      - F.coalesce(F.col("p"), F.lit(0)) * F.col("min")) / span)
+    grid = (model.selected.join(model.class_sizes, SET)
+            .join(model.sparse_sums.select(SET, "feature", "label", "s_cj"), [SET, "feature", "label"], "left")
+            .select(SET, "rank", "feature", "label",
+                    F.when(span > 0, F.coalesce(F.col("s_cj"), F.lit(0.0)))
                     .otherwise(0.5 * F.col("n_c")).alias("s_cj")))
-    ks_arr = F.array(*[F.lit(int(k)) for k in sorted(ks)])
-    per_k = grid.select("*", F.explode(F.filter(ks_arr, lambda k: F.col("rank") <= k)).alias("num_features"))
-    class_totals = per_k.groupBy(SET, "num_features", "label").agg(F.sum("s_cj").alias("s_c"))
-    lam = F.explode(F.array(*[F.lit(float(s)) for s in smoothings])).alias("smoothing")
-    terms = (per_k.join(class_totals, [SET, "num_features", "label"])
-             .select("*", lam)
+    terms = (grid.join(model.class_totals, [SET, "label"])
+             .where(F.col("rank") <= F.col("num_features"))
+             .select("*", _smoothing(smoothings))
              .select(*MODEL_KEYS, "label", "feature",
                      (F.log(F.col("s_cj") + F.col("smoothing"))
                       - F.log(F.col("s_c") + F.col("num_features") * F.col("smoothing"))).alias("log_prob")))
-    model_keys = per_k.select(SET, "num_features").distinct().select("*", lam)
-    priors = (model_keys.join(class_sizes, SET).join(totals, SET)
+    priors = (model.class_totals.select(SET, "num_features", "label").join(model.class_sizes, [SET, "label"])
+              .join(model.totals, SET).select("*", _smoothing(smoothings))
               .select(*MODEL_KEYS, "label", F.lit(-1).alias("feature"),
                       (F.log(F.col("n_c") + F.col("smoothing"))
                        - F.log(F.col("n_total") + F.col("n_labels") * F.col("smoothing"))).alias("log_prob")))
-    return priors.unionByName(terms), selected
+    return priors.unionByName(terms)
+
+
+def fit_tables(cells: DataFrame, sizes: DataFrame, ranks: DataFrame, ranges: DataFrame,
+               ks: list[int], smoothings: list[float]) -> tuple[DataFrame, DataFrame]:
+    """Fit every (training set, k, smoothing) model; returns (log_prob, selected)."""
+    model = fit(cells, sizes, ranks, ranges, ks)
+    return log_prob_table(model, smoothings), model.selected
+
+
+def _dense(pairs: F.Column, value: str, fill: float, num_labels: int) -> F.Column:
+    """Values by label 0..L-1 from (label, value) pairs. Labels are consecutive, so
+    when all are present the sorted pairs are already in place; gaps take ``fill``."""
+    ordered = F.array_sort(pairs)
+    lookup = F.map_from_entries(pairs)
+    by_lookup = F.transform(F.sequence(F.lit(0), F.lit(num_labels - 1)),
+                            lambda i: F.coalesce(F.element_at(lookup, i.cast("double")), F.lit(fill)))
+    in_place = F.transform(ordered, lambda p: p.getField(value))
+    return F.when(F.size(pairs) == num_labels, in_place).otherwise(by_lookup)
+
+
+def scoring_tables_from_fit(model: Fit, smoothings: list[float],
+                            num_labels: int) -> tuple[DataFrame, DataFrame]:
+    """Scoring tables of every (training set, k, smoothing) model, built from the
+    sparse sums as label arrays, without materialising the k x C log-probabilities."""
+    span = F.col("max") - F.col("min")
+    s_arrays = (model.sparse_sums.groupBy(SET, "feature")
+                .agg(F.collect_list(F.struct("label", "s_cj")).alias("_pairs"))
+                .join(model.selected.where(span > 0), [SET, "feature"])
+                .select(SET, "feature", "rank", "min", span.alias("span"),
+                        _dense(F.col("_pairs"), "s_cj", 0.0, num_labels).alias("_s")))
+    c_arrays = (model.class_totals.groupBy(SET, "num_features")
+                .agg(F.collect_list(F.struct("label", "s_c")).alias("_pc"),
+                     F.max("constant_features").alias("_m")))
+    terms = (s_arrays.join(c_arrays, SET).where(F.col("rank") <= F.col("num_features"))
+             .select("*", _smoothing(smoothings))
+             .select(*MODEL_KEYS, "feature", "min", "span",
+                     F.zip_with("_s", _dense(F.col("_pc"), "s_c", 0.0, num_labels),
+                                lambda sj, sc: F.log(sj + F.col("smoothing"))
+                                - F.log(sc + F.col("num_features") * F.col("smoothing"))).alias("theta")))
+    sizes = (model.class_sizes.groupBy(SET).agg(F.collect_list(F.struct("label", "n_c")).alias("_pn"))
+             .join(model.totals, SET))
+    consts = (c_arrays.join(sizes, SET).select("*", _smoothing(smoothings))
+              .select(*MODEL_KEYS, F.zip_with(
+                  _dense(F.col("_pn"), "n_c", 0.0, num_labels), _dense(F.col("_pc"), "s_c", 0.0, num_labels),
+                  lambda n, sc: F.when(n <= 0, F.lit(float("-inf"))).otherwise(
+                      F.log(n + F.col("smoothing"))
+                      - F.log(F.col("n_total") + F.col("n_labels") * F.col("smoothing"))
+                      + 0.5 * F.col("_m") * (F.log(0.5 * n + F.col("smoothing"))
+                                             - F.log(sc + F.col("num_features") * F.col("smoothing")))))
+                      .alias("const")))
+    return terms, consts
 
 
-def _scoring_tables(log_prob: DataFrame, selected: DataFrame,
+def scoring_tables(log_prob: DataFrame, selected: DataFrame,
                     num_labels: int) -> tuple[DataFrame, DataFrame]:
     """Per-feature theta arrays over all labels and per-model constant arrays."""
     theta = log_prob.where(F.col("feature") >= 0).join(
@@ -75,21 +166,11 @@ def _scoring_tables(log_prob: DataFrame, selected: DataFrame,
     theta = theta.where(F.col("rank") <= F.col("num_features"))
     span = F.col("max") - F.col("min")
 
-    def dense(pairs: F.Column, value: str, fill: float) -> F.Column:
-        """Values by label 0..L-1; labels are consecutive, so when all are present the
-        sorted pairs are already in place, and only gaps need a lookup."""
-        ordered = F.array_sort(pairs)
-        lookup = F.map_from_entries(pairs)
-        by_lookup = F.transform(F.sequence(F.lit(0), F.lit(num_labels - 1)),
-                                lambda i: F.coalesce(F.element_at(lookup, i.cast("double")), F.lit(fill)))
-        in_place = F.transform(ordered, lambda p: p.getField(value))
-        return F.when(F.size(pairs) == num_labels, in_place).otherwise(by_lookup)
-
     terms = (theta.where(span > 0)
              .groupBy(*MODEL_KEYS, "feature", "min", "max")
              .agg(F.collect_list(F.struct("label", "log_prob")).alias("_pairs"))
              .select(*MODEL_KEYS, "feature", "min", (F.col("max") - F.col("min")).alias("span"),
-                     dense(F.col("_pairs"), "log_prob", 0.0).alias("theta")))
+                     _dense(F.col("_pairs"), "log_prob", 0.0, num_labels).alias("theta")))
     constant = (theta.where(span <= 0).groupBy(*MODEL_KEYS, "label")
                 .agg(F.sum(0.5 * F.col("log_prob")).alias("c_sum")))
     priors = log_prob.where(F.col("feature") < 0).select(*MODEL_KEYS, "label", F.col("log_prob").alias("prior"))
@@ -98,18 +179,24 @@ def _scoring_tables(log_prob: DataFrame, selected: DataFrame,
                       (F.col("prior") + F.coalesce(F.col("c_sum"), F.lit(0.0))).alias("c"))
               .groupBy(*MODEL_KEYS)
               .agg(F.collect_list(F.struct("label", "c")).alias("_pairs"))
-              .select(*MODEL_KEYS, dense(F.col("_pairs"), "c", float("-inf")).alias("const")))
+              .select(*MODEL_KEYS, _dense(F.col("_pairs"), "c", float("-inf"), num_labels).alias("const")))
     return terms, consts
 
 
 def predict(entries: DataFrame, rows: DataFrame, keys: list[str], log_prob: DataFrame,
             selected: DataFrame, num_labels: int) -> DataFrame:
+    """Predict every row under every model in ``log_prob`` of its training set."""
+    terms, consts = scoring_tables(log_prob, selected, num_labels)
+    return predict_with(entries, rows, keys, terms, consts, num_labels)
+
+
+def predict_with(entries: DataFrame, rows: DataFrame, keys: list[str], terms: DataFrame,
+                 consts: DataFrame, num_labels: int) -> DataFrame:
     """Predict every row under every model of its training set.
 
     ``entries``: (keys, set_id, feature, value) non-zero entries of the rows to score;
     ``rows``: (keys, set_id) one per row. Returns keys, model keys and prediction.
     """
-    terms, consts = _scoring_tables(log_prob, selected, num_labels)
     x = F.greatest((F.col("value") - F.col("min")) / F.col("span"), F.lit(0.0))
     joined = entries.join(terms, [SET, "feature"]).select(*keys, *MODEL_KEYS, x.alias("x"), "theta")
     sums = joined.groupBy(*keys, *MODEL_KEYS).agg(

@@ -253,13 +253,14 @@ def nb_cv_predictions(corpus: FeaturizedCorpus, rows: DataFrame, ks: list[int],
     Selection, scaling and Naive Bayes are refitted per fold, all in one aggregation.
     """
     stats = training_stats(corpus, rows, max(ks), by_fold=True, num_folds=num_folds, fold_col=fold_col)
-    log_prob, selected = nb.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges, ks, smoothings)
-    log_prob = log_prob.persist()
-    selected = selected.persist()
+    model = nb.fit(stats.cells, stats.sizes, stats.ranks, stats.ranges, ks)
+    terms, consts = nb.scoring_tables_from_fit(model, smoothings, corpus.num_labels)
+    terms = terms.persist()
+    consts = consts.persist()
     entries = corpus.entries(rows).withColumn(SET, F.col(fold_col))
     keyed = rows.select(*corpus.keys, "label", F.col(fold_col).alias(SET))
-    preds = nb.predict(entries, keyed.select(*corpus.keys, SET), corpus.keys, log_prob, selected,
-                       corpus.num_labels)
+    preds = nb.predict_with(entries, keyed.select(*corpus.keys, SET), corpus.keys, terms, consts,
+                            corpus.num_labels)
     out = (keyed.join(preds, [*corpus.keys, SET])
            .select(*corpus.keys, "label", F.col(SET).cast("int").alias("fold"),
                    "num_features", "smoothing", "prediction"))
