@@ -190,7 +190,8 @@ def chi2_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson chi-square of every feature present in training rows against the label."""
     corpus = featurized_corpus(spark, tables_dir)
     stats = _training_stats(corpus)
-    return selection.chi2_scores(stats.cells, stats.sizes).select("feature", "chi2", "dof", "p_value")
+    scores = selection.chi2_scores(stats.cells, stats.sizes).select("feature", "chi2", "dof", "p_value")
+    return m.finish(scores, corpus.scratch("chi2_scores"), stats.cells, stats.sizes, stats.ranks)
 
 
 def chi2_select(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,8 +199,9 @@ def chi2_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir)
     stats = _training_stats(corpus, max(SELECTION_SIZES))
     ks = F.array(*[F.lit(k) for k in SELECTION_SIZES])
-    return (stats.ranks.select("*", F.explode(F.filter(ks, lambda k: F.col("rank") <= k)).alias("k"))
-            .select(F.col("k").cast("int"), "rank", "feature", "chi2", "p_value"))
+    chosen = (stats.ranks.select("*", F.explode(F.filter(ks, lambda k: F.col("rank") <= k)).alias("k"))
+              .select(F.col("k").cast("int"), "rank", "feature", "chi2", "p_value"))
+    return m.finish(chosen, corpus.scratch("chi2_select"), stats.cells, stats.sizes, stats.ranks)
 
 
 def dt_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +209,8 @@ def dt_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir)
     stats = _training_stats(corpus, 50)
     candidates = stats.ranks.where(F.col("rank") <= 50).select("feature")
-    return gini_stump(stats.cells, stats.sizes, candidates)
+    stump = gini_stump(stats.cells, stats.sizes, candidates)
+    return m.finish(stump, corpus.scratch("dt_stump"), stats.cells, stats.sizes, stats.ranks)
 
 
 # ---------------------------------------------------------------- units
@@ -217,14 +220,16 @@ def nb_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes (8000 features, smoothing 0.5) log-probabilities and priors."""
     corpus = featurized_corpus(spark, tables_dir)
     unit = m.fit_preset(corpus, corpus.rows("training"), "NB")
-    return unit.log_prob.select("label", "feature", "log_prob")
+    log_prob = unit.log_prob.select("label", "feature", "log_prob")
+    return m.finish(log_prob, corpus.scratch("nb_model"), unit.log_prob, unit.selected)
 
 
 def nb_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes predictions for every test row."""
     corpus = featurized_corpus(spark, tables_dir)
     unit = m.fit_preset(corpus, corpus.rows("training"), "NB")
-    return unit.predict(corpus, corpus.rows("test"))
+    preds = unit.predict(corpus, corpus.rows("test"))
+    return m.finish(preds, corpus.scratch("nb_predict"), unit.log_prob, unit.selected)
 
 
 def _tree_predict(spark: SparkSession, tables_dir: str, classifier: str) -> DataFrame:
@@ -254,15 +259,18 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     for classifier in m.CLASSIFIERS:
         unit = m.fit_preset(corpus, training, classifier, stats)
         m.save_unit(unit, f"{out}/{classifier}")
+        if isinstance(unit, m.NaiveBayesUnit):
+            unit.release()
         k = m.PRESETS[classifier]["num_features"]
         parts.append(stats.ranks.where((F.col(SET) == 0) & (F.col("rank") <= k))
                      .select(F.lit(classifier).alias("classifier"), "rank", "feature"))
     ranges = stats.ranges.where(F.col(SET) == 0).select("feature", "min", "max")
     selected = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (selected.join(ranges, "feature", "left")
-            .select("classifier", "rank", "feature",
-                    F.coalesce(F.col("min"), F.lit(0.0)).alias("min"),
-                    F.coalesce(F.col("max"), F.lit(0.0)).alias("max")))
+    fitted = (selected.join(ranges, "feature", "left")
+              .select("classifier", "rank", "feature",
+                      F.coalesce(F.col("min"), F.lit(0.0)).alias("min"),
+                      F.coalesce(F.col("max"), F.lit(0.0)).alias("max")))
+    return m.finish(fitted, corpus.scratch("train_classifier"), stats.cells, stats.sizes, stats.ranks)
 
 
 def _accuracy_row(preds: DataFrame, classifier: str) -> DataFrame:
@@ -277,7 +285,8 @@ def holdout_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the Naive Bayes preset on the hold-out test rows."""
     corpus = featurized_corpus(spark, tables_dir)
     unit = m.fit_preset(corpus, corpus.rows("training"), "NB")
-    return _accuracy_row(unit.predict(corpus, corpus.rows("test")), "NB")
+    score = _accuracy_row(unit.predict(corpus, corpus.rows("test")), "NB")
+    return m.finish(score, corpus.scratch("holdout_score"), unit.log_prob, unit.selected)
 
 
 def evaluate_holdout(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite",
@@ -304,6 +313,9 @@ def evaluate_holdout(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "over
     write_holdout_csv(with_class, f"{out_dir}/holdout_predictions", mode)
     if stats is not None:
         m.release(stats)
+    for unit in units.values():
+        if isinstance(unit, m.NaiveBayesUnit):
+            unit.release()
     written = read_holdout_csv(spark, f"{out_dir}/holdout_predictions")
     hit = (F.col("prediction") == F.col("label")).cast("int")
     return (written.groupBy("classifier")
@@ -551,6 +563,8 @@ def out_of_fold(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite
     for part in parts[1:]:
         out = out.unionByName(part)
     out.write.mode("overwrite").parquet(f"{out_dir}/oof")
+    for unit in models.get("NB", {}).values():
+        unit.release()
     written = spark.read.parquet(f"{out_dir}/oof")
     write_fold_csv(written, f"{out_dir}/fold_predictions", mode)
     return written

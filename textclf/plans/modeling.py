@@ -14,6 +14,7 @@ Spark ML pipeline per (fold, grid point), several at a time.
 from __future__ import annotations
 
 import itertools
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -47,6 +48,11 @@ class FeaturizedCorpus:
     featurizer: Featurizer
     table: DataFrame
     keys: list[str]
+    work: str
+
+    def scratch(self, name: str) -> str:
+        """A new folder under this corpus's working folder."""
+        return f"{self.work}/{name}/{uuid.uuid4().hex}"
 
     @property
     def num_labels(self) -> int:
@@ -75,7 +81,7 @@ def featurize(spark: SparkSession, labelled: DataFrame, keys: list[str], work: s
     rows = assign_folds(rows, fold_key, num_folds, seed)
     rows.write.mode("overwrite").parquet(f"{work}/featurized")
     table = spark.read.parquet(f"{work}/featurized")
-    return FeaturizedCorpus(featurizer, table, keys)
+    return FeaturizedCorpus(featurizer, table, keys, work)
 
 
 # ---------------------------------------------------------------- selection and NB
@@ -114,6 +120,15 @@ def release(stats: TrainingStats) -> None:
         df.unpersist()
 
 
+def finish(df: DataFrame, path: str, *cached: DataFrame) -> DataFrame:
+    """Write a job's result, release the caches it was built from, and return the
+    result as read back (lineage ends at the written table)."""
+    df.write.mode("overwrite").parquet(path)
+    for frame in cached:
+        frame.unpersist()
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class NaiveBayesUnit:
     """Chi-square top-k, min-max scaling and Naive Bayes, fitted together."""
@@ -148,6 +163,10 @@ class NaiveBayesUnit:
             "num_features int, smoothing double, num_labels int")
         params.coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
 
+    def release(self) -> None:
+        self.log_prob.unpersist()
+        self.selected.unpersist()
+
     @staticmethod
     def load(spark: SparkSession, path: str) -> "NaiveBayesUnit":
         params = spark.read.parquet(f"{path}/params").first()
@@ -264,7 +283,7 @@ def nb_cv_predictions(corpus: FeaturizedCorpus, rows: DataFrame, ks: list[int],
     out = (keyed.join(preds, [*corpus.keys, SET])
            .select(*corpus.keys, "label", F.col(SET).cast("int").alias("fold"),
                    "num_features", "smoothing", "prediction"))
-    return out
+    return finish(out, corpus.scratch("cv_predictions"), terms, consts, stats.cells, stats.sizes, stats.ranks)
 
 
 def fold_accuracy(predictions: DataFrame, params: list[str]) -> DataFrame:
