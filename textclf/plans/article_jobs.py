@@ -357,16 +357,35 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     p1, p2 = unit.predict(corpus, test), again.predict(corpus, test)
     rows.append(("model", None, p1.count(), _same(p1, p2)))
 
-    fold_models = cross_validate_presets(corpus, ["NB"], f"{out}/fold_models")
-    for fold, fitted in fold_models["NB"].items():
-        validation = corpus.table.where(F.col("fold") == fold)
-        loaded = m.NaiveBayesUnit.load(spark, f"{out}/fold_models/NB/fold={fold}")
-        q1, q2 = fitted.predict(corpus, validation), loaded.predict(corpus, validation)
-        rows.append(("fold_model", int(fold), q1.count(), _same(q1, q2)))
+    fold_models = cross_validate_presets(corpus, ["NB"], f"{out}/fold_models")["NB"]
+    loaded = {fold: m.NaiveBayesUnit.load(spark, f"{out}/fold_models/NB/fold={fold}") for fold in fold_models}
+    checks = (_fold_predictions(corpus, fold_models).alias("a")
+              .join(_fold_predictions(corpus, loaded).alias("b"), [*KEYS, SET], "full_outer")
+              .groupBy(SET).agg(F.count(F.lit(1)).alias("rows_checked"),
+                                F.bool_and(F.col("a.prediction").eqNullSafe(F.col("b.prediction"))).alias("same")))
+    for check in checks.orderBy(SET).collect():
+        rows.append(("fold_model", int(check[SET]), int(check["rows_checked"]), bool(check["same"])))
+    for unit in [unit, *fold_models.values()]:
+        unit.release()
     schema = "artefact string, fold int, rows_checked bigint, same boolean"
     return spark.createDataFrame(rows, schema)
 
 
+def _fold_predictions(corpus: m.FeaturizedCorpus, units: dict) -> DataFrame:
+    """Every row scored by the unit of its own fold, all folds in one pass."""
+    log_prob = selected = None
+    for fold, unit in units.items():
+        lp = unit.log_prob.select(F.lit(int(fold)).alias(SET), F.lit(unit.num_features).alias("num_features"),
+                                  F.lit(unit.smoothing).alias("smoothing"), "label", "feature", "log_prob")
+        sel = unit.selected.select(F.lit(int(fold)).alias(SET), "rank", "feature", "min", "max")
+        log_prob = lp if log_prob is None else log_prob.unionByName(lp)
+        selected = sel if selected is None else selected.unionByName(sel)
+    rows = corpus.table.where(F.col("fold").isin(*[int(f) for f in units]))
+    entries = corpus.entries(rows).withColumn(SET, F.col("fold"))
+    keyed = rows.select(*corpus.keys, F.col("fold").alias(SET))
+    return naive_bayes.predict(entries, keyed, corpus.keys, log_prob, selected, corpus.num_labels)
+
+
 def fit_or_load_unit(corpus: m.FeaturizedCorpus, classifier: str, path: str, fit: bool):
     """Fit the preset unit on training rows and save it, or load the saved unit.
     Loading with nothing saved raises instead of refitting."""
