@@ -22,6 +22,11 @@ JOBS = {
     "class_report": report_jobs.class_report,
     "class_dictionary": report_jobs.class_dictionary,
     "decode_labels": report_jobs.decode_labels,
+    "classifier_summary": report_jobs.classifier_summary,
+    "fold_metrics": report_jobs.fold_metrics,
+    "fold_metrics_head": report_jobs.fold_metrics_head,
+    "kfold_by_column": article_jobs.kfold_by_column,
+    "minmax_scale": article_jobs.minmax_scale,
 }
 
 
@@ -38,7 +43,7 @@ def _norm(value):
 def _duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ["articles", "word_lists", "predictions"]:
+    for name in ["articles", "word_lists", "predictions", "embeddings"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 

@@ -120,6 +120,51 @@ SELECT p.classifier, p.fold, p.doc_id, p.class, p.label, p.prediction, names.pre
 FROM p LEFT JOIN names ON p.classifier = names.classifier AND p.prediction = names.label
 """
 
+_GROUP_SUMMARY_SQL = f"""
+WITH acc AS (
+  SELECT classifier, fold, sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) / count(*) AS accuracy
+  FROM ({DISTINCT_PREDICTIONS_SQL}) GROUP BY classifier, fold),
+f1 AS ({F1_AVERAGES_SQL})
+SELECT acc.classifier, acc.fold, acc.accuracy, f1.f1_macro, f1.f1_weighted
+FROM acc JOIN f1 ON acc.classifier = f1.classifier AND acc.fold IS NOT DISTINCT FROM f1.fold
+"""
+
+CLASSIFIER_SUMMARY_SQL = f"""
+SELECT classifier, accuracy, f1_macro, f1_weighted FROM ({_GROUP_SUMMARY_SQL}) WHERE fold IS NULL
+"""
+
+FOLD_METRICS_SQL = f"""
+SELECT classifier, fold, accuracy, f1_weighted, f1_macro FROM ({_GROUP_SUMMARY_SQL}) WHERE fold IS NOT NULL
+"""
+
+FOLD_METRICS_HEAD_SQL = f"""
+SELECT (row_number() OVER (ORDER BY classifier, fold))::INTEGER AS position, *
+FROM ({FOLD_METRICS_SQL}) ORDER BY classifier, fold LIMIT 5
+"""
+
+FOLD_SIZES_SQL = f"""
+WITH t AS (SELECT * FROM ({FOLD_OF_DOCUMENT_SQL}) AS f JOIN ({LABELLED_ROWS_SQL}) AS l USING (doc_id, class)
+           WHERE l.split = 'training'),
+folds AS (SELECT range::INTEGER AS fold FROM range(10))
+SELECT folds.fold,
+       ((SELECT count(*) FROM t) - count(t.doc_id))::BIGINT AS n_training,
+       count(t.doc_id)::BIGINT AS n_validation,
+       count(DISTINCT t.doc_id)::BIGINT AS n_documents
+FROM folds LEFT JOIN t ON t.fold = folds.fold
+GROUP BY folds.fold
+"""
+
+EMBEDDING_SCALING_SQL = """
+WITH e AS (
+  SELECT vec_id, vec_id % 5 <> 0 AS fit, (i - 1)::INTEGER AS position, embedding[i]::DOUBLE AS x
+  FROM embeddings, range(1, len(embedding) + 1) AS r(i)
+  WHERE embedding IS NOT NULL),
+s AS (SELECT position, min(x) AS lo, max(x) AS hi FROM e WHERE fit GROUP BY position)
+SELECT vec_id, e.position,
+       CASE WHEN x IS NULL OR lo IS NULL THEN NULL WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END AS scaled
+FROM e LEFT JOIN s USING (position)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "articles_upsert": CURRENT_ARTICLES_SQL,
     "labelled_table": LABELLED_ROWS_SQL,
@@ -132,4 +177,9 @@ ORACLE_SQL: dict[str, str] = {
     "class_report": CLASS_REPORT_SQL,
     "class_dictionary": CLASS_DICTIONARY_SQL,
     "decode_labels": DECODED_PREDICTIONS_SQL,
+    "classifier_summary": CLASSIFIER_SUMMARY_SQL,
+    "fold_metrics": FOLD_METRICS_SQL,
+    "fold_metrics_head": FOLD_METRICS_HEAD_SQL,
+    "kfold_by_column": FOLD_SIZES_SQL,
+    "minmax_scale": EMBEDDING_SCALING_SQL,
 }
