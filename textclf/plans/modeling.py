@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textclf.operators import naive_bayes as nb
-from textclf.operators.features import Featurizer, fit_featurizer, sparse_entries
+from textclf.operators.features import Featurizer, fit_featurizer, sparse_entries, spread
 from textclf.operators.folds import NUM_FOLDS, SEED, assign_folds
 from textclf.operators.selection import (SET, chi2_scores, feature_ranges, ranked_features,
                                          training_set_counts)
@@ -74,6 +74,7 @@ def featurize(spark: SparkSession, labelled: DataFrame, keys: list[str], work: s
               featurizer: Featurizer | None = None, fold_key: str = "doc_id",
               num_folds: int = NUM_FOLDS, seed: int = SEED) -> FeaturizedCorpus:
     """Fit (or reuse) the featuriser, featurise all rows, write them under ``work``."""
+    labelled = spread(labelled)
     if featurizer is None:
         featurizer = fit_featurizer(labelled)
         featurizer.save(f"{work}/featurizer")
