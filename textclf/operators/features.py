@@ -18,7 +18,6 @@ from textclf.operators.text_ops import default_stopword_remover, tokenizer
 
 NUM_FEATURES = 1 << 18
 MIN_DOC_FREQ = 2
-ROW_KEYS = ["doc_id", "class"]
 
 
 def hashing_tf(input_col: str = "tokens", output_col: str = "tf",

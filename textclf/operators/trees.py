@@ -84,10 +84,6 @@ def fit_tree_unit(training: DataFrame, indices: list[int], learner,
     return Pipeline(stages=stages).fit(training)
 
 
-def predict_tree_unit(model: PipelineModel, rows: DataFrame, keys: list[str]) -> DataFrame:
-    return model.transform(rows).select(*keys, "label", "prediction")
-
-
 def gini_stump(cells: DataFrame, sizes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Best single split on presence (value > 0) of a candidate feature, by Gini gain.
 

@@ -255,15 +255,17 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = corpus.rows("training")
     stats = _training_stats(corpus, 8000)
     out = work_dir(spark, "train_classifier")
-    parts = []
-    for classifier in m.CLASSIFIERS:
+
+    def fit_and_save(classifier: str) -> None:
         unit = m.fit_preset(corpus, training, classifier, stats)
         m.save_unit(unit, f"{out}/{classifier}")
         if isinstance(unit, m.NaiveBayesUnit):
             unit.release()
-        k = m.PRESETS[classifier]["num_features"]
-        parts.append(stats.ranks.where((F.col(SET) == 0) & (F.col("rank") <= k))
-                     .select(F.lit(classifier).alias("classifier"), "rank", "feature"))
+
+    with ThreadPoolExecutor(max_workers=len(m.CLASSIFIERS)) as pool:
+        list(pool.map(fit_and_save, m.CLASSIFIERS))
+    parts = [stats.ranks.where((F.col(SET) == 0) & (F.col("rank") <= m.PRESETS[c]["num_features"]))
+             .select(F.lit(c).alias("classifier"), "rank", "feature") for c in m.CLASSIFIERS]
     ranges = stats.ranges.where(F.col(SET) == 0).select("feature", "min", "max")
     selected = parts[0].unionByName(parts[1]).unionByName(parts[2])
     fitted = (selected.join(ranges, "feature", "left")
