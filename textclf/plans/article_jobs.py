@@ -336,7 +336,13 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two outputs hold the same rows (as multisets); each side is computed once."""
+    a, b = a.persist(), b.persist()
+    try:
+        return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    finally:
+        a.unpersist()
+        b.unpersist()
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,7 +366,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows.append(("model", None, p1.count(), _same(p1, p2)))
 
     fold_models = cross_validate_presets(corpus, ["NB"], f"{out}/fold_models")["NB"]
-    loaded = {fold: m.NaiveBayesUnit.load(spark, f"{out}/fold_models/NB/fold={fold}") for fold in fold_models}
+    loaded = {fold: m.NaiveBayesUnit.load_fold(spark, f"{out}/fold_models/NB", fold) for fold in fold_models}
     checks = (_fold_predictions(corpus, fold_models).alias("a")
               .join(_fold_predictions(corpus, loaded).alias("b"), [*KEYS, SET], "full_outer")
               .groupBy(SET).agg(F.count(F.lit(1)).alias("rows_checked"),
@@ -526,35 +532,35 @@ def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], o
     rows = corpus.table
     stats = m.training_stats(corpus, rows, 8000, by_fold=True, num_folds=num_folds)
     fold_ids = sorted(r[0] for r in rows.select("fold").distinct().collect())
-    result: dict = {}
-    for classifier in classifiers:
-        units = {}
-        if classifier == "NB":
-            units = _nb_fold_units(corpus, stats, fold_ids)
-        else:
-            def fit_fold(fold, classifier=classifier):
-                training = rows.where(F.col("fold") != fold)
-                unit = m.fit_preset(corpus, training, classifier, stats, set_id=fold)
-                m.save_unit(unit, f"{out_dir}/{classifier}/fold={fold}")
-                return fold, unit
-            with ThreadPoolExecutor(max_workers=m.FIT_THREADS) as pool:
-                units = dict(pool.map(fit_fold, fold_ids))
-        if classifier == "NB":
-            for fold, unit in units.items():
-                m.save_unit(unit, f"{out_dir}/{classifier}/fold={fold}")
-        result[classifier] = units
+    result: dict = {classifier: {} for classifier in classifiers}
+    if "NB" in classifiers:
+        result["NB"] = _nb_fold_units(corpus, stats, fold_ids, f"{out_dir}/NB")
+
+    def fit_fold(task):
+        classifier, fold = task
+        unit = m.fit_preset(corpus, rows.where(F.col("fold") != fold), classifier, stats, set_id=fold)
+        m.save_unit(unit, f"{out_dir}/{classifier}/fold={fold}")
+        return classifier, fold, unit
+
+    tasks = [(c, f) for c in classifiers if c != "NB" for f in fold_ids]
+    with ThreadPoolExecutor(max_workers=m.FIT_THREADS) as pool:
+        for classifier, fold, unit in pool.map(fit_fold, tasks):
+            result[classifier][fold] = unit
     m.release(stats)
     return result
 
 
-def _nb_fold_units(corpus: m.FeaturizedCorpus, stats: m.TrainingStats,
-                   fold_ids: list[int]) -> dict:
+def _nb_fold_units(corpus: m.FeaturizedCorpus, stats: m.TrainingStats, fold_ids: list[int],
+                   out_dir: str) -> dict:
+    """Fit the Naive Bayes preset of every fold at once and save all folds with one
+    partitioned write per table (``<table>/fold=<i>``)."""
     preset = m.PRESETS["NB"]
     k = preset["num_features"]
     log_prob, selected = naive_bayes.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges,
-                                       [k], [preset["smoothing"]])
+                                                [k], [preset["smoothing"]])
     log_prob = log_prob.select(SET, "label", "feature", "log_prob").persist()
     selected = selected.where(F.col("rank") <= k).select(SET, "rank", "feature", "min", "max").persist()
+    m.save_fold_units(log_prob, selected, k, preset["smoothing"], corpus.num_labels, fold_ids, out_dir)
     units = {}
     for fold in fold_ids:
         units[fold] = m.NaiveBayesUnit(

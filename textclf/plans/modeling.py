@@ -168,6 +168,17 @@ class NaiveBayesUnit:
         self.log_prob.unpersist()
         self.selected.unpersist()
 
+    @staticmethod
+    def load_fold(spark: SparkSession, out_dir: str, fold: int) -> "NaiveBayesUnit":
+        """Load fold ``fold`` of units saved together by ``save_fold_units``."""
+        params = spark.read.parquet(f"{out_dir}/params/fold={fold}").first()
+        if params is None:
+            raise FileNotFoundError(f"no Naive Bayes unit for fold {fold} under {out_dir}")
+        return NaiveBayesUnit(spark.read.parquet(f"{out_dir}/log_prob/fold={fold}"),
+                              spark.read.parquet(f"{out_dir}/selected/fold={fold}"),
+                              int(params["num_features"]), float(params["smoothing"]),
+                              int(params["num_labels"]))
+
     @staticmethod
     def load(spark: SparkSession, path: str) -> "NaiveBayesUnit":
         params = spark.read.parquet(f"{path}/params").first()
@@ -179,6 +190,21 @@ class NaiveBayesUnit:
                               int(params["num_labels"]))
 
 
+def save_fold_units(log_prob: DataFrame, selected: DataFrame, num_features: int, smoothing: float,
+                    num_labels: int, fold_ids: list[int], out_dir: str) -> None:
+    """Save the Naive Bayes units of all folds (tables keyed by set_id = fold), one
+    partitioned write per table, so fold i lives under ``<table>/fold=<i>``."""
+    log_prob.withColumnRenamed(SET, "fold").write.mode("overwrite").partitionBy("fold").parquet(
+        f"{out_dir}/log_prob")
+    selected.withColumnRenamed(SET, "fold").write.mode("overwrite").partitionBy("fold").parquet(
+        f"{out_dir}/selected")
+    spark = log_prob.sparkSession
+    params = spark.createDataFrame(
+        [(int(f), num_features, float(smoothing), num_labels) for f in fold_ids],
+        "fold int, num_features int, smoothing double, num_labels int")
+    params.write.mode("overwrite").partitionBy("fold").parquet(f"{out_dir}/params")
+
+
 def fit_naive_bayes(corpus: FeaturizedCorpus, training: DataFrame, num_features: int,
                     smoothing: float, stats: TrainingStats | None = None) -> NaiveBayesUnit:
     """Fit one Naive Bayes unit on ``training`` rows."""
