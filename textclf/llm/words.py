@@ -21,6 +21,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_LETTERS = np.array([_LOWER[b] if b > 127 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7919)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -74,11 +75,15 @@ class Words:
         return mix(out)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text of a string column; a null text has none."""
+def split_words(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Words of each text of a string column; a null text has none.
+
+    ``lower`` makes ASCII capitals small; ``letters`` also reads all other ASCII characters
+    but letters as spaces.
+    """
     bounds, data = text_bytes(texts)
-    if lower:
-        data = _LOWER[data]
+    if lower or letters:
+        data = (_LETTERS if letters else _LOWER)[data]
     inside = ~_SPACE[data]
     edges = bounds[:-1][bounds[:-1] < len(data)]
     before = np.empty_like(inside)
