@@ -18,8 +18,9 @@ def brute_force(rows, size):
     return out
 
 
-@pytest.mark.parametrize("size,vocabulary", [(35, 300), (10, 300), (9, 3), (3, 40)])
-def test_equals_brute_force(spark, size, vocabulary):
+@pytest.mark.parametrize("size,vocabulary,crowd", [(35, 300, 500), (10, 300, 2), (9, 3, 500), (9, 3, 4), (3, 40, 500)])
+def test_equals_brute_force(spark, monkeypatch, size, vocabulary, crowd):
+    monkeypatch.setattr("textclf.llm.repeated_passages.AUTOMATON_CONTEXTS", crowd)
     dice = random.Random(size)
     names = [f"w{i}" for i in range(vocabulary)]
     passages = [dice.choices(names, k=size + d) for d in (-1, 0, 1, 20)]

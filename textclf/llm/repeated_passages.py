@@ -11,6 +11,9 @@ square of the corpus. Windows therefore choose their shard:
 2. The words around each other anchor (the windows that chose it) go to the shard of that
    anchor, equal ones once with their number. A suffix automaton of the anchor's reference
    text then finds the windows that occur more than once.
+
+An anchor with very many different surroundings, such as the end of a widely shared passage,
+would make one large automaton. Its windows are counted one by one instead, across tasks.
 """
 
 from __future__ import annotations
@@ -25,11 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textclf.llm.suffix_automaton import SuffixAutomaton
-from textclf.llm.tables import stored
-from textclf.llm.words import run_hashes, slices, split_words
+from textclf.llm.tables import stored, with_keys
+from textclf.llm.words import mix, run_hashes, slices, split_words
 
 ANCHOR_WORDS = 8
-SHARD_CONTEXTS = 50_000       # contexts that one task reads at a time
+SHARD_CONTEXTS = 20_000       # contexts that one task reads at a time
+AUTOMATON_CONTEXTS = 500      # different contexts in one automaton, at most
 ANCHORS_A_BUCKET = 2_000_000  # anchors that one task counts at a time
 BROADCAST_BYTES = 64_000_000
 
@@ -152,6 +156,28 @@ def _repeated_windows(shard: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["context", "spans"])
 
 
+def _single_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Fingerprint of each window of each context."""
+    for batch in batches:
+        texts = [np.frombuffer(x, dtype=np.uint32) for x in batch.column("words").to_pylist()]
+        counts = np.array([len(x) - size + 1 for x in texts], dtype=np.int64)
+        marks = [run_hashes(mix(x.astype(np.uint64)), size) for x in texts]
+        row = np.repeat(np.arange(len(texts)), counts)
+        starts = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("context").take(pa.array(row)), batch.column("times").take(pa.array(row)), pa.array(starts, pa.int32()),
+             pa.array(np.concatenate(marks).view(np.int64) if marks else [], pa.int64())], ["context", "times", "at", "mark"])
+
+
+def counted_windows(contexts: DataFrame, size: int) -> DataFrame:
+    """(context, spans) like ``_repeated_windows``, by counting each window's fingerprint."""
+    single = contexts.select("context", "times", "words").mapInArrow(
+        lambda x: _single_windows(x, size), "context long, times long, at int, mark long")
+    often = single.groupBy("mark").agg(F.sum("times").alias("n")).where("n > 1").select("mark")
+    return (single.join(often, "mark").groupBy("context")
+            .agg(F.flatten(F.collect_list(F.array("at", F.col("at") + size))).alias("spans")))
+
+
 def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, spans): word spans of each document that windows covered which occur elsewhere."""
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -163,11 +189,14 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     contexts = stored(texts.join(_sized(flags, "bits"), "key").mapInArrow(
         lambda x: _contexts(x, size), "anchor long, key long, start long, words binary")
         .withColumn("context", F.xxhash64("anchor", "words")), "contexts")
-    distinct = contexts.groupBy("context").agg(F.first("anchor").alias("anchor"), F.first("words").alias("words"),
-                                               F.count(F.lit(1)).alias("times"))
-    shards = max(1, -(-contexts.count() // SHARD_CONTEXTS))
-    found = stored(distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-                   .applyInPandas(lambda x: _repeated_windows(x, size), "context long, spans array<int>"), "windows")
+    distinct = stored(contexts.groupBy("context").agg(F.first("anchor").alias("anchor"), F.first("words").alias("words"),
+                                                      F.count(F.lit(1)).alias("times")), "distinct_contexts")
+    crowded = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > AUTOMATON_CONTEXTS)
+                     .select("anchor"), "crowded")
+    shards = max(1, -(-distinct.count() // SHARD_CONTEXTS))
+    by_automaton = (with_keys(distinct, crowded, "anchor", without=True).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+                    .applyInPandas(lambda x: _repeated_windows(x, size), "context long, spans array<int>"))
+    found = stored(by_automaton.unionByName(counted_windows(with_keys(distinct, crowded, "anchor"), size)), "windows")
     return (contexts.select("context", "key", "start").join(found, "context")
             .groupBy("key").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("spans")))
 

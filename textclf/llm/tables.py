@@ -22,15 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key is in ``keys`` (a stored table of that one column).
+def with_keys(df: DataFrame, keys: DataFrame, key: str, without: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key is (or with ``without``, isn't) in ``keys``, a stored table
+    of that one column.
 
     Up to ``BROADCAST_ROWS`` keys go to every task, so that wide rows stay where they are;
     more keys than that are joined by a shuffle.
     """
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    return df.join(keys, key, "left_semi")
+    return df.join(keys, key, "left_anti" if without else "left_semi")
 
 
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SPAN_BYTES = 1 << 21   # bytes hashed at once, which bounds temporary arrays
-BATCH_BYTES = 1 << 23  # bytes of text in one slice of a batch; a longer text stands alone
+BATCH_BYTES = 1 << 22  # bytes of text in one slice of a batch; a longer text stands alone
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
