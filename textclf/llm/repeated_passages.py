@@ -178,6 +178,17 @@ def counted_windows(contexts: DataFrame, size: int) -> DataFrame:
             .agg(F.flatten(F.collect_list(F.array("at", F.col("at") + size))).alias("spans")))
 
 
+def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join the spans of each document that touch or overlap."""
+    for batch in batches:
+        merged = []
+        for spans in batch["spans"]:
+            start, end = np.sort(spans[::2]), np.sort(spans[1::2])  # overlaps stay the same with both sorted
+            apart = np.flatnonzero(start[1:] > end[:-1]) + 1
+            merged.append(np.column_stack([start[np.append(0, apart)], end[np.append(apart - 1, len(end) - 1)]]).ravel())
+        yield pd.DataFrame({"key": batch["key"], "spans": merged})
+
+
 def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, spans): word spans of each document that windows covered which occur elsewhere."""
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -198,7 +209,8 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
                     .applyInPandas(lambda x: _repeated_windows(x, size), "context long, spans array<int>"))
     found = stored(by_automaton.unionByName(counted_windows(with_keys(distinct, crowded, "anchor"), size)), "windows")
     return (contexts.select("context", "key", "start").join(found, "context")
-            .groupBy("key").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("spans")))
+            .groupBy("key").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("spans"))
+            .mapInPandas(_merged, "key long, spans array<long>"))
 
 
 def _sized(df: DataFrame, column: str) -> DataFrame:
