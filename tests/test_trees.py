@@ -1,12 +1,14 @@
 """Exact one-split Gini tree against a brute-force computation, and tree units."""
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from textclf.operators.selection import training_set_counts
-from textclf.operators.trees import fit_partitions, gini_stump
+from textclf.operators.trees import fit_rows, gini_stump, nodes_at_depths, tree_learner
 
 
 def _brute(rows, candidates):
@@ -64,7 +66,29 @@ def test_gini_stump_without_gain(spark):
     assert (got["prediction_absent"], got["prediction_present"]) == (1.0, 1.0)
 
 
-def test_fit_partitions():
-    assert fit_partitions(446, 8) == 1
-    assert fit_partitions(250_000, 8) == 3
-    assert fit_partitions(10**9, 64) == 64
+def test_one_deep_tree_scores_all_depths(spark):
+    """Pruned predictions of the deepest tree equal those of trees grown to each depth."""
+    dice = random.Random(4)
+    rows = []
+    for _ in range(400):
+        x = [round(dice.random(), 2) for _ in range(6)]
+        rows.append((float((x[0] > 0.5) + (x[1] > 0.3) * (x[2] > 0.6) + (dice.random() < 0.2)), Vectors.dense(x)))
+    table = spark.createDataFrame(rows, ["label", "_features"]).coalesce(1).persist()
+    depths = [0, 1, 2, 4, 7]
+    model = tree_learner("DT", 7).setLeafCol("leaf").fit(table)
+    nodes = nodes_at_depths(model.toDebugString, depths)
+    leaves = [(int(r["leaf"]), r["label"]) for r in model.transform(table).collect()]
+    for i, depth in enumerate(depths):
+        votes = defaultdict(Counter)
+        for leaf, label in leaves:
+            votes[nodes[leaf][i]][label] += 1
+        mine = [min(votes[nodes[leaf][i]], key=lambda c: (-votes[nodes[leaf][i]][c], c)) for leaf, _ in leaves]
+        stock = [r["prediction"] for r in tree_learner("DT", depth).fit(table).transform(table).collect()]
+        assert mine == stock
+
+
+def test_fit_layout_ignores_partitions(spark):
+    table = spark.range(1000).withColumn("v", F.col("id") * 2)
+    first, second = (fit_rows(t, ["id"], 250_000).select("id", F.spark_partition_id()).collect()
+                     for t in (table.repartition(7), table.coalesce(1)))
+    assert first == second and len({r[1] for r in first}) == 3

@@ -72,25 +72,11 @@ class Featurizer:
         return Featurizer(PipelineModel.load(path))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Rows spread over at least the cluster's parallelism.
-
-    Tokenising and hashing are CPU-bound per row; a small input read as one split
-    would otherwise run in a single task. Inputs that already have enough partitions
-    are returned unchanged, so large inputs are never reshuffled.
-    """
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        return rows.repartition(parallelism)
-    return rows
-
-
 def fit_featurizer(labelled: DataFrame, idf_on: str = "training",
                    num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ) -> Featurizer:
     """Fit the label index on all rows and the IDF on rows of split ``idf_on`` (or on
     all rows when ``idf_on`` is None). N for the IDF counts every such row, including
     rows whose tokens all drop out."""
-    labelled = spread(labelled)
     indexer = label_indexer().fit(labelled.select("class"))
     text_stages = [tokenizer("text", "tokens_raw"),
                    default_stopword_remover("tokens_raw", "tokens"),

@@ -22,8 +22,11 @@ for priors) and ``selected`` (model keys, rank, feature, min, max).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,9 @@ from textclf.operators.selection import SET
 
 MODEL_KEYS = [SET, "num_features", "smoothing"]
 
+# Values of all scoring tables together (features x labels x models) that every task gets.
+BROADCAST_VALUES = 64_000_000
+
 
 @dataclass
 class Fit:
@@ -208,3 +214,46 @@ def predict_with(entries: DataFrame, rows: DataFrame, keys: list[str], terms: Da
                       .otherwise(F.zip_with("const", "_sums", lambda a, b: a + b)).alias("_scores")))
     best = F.array_position(F.col("_scores"), F.array_max(F.col("_scores")))
     return scored.select(*keys, *MODEL_KEYS, (best - 1).cast("double").alias("prediction"))
+
+
+def score_rows(rows: DataFrame, vector: str, keys: list[str], terms: DataFrame, consts: DataFrame,
+               num_labels: int) -> DataFrame:
+    """Predict rows (keys, set_id, sparse ``vector``) under every model of their training set.
+
+    The models' size depends on features, labels and grid points, not on the rows. Up to
+    ``BROADCAST_VALUES`` every task gets them and scores its rows where they are; larger
+    ones are joined to the rows' entries (``predict_with``).
+    """
+    if terms.count() * num_labels > BROADCAST_VALUES:
+        from textclf.operators.features import sparse_entries
+        return predict_with(sparse_entries(rows, vector, [*keys, SET]), rows.select(*keys, SET), keys, terms, consts, num_labels)
+    models: dict[int, list[tuple]] = {}
+    parts = {name: part.sort_values("feature") for name, part in terms.toPandas().groupby(MODEL_KEYS)}
+    for row in consts.collect():
+        name = tuple(row[k] for k in MODEL_KEYS)
+        part = parts.get(name)
+        theta = np.zeros((0, num_labels)) if part is None else np.stack(part["theta"])
+        low, span, feature = (np.zeros(0),) * 3 if part is None else (part[c].to_numpy() for c in ("min", "span", "feature"))
+        models.setdefault(name[0], []).append((*name[1:], feature, low, span, theta, np.array(row["const"], dtype=float)))
+    shared = rows.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at, found = [], []
+            for i, (own, entry) in enumerate(zip(batch[SET], batch["_vector"])):
+                indices, values = np.asarray(entry["indices"]), np.asarray(entry["values"])
+                for k, smoothing, feature, low, span, theta, const in shared.value.get(own, []):
+                    place = np.searchsorted(feature, indices)
+                    known = place < len(feature)
+                    known[known] = feature[place[known]] == indices[known]
+                    place = place[known]
+                    x = np.maximum((values[known] - low[place]) / span[place], 0.0)
+                    at.append(i)
+                    found.append((k, smoothing, float(np.argmax(const + x @ theta[place]))))
+            out = batch[[*keys, SET]].iloc[at].reset_index(drop=True)
+            out[["num_features", "smoothing", "prediction"]] = pd.DataFrame(found, columns=["num_features", "smoothing", "prediction"])
+            yield out
+
+    plain = rows.select(*keys, SET, F.unwrap_udt(vector).alias("_vector"))
+    kinds = {**dict(rows.select(*keys, SET).dtypes), **{c: t for c, t in terms.dtypes if c in MODEL_KEYS[1:]}, "prediction": "double"}
+    return plain.mapInPandas(run, ", ".join(f"`{c}` {t}" for c, t in kinds.items()))

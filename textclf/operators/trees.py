@@ -17,22 +17,14 @@ from pyspark.sql import functions as F
 from textclf.operators.folds import SEED
 from textclf.operators.selection import SET
 
-MAX_SELECTED = 1_000_000
-
 # Rows per partition for tree fits. Every partition ships one full split histogram
 # (features x bins x classes) per tree level, so a fit should use no more partitions
 # than its row count needs.
 TREE_ROWS_PER_PARTITION = 100_000
 
-# Above this many rows deep trees cache node ids between levels instead of
-# re-walking every tree from the root.
-LARGE_FIT_ROWS = 1_000_000
-
 
 def selected_indices(ranks: DataFrame, set_id: int, k: int) -> list[int]:
-    """Feature indices of ranks 1..k of one training set, ascending (k is bounded)."""
-    if k > MAX_SELECTED:
-        raise ValueError(f"k={k} exceeds {MAX_SELECTED}")
+    """Feature indices of ranks 1..k of one training set, ascending (k is at most the hash width)."""
     rows = (ranks.where((F.col(SET) == set_id) & (F.col("rank") <= k))
             .select("feature").collect())
     return sorted(int(r["feature"]) for r in rows)
@@ -54,9 +46,14 @@ def tree_learner(kind: str, max_depth: int, max_bins: int = 32, num_trees: int =
     raise ValueError(f"unknown tree kind {kind}")
 
 
-def fit_partitions(num_rows: int, parallelism: int) -> int:
-    """Partitions for a tree fit over ``num_rows`` rows."""
-    return max(1, min(parallelism, -(-num_rows // TREE_ROWS_PER_PARTITION)))
+def fit_rows(training: DataFrame, keys: list[str], num_rows: int) -> DataFrame:
+    """Training rows in a layout that depends on the rows alone.
+
+    Spark ML draws bootstrap samples by partition and row order, so a forest is only
+    reproducible if both are: rows are dealt by a hash of their keys and sorted.
+    """
+    return (training.repartition(max(1, -(-num_rows // TREE_ROWS_PER_PARTITION)), *keys)
+            .sortWithinPartitions(*keys))
 
 
 def fit_scaling(training: DataFrame, indices: list[int]) -> PipelineModel:
@@ -66,24 +63,34 @@ def fit_scaling(training: DataFrame, indices: list[int]) -> PipelineModel:
     return Pipeline(stages=stages).fit(training)
 
 
-def fit_tree_unit(training: DataFrame, indices: list[int], learner,
-                  num_rows: int | None = None) -> PipelineModel:
-    """Fit slicer, scaler and learner on training rows (label, tf_idf vector).
-
-    With ``num_rows`` the rows are first coalesced to the partitions that many rows
-    need (see ``fit_partitions``).
-    """
-    if num_rows is not None:
-        parallelism = training.sparkSession.sparkContext.defaultParallelism
-        target = fit_partitions(num_rows, parallelism)
-        if training.rdd.getNumPartitions() > target:
-            training = training.coalesce(target)
+def fit_tree_unit(training: DataFrame, indices: list[int], learner) -> PipelineModel:
+    """Fit slicer, scaler and learner on training rows (label, tf_idf vector)."""
     stages = [VectorSlicer(inputCol="tf_idf", outputCol="_selected", indices=indices),
               MinMaxScaler(inputCol="_selected", outputCol="_features"),
               learner]
     return Pipeline(stages=stages).fit(training)
 
 
+def nodes_at_depths(description: str, depths: list[int]) -> list[list[int]]:
+    """For each leaf of a described tree, in order, the node above it (or itself) at each of
+    ``depths``, as a number that is the same for all leaves below that node.
+
+    A tree grown to a smaller depth has exactly these nodes as leaves, as each level is
+    split without regard to the ones below.
+    """
+    branch, leaves = [], []
+    for line in description.splitlines()[1:]:
+        text = line.strip()
+        depth = len(line) - len(line.lstrip()) - 2
+        if text.startswith(("If", "Else")):
+            del branch[depth:]
+            branch.append(text.startswith("Else"))
+        elif text.startswith("Predict"):
+            path = branch[:depth]
+            leaves.append([int("1" + "".join("01"[x] for x in path[:d]), 2) for d in depths])
+    return leaves
+
+
 def gini_stump(cells: DataFrame, sizes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Best single split on presence (value > 0) of a candidate feature, by Gini gain.
 

@@ -191,7 +191,7 @@ def chi2_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir)
     stats = _training_stats(corpus)
     scores = selection.chi2_scores(stats.cells, stats.sizes).select("feature", "chi2", "dof", "p_value")
-    return m.finish(scores, corpus.scratch("chi2_scores"), stats.cells, stats.sizes, stats.ranks)
+    return m.written(scores, corpus.scratch("chi2_scores"))
 
 
 def chi2_select(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def chi2_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     ks = F.array(*[F.lit(k) for k in SELECTION_SIZES])
     chosen = (stats.ranks.select("*", F.explode(F.filter(ks, lambda k: F.col("rank") <= k)).alias("k"))
               .select(F.col("k").cast("int"), "rank", "feature", "chi2", "p_value"))
-    return m.finish(chosen, corpus.scratch("chi2_select"), stats.cells, stats.sizes, stats.ranks)
+    return m.written(chosen, corpus.scratch("chi2_select"))
 
 
 def dt_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def dt_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = _training_stats(corpus, 50)
     candidates = stats.ranks.where(F.col("rank") <= 50).select("feature")
     stump = gini_stump(stats.cells, stats.sizes, candidates)
-    return m.finish(stump, corpus.scratch("dt_stump"), stats.cells, stats.sizes, stats.ranks)
+    return m.written(stump, corpus.scratch("dt_stump"))
 
 
 # ---------------------------------------------------------------- units
@@ -221,7 +221,7 @@ def nb_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir)
     unit = m.fit_preset(corpus, corpus.rows("training"), "NB")
     log_prob = unit.log_prob.select("label", "feature", "log_prob")
-    return m.finish(log_prob, corpus.scratch("nb_model"), unit.log_prob, unit.selected)
+    return m.written(log_prob, corpus.scratch("nb_model"))
 
 
 def nb_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def nb_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir)
     unit = m.fit_preset(corpus, corpus.rows("training"), "NB")
     preds = unit.predict(corpus, corpus.rows("test"))
-    return m.finish(preds, corpus.scratch("nb_predict"), unit.log_prob, unit.selected)
+    return m.written(preds, corpus.scratch("nb_predict"))
 
 
 def _tree_predict(spark: SparkSession, tables_dir: str, classifier: str) -> DataFrame:
@@ -254,13 +254,10 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir)
     training = corpus.rows("training")
     stats = _training_stats(corpus, 8000)
-    out = work_dir(spark, "train_classifier")
+    out = work_dir(spark, "train_classifier", fresh=True)
 
     def fit_and_save(classifier: str) -> None:
-        unit = m.fit_preset(corpus, training, classifier, stats)
-        m.save_unit(unit, f"{out}/{classifier}")
-        if isinstance(unit, m.NaiveBayesUnit):
-            unit.release()
+        m.save_unit(m.fit_preset(corpus, training, classifier, stats), f"{out}/{classifier}")
 
     with ThreadPoolExecutor(max_workers=len(m.CLASSIFIERS)) as pool:
         list(pool.map(fit_and_save, m.CLASSIFIERS))
@@ -272,7 +269,7 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select("classifier", "rank", "feature",
                       F.coalesce(F.col("min"), F.lit(0.0)).alias("min"),
                       F.coalesce(F.col("max"), F.lit(0.0)).alias("max")))
-    return m.finish(fitted, corpus.scratch("train_classifier"), stats.cells, stats.sizes, stats.ranks)
+    return m.written(fitted, corpus.scratch("train_classifier"))
 
 
 def _accuracy_row(preds: DataFrame, classifier: str) -> DataFrame:
@@ -288,7 +285,7 @@ def holdout_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir)
     unit = m.fit_preset(corpus, corpus.rows("training"), "NB")
     score = _accuracy_row(unit.predict(corpus, corpus.rows("test")), "NB")
-    return m.finish(score, corpus.scratch("holdout_score"), unit.log_prob, unit.selected)
+    return m.written(score, corpus.scratch("holdout_score"))
 
 
 def evaluate_holdout(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite",
@@ -313,11 +310,6 @@ def evaluate_holdout(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "over
     all_preds = parts[0].unionByName(parts[1]).unionByName(parts[2])
     with_class = all_preds.join(test.select(*dict.fromkeys([*corpus.keys, "class"])), corpus.keys)
     write_holdout_csv(with_class, f"{out_dir}/holdout_predictions", mode)
-    if stats is not None:
-        m.release(stats)
-    for unit in units.values():
-        if isinstance(unit, m.NaiveBayesUnit):
-            unit.release()
     written = read_holdout_csv(spark, f"{out_dir}/holdout_predictions")
     hit = (F.col("prediction") == F.col("label")).cast("int")
     return (written.groupBy("classifier")
@@ -328,7 +320,7 @@ def evaluate_holdout(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "over
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole hold-out job for NB, DT and RF presets."""
     corpus = featurized_corpus(spark, tables_dir)
-    out = work_dir(spark, "holdout_evaluation")
+    out = work_dir(spark, "holdout_evaluation", fresh=True)
     return evaluate_holdout(corpus, out).select("classifier", "n_test", "correct", "accuracy")
 
 
@@ -348,7 +340,7 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save featuriser, tuned NB unit and ten fold NB units with overwrite, reload
     them and check that they give the same outputs."""
-    out = work_dir(spark, "model_roundtrip")
+    out = work_dir(spark, "model_roundtrip", fresh=True)
     corpus = featurized_corpus(spark, tables_dir, f"{out}/featurize")
     rows = []
     corpus.featurizer.save(f"{out}/featurizer")
@@ -373,8 +365,6 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 F.bool_and(F.col("a.prediction").eqNullSafe(F.col("b.prediction"))).alias("same")))
     for check in checks.orderBy(SET).collect():
         rows.append(("fold_model", int(check[SET]), int(check["rows_checked"]), bool(check["same"])))
-    for unit in [unit, *fold_models.values()]:
-        unit.release()
     schema = "artefact string, fold int, rows_checked bigint, same boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -389,9 +379,9 @@ def _fold_predictions(corpus: m.FeaturizedCorpus, units: dict) -> DataFrame:
         log_prob = lp if log_prob is None else log_prob.unionByName(lp)
         selected = sel if selected is None else selected.unionByName(sel)
     rows = corpus.table.where(F.col("fold").isin(*[int(f) for f in units]))
-    entries = corpus.entries(rows).withColumn(SET, F.col("fold"))
-    keyed = rows.select(*corpus.keys, F.col("fold").alias(SET))
-    return naive_bayes.predict(entries, keyed, corpus.keys, log_prob, selected, corpus.num_labels)
+    terms, consts = naive_bayes.scoring_tables(log_prob, selected, corpus.num_labels)
+    return naive_bayes.score_rows(rows.withColumn(SET, F.col("fold")), "tf_idf", corpus.keys,
+                                  m.written(terms, corpus.scratch("terms")), consts, corpus.num_labels)
 
 
 def fit_or_load_unit(corpus: m.FeaturizedCorpus, classifier: str, path: str, fit: bool):
@@ -468,7 +458,7 @@ def _tune_nb(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     corpus = featurized_corpus(spark, tables_dir, f"{out}/featurize")
     training = corpus.rows("training")
     scores = nb_fold_scores(corpus, training)
-    means = with_best(mean_scores(scores, ["smoothing", "num_features"], folds.NUM_FOLDS)).persist()
+    means = m.written(with_best(mean_scores(scores, ["smoothing", "num_features"], folds.NUM_FOLDS)), corpus.scratch("means"))
     best = means.where("best").first()
     unit = m.fit_naive_bayes(corpus, training, int(best["num_features"]), float(best["smoothing"]))
     unit.save(f"{out}/tuned_model")
@@ -477,34 +467,32 @@ def _tune_nb(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
 def cv_best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The NB grid point with the best mean accuracy, refitted and saved."""
-    means = _tune_nb(spark, tables_dir, work_dir(spark, "cv_best_params"))
+    means = _tune_nb(spark, tables_dir, work_dir(spark, "cv_best_params", fresh=True))
     return means.where("best").select("param_id", "smoothing", "num_features", "mean_accuracy")
 
 
 def tune_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole NB search: 9 points x 10 folds, best refitted on all training rows."""
-    means = _tune_nb(spark, tables_dir, work_dir(spark, "tune_nb"))
+    means = _tune_nb(spark, tables_dir, work_dir(spark, "tune_nb", fresh=True))
     return means.select("param_id", "smoothing", "num_features", "mean_accuracy", "best")
 
 
 def _tune_trees(spark: SparkSession, tables_dir: str, kind: str, grid: dict, num_folds: int,
                 name: str) -> DataFrame:
-    out = work_dir(spark, name)
+    out = work_dir(spark, name, fresh=True)
     corpus = featurized_corpus(spark, tables_dir, f"{out}/featurize")
     training = corpus.rows("training")
     if num_folds != folds.NUM_FOLDS:
         training = folds.assign_folds(training, "doc_id", num_folds)
-    cached = training.select(*corpus.keys, "label", "fold", "tf_idf").persist()
-    scores = m.tree_cv_scores(corpus, cached, kind, grid, num_folds)
+    scores = m.tree_cv_scores(corpus, training, kind, grid, num_folds)
     points = m.grid_points(grid)
     names = list(grid)
-    means = with_best(mean_scores(scores, [], num_folds)).persist()
+    means = m.written(with_best(mean_scores(scores, [], num_folds)), corpus.scratch("means"))
     best = means.where("best").first()
     point = points[int(best["param_id"])]
-    model = m.fit_tree(corpus, cached, kind, point["num_features"], point["max_depth"],
+    model = m.fit_tree(corpus, training, kind, point["num_features"], point["max_depth"],
                        point.get("max_bins", 32), point.get("num_trees", 15), point.get("impurity", "gini"))
     model.write().overwrite().save(f"{out}/tuned_model")
-    cached.unpersist()
     schema = T.StructType([T.StructField("param_id", T.IntegerType())] + [
         T.StructField(n, T.StringType() if n == "impurity" else T.IntegerType()) for n in names])
     table = spark.createDataFrame([(i, *[p[n] for n in names]) for i, p in enumerate(points)], schema)
@@ -546,7 +534,6 @@ def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], o
     with ThreadPoolExecutor(max_workers=m.FIT_THREADS) as pool:
         for classifier, fold, unit in pool.map(fit_fold, tasks):
             result[classifier][fold] = unit
-    m.release(stats)
     return result
 
 
@@ -558,8 +545,9 @@ def _nb_fold_units(corpus: m.FeaturizedCorpus, stats: m.TrainingStats, fold_ids:
     k = preset["num_features"]
     log_prob, selected = naive_bayes.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges,
                                                 [k], [preset["smoothing"]])
-    log_prob = log_prob.select(SET, "label", "feature", "log_prob").persist()
-    selected = selected.where(F.col("rank") <= k).select(SET, "rank", "feature", "min", "max").persist()
+    log_prob = m.written(log_prob.select(SET, "label", "feature", "log_prob"), corpus.scratch("fold_log_prob"))
+    selected = m.written(selected.where(F.col("rank") <= k).select(SET, "rank", "feature", "min", "max"),
+                         corpus.scratch("fold_selected"))
     m.save_fold_units(log_prob, selected, k, preset["smoothing"], corpus.num_labels, fold_ids, out_dir)
     units = {}
     for fold in fold_ids:
@@ -590,8 +578,6 @@ def out_of_fold(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite
     for part in parts[1:]:
         out = out.unionByName(part)
     out.write.mode("overwrite").parquet(f"{out_dir}/oof")
-    for unit in models.get("NB", {}).values():
-        unit.release()
     written = spark.read.parquet(f"{out_dir}/oof")
     write_fold_csv(written, f"{out_dir}/fold_predictions", mode)
     return written
@@ -600,7 +586,7 @@ def out_of_fold(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite
 def cv_best_preset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each classifier's preset cross-validated over ten folds of all labelled rows,
     every fold's model kept and saved."""
-    out = work_dir(spark, "cv_best_preset")
+    out = work_dir(spark, "cv_best_preset", fresh=True)
     corpus = featurized_corpus(spark, tables_dir, f"{out}/featurize")
     preds = out_of_fold(corpus, out)
     hit = (F.col("prediction") == F.col("label")).cast("int")
@@ -610,6 +596,6 @@ def cv_best_preset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def oof_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold predictions of NB, DT and RF for every labelled row."""
-    out = work_dir(spark, "oof_predictions")
+    out = work_dir(spark, "oof_predictions", fresh=True)
     corpus = featurized_corpus(spark, tables_dir, f"{out}/featurize")
     return out_of_fold(corpus, out).select("classifier", "fold", *KEYS, "label", "prediction")

@@ -84,10 +84,10 @@ def ingest_corpus(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame,
     splits) as read back from storage.
     """
     spark = files.sparkSession
-    versions = corpus.classified(corpus.latest_versions(files)).persist()
+    corpus.classified(corpus.latest_versions(files)).write.mode("overwrite").parquet(f"{out_dir}/classified")
+    versions = spark.read.parquet(f"{out_dir}/classified")
     corpus.scan_valid(versions).write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/corpus")
     corpus.rejects(versions).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    versions.unpersist()
     table = spark.read.parquet(f"{out_dir}/corpus").select(*SCAN_COLUMNS)
     rejected = spark.read.parquet(f"{out_dir}/rejects")
     both = (table.groupBy("doc_id").agg(F.countDistinct("split").alias("splits"))
@@ -98,7 +98,7 @@ def ingest_corpus(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame,
 def corpus_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole ingest: fixed-schema read, latest versions, validation, rejects table,
     corpus table partitioned by split, and a report of ids found in both splits."""
-    out_dir = work_dir(spark, "corpus_ingest")
+    out_dir = work_dir(spark, "corpus_ingest", fresh=True)
     table, _rejected, both = ingest_corpus(_files(spark, tables_dir), out_dir)
     both.write.mode("overwrite").parquet(f"{out_dir}/ids_in_both_splits")
     return table

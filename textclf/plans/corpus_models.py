@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textclf.functions.text import seeded_fold
 from textclf.operators import metrics
+from textclf.operators.features import sparse_entries
 from textclf.operators.folds import SEED
 from textclf.plans import modeling as m
 from textclf.plans.article_jobs import evaluate_holdout
@@ -30,8 +31,8 @@ def corpus_featurize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job from landed files to (path, feature) tf_idf rows."""
     files = csrc.read_corpus_listing(spark, f"{tables_dir}/corpus_files.parquet")
     corpus = featurize_corpus_files(files, work_dir(spark, "corpus_featurize", fresh=True))
-    entries = corpus.entries(corpus.table)
-    return entries.join(corpus.table.select("path", "class"), "path").select(
+    entries = sparse_entries(corpus.table, "tf_idf", ["path", "doc_id", "class", "split", "label"])
+    return entries.select(
         "path", "doc_id", "class", "split", "label", "feature", F.col("value").alias("tf_idf"))
 
 
@@ -47,7 +48,7 @@ def documents_by_language(documents: DataFrame, test_fold: int = 0, num_folds: i
                           seed: int = SEED) -> DataFrame:
     """Labelled rows of a documents table: class = lang, test rows are one seeded fold."""
     fold = seeded_fold(F.col("doc_id"), num_folds, seed)
-    return (documents.where(F.col("lang").isNotNull())
+    return (documents.where(F.col("lang").isNotNull()).repartition("doc_id")
             .select("doc_id", F.col("lang").alias("class"),
                     F.when(fold == test_fold, F.lit("test")).otherwise(F.lit("training")).alias("split"),
                     F.coalesce(F.col("text"), F.lit("")).alias("text")))

@@ -15,20 +15,20 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textclf.operators import naive_bayes as nb
-from textclf.operators.features import Featurizer, fit_featurizer, sparse_entries, spread
+from textclf.operators.features import Featurizer, fit_featurizer, sparse_entries
 from textclf.operators.folds import NUM_FOLDS, SEED, assign_folds
 from textclf.operators.selection import (SET, chi2_scores, feature_ranges, ranked_features,
                                          training_set_counts)
-from textclf.operators.trees import (LARGE_FIT_ROWS, fit_partitions, fit_scaling, fit_tree_unit,
+from textclf.operators.trees import (fit_rows, fit_scaling, fit_tree_unit, nodes_at_depths,
                                      selected_indices, tree_learner)
 
 # The chosen settings of each classifier.
@@ -73,8 +73,10 @@ class FeaturizedCorpus:
 def featurize(spark: SparkSession, labelled: DataFrame, keys: list[str], work: str,
               featurizer: Featurizer | None = None, fold_key: str = "doc_id",
               num_folds: int = NUM_FOLDS, seed: int = SEED) -> FeaturizedCorpus:
-    """Fit (or reuse) the featuriser, featurise all rows, write them under ``work``."""
-    labelled = spread(labelled)
+    """Fit (or reuse) the featuriser, featurise all rows, write them under ``work``.
+
+    The labelled rows are written first, so that whatever made them runs once."""
+    labelled = written(labelled, f"{work}/labelled")
     if featurizer is None:
         featurizer = fit_featurizer(labelled)
         featurizer.save(f"{work}/featurizer")
@@ -85,6 +87,12 @@ def featurize(spark: SparkSession, labelled: DataFrame, keys: list[str], work: s
     return FeaturizedCorpus(featurizer, table, keys, work)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it as read back: later plans start from the files."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- selection and NB
 
 
@@ -107,29 +115,15 @@ def training_stats(corpus: FeaturizedCorpus, rows: DataFrame, max_k: int,
         cells, sizes = training_set_counts(entries, rows, fold_col, num_folds)
     else:
         cells, sizes = training_set_counts(entries, rows)
-    cells = cells.persist()
-    sizes = sizes.persist()
+    cells = written(cells, corpus.scratch("cells"))
+    sizes = written(sizes, corpus.scratch("sizes"))
     scores = chi2_scores(cells, sizes)
     sets = sizes.select(SET).distinct()
-    ranks = ranked_features(scores, sets, max_k).persist()
-    ranges = feature_ranges(cells, sizes)
+    ranks = written(ranked_features(scores, sets, max_k), corpus.scratch("ranks"))
+    ranges = written(feature_ranges(cells, sizes), corpus.scratch("ranges"))
     return TrainingStats(cells, sizes, ranks, ranges)
 
 
-def release(stats: TrainingStats) -> None:
-    for df in (stats.cells, stats.sizes, stats.ranks):
-        df.unpersist()
-
-
-def finish(df: DataFrame, path: str, *cached: DataFrame) -> DataFrame:
-    """Write a job's result, release the caches it was built from, and return the
-    result as read back (lineage ends at the written table)."""
-    df.write.mode("overwrite").parquet(path)
-    for frame in cached:
-        frame.unpersist()
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class NaiveBayesUnit:
     """Chi-square top-k, min-max scaling and Naive Bayes, fitted together."""
@@ -148,11 +142,9 @@ class NaiveBayesUnit:
 
     def predict(self, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
         """keys, label and prediction for each of ``rows``."""
-        lp, sel = self._tables()
-        entries = corpus.entries(rows).withColumn(SET, F.lit(0))
-        keyed = rows.select(*corpus.keys, "label").withColumn(SET, F.lit(0))
-        preds = nb.predict(entries, keyed.select(*corpus.keys, SET), corpus.keys, lp, sel, self.num_labels)
-        return keyed.join(preds.select(*corpus.keys, "prediction"), corpus.keys).select(
+        terms, consts = nb.scoring_tables(*self._tables(), self.num_labels)
+        return nb.score_rows(rows.withColumn(SET, F.lit(0)), "tf_idf", [*corpus.keys, "label"],
+                             written(terms, corpus.scratch("terms")), consts, self.num_labels).select(
             *corpus.keys, "label", "prediction")
 
     def save(self, path: str) -> None:
@@ -164,10 +156,6 @@ class NaiveBayesUnit:
             "num_features int, smoothing double, num_labels int")
         params.coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
 
-    def release(self) -> None:
-        self.log_prob.unpersist()
-        self.selected.unpersist()
-
     @staticmethod
     def load_fold(spark: SparkSession, out_dir: str, fold: int) -> "NaiveBayesUnit":
         """Load fold ``fold`` of units saved together by ``save_fold_units``."""
@@ -208,20 +196,14 @@ def save_fold_units(log_prob: DataFrame, selected: DataFrame, num_features: int,
 def fit_naive_bayes(corpus: FeaturizedCorpus, training: DataFrame, num_features: int,
                     smoothing: float, stats: TrainingStats | None = None) -> NaiveBayesUnit:
     """Fit one Naive Bayes unit on ``training`` rows."""
-    own = stats is None
     stats = stats or training_stats(corpus, training, num_features)
     log_prob, selected = nb.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges,
                                        [num_features], [smoothing])
     log_prob = log_prob.where(F.col(SET) == 0).select("label", "feature", "log_prob")
     selected = (selected.where((F.col(SET) == 0) & (F.col("rank") <= num_features))
                 .select("rank", "feature", "min", "max"))
-    unit = NaiveBayesUnit(log_prob.persist(), selected.persist(), num_features, smoothing,
-                          corpus.num_labels)
-    unit.log_prob.count()
-    unit.selected.count()
-    if own:
-        release(stats)
-    return unit
+    return NaiveBayesUnit(written(log_prob, corpus.scratch("log_prob")), written(selected, corpus.scratch("selected")),
+                          num_features, smoothing, corpus.num_labels)
 
 
 # ---------------------------------------------------------------- tree units
@@ -231,16 +213,11 @@ def fit_tree(corpus: FeaturizedCorpus, training: DataFrame, kind: str, num_featu
              max_depth: int, max_bins: int = 32, num_trees: int = 15, impurity: str = "gini",
              stats: TrainingStats | None = None, set_id: int = 0) -> PipelineModel:
     """Fit a decision-tree or random-forest unit on ``training`` rows."""
-    own = stats is None
     stats = stats or training_stats(corpus, training, num_features)
     indices = selected_indices(stats.ranks, set_id, num_features)
-    if own:
-        release(stats)
-    rows = training.select("label", "tf_idf")
-    num_rows = rows.count()
-    learner = tree_learner(kind, max_depth, max_bins, num_trees, impurity,
-                           cache_node_ids=num_rows > LARGE_FIT_ROWS)
-    return fit_tree_unit(rows, indices, learner, num_rows)
+    rows = fit_rows(training.select(*corpus.keys, "label", "tf_idf"), corpus.keys, training.count())
+    learner = tree_learner(kind, max_depth, max_bins, num_trees, impurity)
+    return fit_tree_unit(rows.select("label", "tf_idf"), indices, learner)
 
 
 def predict_tree(model: PipelineModel, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
@@ -301,16 +278,10 @@ def nb_cv_predictions(corpus: FeaturizedCorpus, rows: DataFrame, ks: list[int],
     stats = training_stats(corpus, rows, max(ks), by_fold=True, num_folds=num_folds, fold_col=fold_col)
     model = nb.fit(stats.cells, stats.sizes, stats.ranks, stats.ranges, ks)
     terms, consts = nb.scoring_tables_from_fit(model, smoothings, corpus.num_labels)
-    terms = terms.persist()
-    consts = consts.persist()
-    entries = corpus.entries(rows).withColumn(SET, F.col(fold_col))
-    keyed = rows.select(*corpus.keys, "label", F.col(fold_col).alias(SET))
-    preds = nb.predict_with(entries, keyed.select(*corpus.keys, SET), corpus.keys, terms, consts,
-                            corpus.num_labels)
-    out = (keyed.join(preds, [*corpus.keys, SET])
-           .select(*corpus.keys, "label", F.col(SET).cast("int").alias("fold"),
-                   "num_features", "smoothing", "prediction"))
-    return finish(out, corpus.scratch("cv_predictions"), terms, consts, stats.cells, stats.sizes, stats.ranks)
+    preds = nb.score_rows(rows.withColumn(SET, F.col(fold_col)), "tf_idf", [*corpus.keys, "label"],
+                          written(terms, corpus.scratch("terms")), consts, corpus.num_labels)
+    return written(preds.select(*corpus.keys, "label", F.col(SET).cast("int").alias("fold"),
+                                "num_features", "smoothing", "prediction"), corpus.scratch("cv_predictions"))
 
 
 def fold_accuracy(predictions: DataFrame, params: list[str]) -> DataFrame:
@@ -325,52 +296,69 @@ def tree_cv_scores(corpus: FeaturizedCorpus, rows: DataFrame, kind: str, grid: d
     """(param_id, fold, n_validation, accuracy) for every tree grid point and fold.
 
     Selection is scored once for all folds. For each (fold, feature count) the slicer
-    and scaler are fitted once; every learner setting of the grid is then fitted on
-    the cached sparse rows passed through them, a few fits at a time from driver
-    threads so the cluster stays busy. Dense scaled rows are never cached.
+    and scaler are fitted and applied once; the learner settings of the grid are then
+    fitted on the result, a few fits at a time from driver threads so the cluster stays
+    busy. Decision trees that differ in depth alone share one fit.
     """
     spark = rows.sparkSession
     points = grid_points(grid)
     stats = training_stats(corpus, rows, max(grid["num_features"]), by_fold=True,
                            num_folds=num_folds, fold_col=fold_col)
-    cached = rows.select("label", fold_col, "tf_idf").persist()
-    fold_rows = {r[fold_col]: r["n"] for r in cached.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    total_rows = sum(fold_rows.values())
+    table = rows.select(*corpus.keys, "label", fold_col, "tf_idf")
+    fold_rows = {r[fold_col]: r["n"] for r in table.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     folds = sorted(fold_rows)
-    parallelism = spark.sparkContext.defaultParallelism
+    training_rows = {fold: fit_rows(table.where(F.col(fold_col) != fold), corpus.keys,
+                                    sum(fold_rows.values()) - fold_rows[fold]).persist() for fold in folds}
 
     def prepare(task):
         fold, k = task
-        indices = selected_indices(stats.ranks, fold, k)
-        training = cached.where(F.col(fold_col) != fold)
-        scaler = fit_scaling(training, indices)
-        n_train = total_rows - fold_rows[fold]
-        train_scaled = scaler.transform(training.coalesce(fit_partitions(n_train, parallelism))).select(
-            "label", "_features")
-        valid_scaled = scaler.transform(cached.where(F.col(fold_col) == fold)).select("label", "_features")
-        return (fold, k), (train_scaled, valid_scaled, n_train)
+        scaler = fit_scaling(training_rows[fold], selected_indices(stats.ranks, fold, k))
+        return (fold, k), (scaler.transform(training_rows[fold]).select("label", "_features"),
+                           scaler.transform(table.where(F.col(fold_col) == fold)).select("label", "_features"))
 
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
         prepared = dict(pool.map(prepare, [(f, k) for f in folds for k in grid["num_features"]]))
 
-    def run(task):
-        fold, pid = task
-        point = points[pid]
-        train_scaled, valid_scaled, n_train = prepared[(fold, point["num_features"])]
-        learner = tree_learner(kind, point["max_depth"], point.get("max_bins", 32),
-                               point.get("num_trees", 15), point.get("impurity", "gini"),
-                               cache_node_ids=n_train > LARGE_FIT_ROWS)
-        model = learner.fit(train_scaled)
-        scored = model.transform(valid_scaled).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("hit")).first()
-        return (pid, int(fold), int(scored["n"]), float(scored["hit"]) / scored["n"] if scored["n"] else None)
-
-    tasks = [(f, pid) for f in folds for pid in range(len(points))]
+    def learner_for(point: dict):
+        return tree_learner(kind, point["max_depth"], point.get("max_bins", 32), point.get("num_trees", 15),
+                            point.get("impurity", "gini"))
+
+    def fit_one(task):
+        """A forest draws at random in an order that its depth changes: one fit for each point."""
+        fold, (pid,) = task
+        training, validation = prepared[(fold, points[pid]["num_features"])]
+        hit = F.sum((F.col("prediction") == F.col("label")).cast("int"))
+        correct = learner_for(points[pid]).fit(training).transform(validation).agg(hit).first()[0]
+        return [(pid, int(fold), fold_rows[fold], correct / fold_rows[fold])]
+
+    def fit_deepest(task):
+        """A single tree holds those of smaller depth: one fit for all depths."""
+        fold, pids = task
+        training, validation = prepared[(fold, points[pids[0]]["num_features"])]
+        deepest = max((points[p] for p in pids), key=lambda p: p["max_depth"])
+        model = learner_for(deepest).setLeafCol("_leaf").fit(training)
+        nodes = nodes_at_depths(model.toDebugString, [points[p]["max_depth"] for p in pids])
+
+        def by_leaf(part: DataFrame) -> list:
+            return model.transform(part).groupBy("_leaf", "label").count().collect()
+
+        seen, held = by_leaf(training), by_leaf(validation)
+        scores = []
+        for i, pid in enumerate(pids):
+            votes: dict[int, Counter] = defaultdict(Counter)
+            for leaf, label, n in seen:
+                votes[nodes[int(leaf)][i]][label] += n
+            chosen = {node: min(own, key=lambda c, own=own: (-own[c], c)) for node, own in votes.items()}
+            correct = sum(n for leaf, label, n in held if chosen[nodes[int(leaf)][i]] == label)
+            scores.append((pid, int(fold), fold_rows[fold], correct / fold_rows[fold]))
+        return scores
+
+    groups: dict[tuple, list[int]] = defaultdict(list)
+    for pid, point in enumerate(points):
+        groups[(point["num_features"], point.get("max_bins"), point.get("impurity")) if kind == "DT" else (pid,)].append(pid)
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        results = list(pool.map(run, tasks))
-    cached.unpersist()
-    release(stats)
-    schema = T.StructType([T.StructField("param_id", T.IntegerType()), T.StructField("fold", T.IntegerType()),
-                           T.StructField("n_validation", T.LongType()), T.StructField("accuracy", T.DoubleType())])
-    return spark.createDataFrame([r for r in results if r[2] > 0], schema)
+        results = [r for part in pool.map(fit_deepest if kind == "DT" else fit_one,
+                                          [(f, pids) for f in folds for pids in groups.values()]) for r in part]
+    for training in training_rows.values():
+        training.unpersist()
+    return spark.createDataFrame(results, "param_id int, fold int, n_validation long, accuracy double")

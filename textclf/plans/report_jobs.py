@@ -135,7 +135,7 @@ def compare_classifiers(preds: DataFrame, out_dir: str) -> DataFrame:
 
 def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole reporting job from stored predictions to the ANOVA of fold metrics."""
-    return compare_classifiers(_predictions(spark, tables_dir), work_dir(spark, "classifier_comparison"))
+    return compare_classifiers(_predictions(spark, tables_dir), work_dir(spark, "classifier_comparison", fresh=True))
 
 
 def class_dictionary_table(preds: DataFrame) -> DataFrame:
@@ -153,13 +153,14 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = (class_dictionary_table(preds).where(F.col("label").isNotNull())
              .groupBy("classifier", "label").agg(F.min("class").alias("predicted_class"))
              .withColumnRenamed("label", "prediction"))
-    return preds.join(names, ["classifier", "prediction"], "left").select(
+    # one row for each classifier and label, so every task can have them; labels are hot keys
+    return preds.join(F.broadcast(names), ["classifier", "prediction"], "left").select(
         *psrc.PREDICTION_COLUMNS, "predicted_class")
 
 
 def predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out rows written as headed CSV per classifier, then read back."""
-    out = work_dir(spark, "predictions_csv", "holdout")
+    out = work_dir(spark, "predictions_csv", "holdout", fresh=True)
     holdout = _predictions(spark, tables_dir).where(F.col("fold").isNull())
     psrc.write_holdout_csv(holdout, out, mode="overwrite")
     return psrc.read_holdout_csv(spark, out)
@@ -167,7 +168,7 @@ def predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fold_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold rows written as headed CSV per classifier and fold, then read back."""
-    out = work_dir(spark, "predictions_csv", "folds")
+    out = work_dir(spark, "predictions_csv", "folds", fresh=True)
     folds = _predictions(spark, tables_dir).where(F.col("fold").isNotNull())
     psrc.write_fold_csv(folds, out, mode="overwrite")
     return psrc.read_fold_csv(spark, out)

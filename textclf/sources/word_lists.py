@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 STOPWORDS = "stopwords_en"
 PUNCTUATION = "punctuation_en"
 
-# A bound on list sizes taken to the driver as stage parameters.
-MAX_LIST_ENTRIES = 100_000
-
 
 def word_list_entries(word_lists: DataFrame) -> DataFrame:
     """One row per non-empty line: the whole line for stop words, the first character
@@ -27,14 +24,10 @@ def word_list_entries(word_lists: DataFrame) -> DataFrame:
 def collect_entries(word_lists: DataFrame, list_name: str) -> list[str]:
     """The entries of one list, in line order, as a stage parameter.
 
-    Lists are configuration (a few hundred lines); the size is checked before taking
-    them to the driver.
+    Lists are configuration that people maintain by hand, so they fit any driver.
     """
     entries = word_list_entries(word_lists).where(F.col("list_name") == list_name)
-    rows = entries.orderBy("line_no").limit(MAX_LIST_ENTRIES + 1).collect()
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"word list {list_name} exceeds {MAX_LIST_ENTRIES} entries")
-    return [row["entry"] for row in rows]
+    return [row["entry"] for row in entries.orderBy("line_no").collect()]
 
 
 def punctuation_characters(word_lists: DataFrame) -> str:
