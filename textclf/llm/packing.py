@@ -29,6 +29,8 @@ from textclf.llm.words import slices
 END = 1
 BLOCKS = 2048        # blocks of windows, at most, in the plan that every task gets
 CACHED_WORDS = 1 << 20
+CACHED_WINDOWS = 1 << 18
+MARKS = ".,;:!?"
 
 
 def serve(share: np.ndarray, credit: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
@@ -76,15 +78,30 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.lowers = all(self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
+                          for mark in MARKS for a, b in [(f"Word{mark}", f"word {mark}")])
+
+    def parts(self, word: str) -> tuple[str, ...]:
+        """Words with the same ids together: one in ASCII letters in small letters, and the
+        mark behind it alone, if the tokenizer is of the kind that splits and lowers them."""
+        mark = word[-1:] if word[-1:] in MARKS else ""
+        letters = word[:len(word) - len(mark)]
+        if not (self.lowers and letters.isascii() and letters.isalpha()):
+            return (word,)
+        return (letters.lower(), mark) if mark else (letters.lower(),)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split) - self.known.keys())
+        new = set().union(*split) - self.known.keys()
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list(set().union(*split))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            new = set().union(*split)
+        parts = {word: self.parts(word) for word in new}
+        plain = list(set().union(*parts.values()) - self.known.keys())
+        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, dtype=self.type).tobytes()
+        for word, own in parts.items():
+            self.known[word] = b"".join(self.known[part] for part in own)
         end = np.array([END], dtype=self.type).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
@@ -141,9 +158,9 @@ def pack(docs: DataFrame, definition: str, size: int = 2048, weights: dict[str |
     width = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = plan.value
+        blocks = np.asfortranarray(plan.value)  # searched by queue
 
-        @lru_cache(maxsize=64)
+        @lru_cache(maxsize=max(4, CACHED_WINDOWS // windows))
         def block_cuts(block: int) -> tuple[np.ndarray, np.ndarray]:
             """Where each window starts in each queue, and each queue's offset in the window."""
             places = rounds(blocks[block + 1] - blocks[block], size)
