@@ -64,6 +64,11 @@ class Featurizer:
         out = self.model.transform(labelled)
         return out.select(*keep, "label", "tf_idf")
 
+    def vectors(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep`` and the tf_idf vector of rows with a text but no class."""
+        stages = [s for s in self.model.stages if not isinstance(s, StringIndexerModel)]
+        return PipelineModel(stages=stages).transform(rows.select(*keep, "text")).select(*keep, "tf_idf")
+
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)
 

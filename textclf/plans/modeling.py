@@ -64,6 +64,10 @@ class FeaturizedCorpus:
             rows = rows.where(F.col("split") == F.lit(split))
         return rows
 
+    def texts(self) -> DataFrame:
+        """The labelled rows that were featurised, with their text."""
+        return self.table.sparkSession.read.parquet(f"{self.work}/labelled")
+
     def entries(self, rows: DataFrame) -> DataFrame:
         """Non-zero (feature, value) entries of the given rows, with keys, label, fold."""
         extra = [c for c in ["split", "label", "fold"] if c in rows.columns]
@@ -115,13 +119,15 @@ def training_stats(corpus: FeaturizedCorpus, rows: DataFrame, max_k: int,
         cells, sizes = training_set_counts(entries, rows, fold_col, num_folds)
     else:
         cells, sizes = training_set_counts(entries, rows)
-    cells = written(cells, corpus.scratch("cells"))
-    sizes = written(sizes, corpus.scratch("sizes"))
-    scores = chi2_scores(cells, sizes)
+    return ranked_stats(written(cells, corpus.scratch("cells")), written(sizes, corpus.scratch("sizes")),
+                        max_k, corpus.scratch("stats"))
+
+
+def ranked_stats(cells: DataFrame, sizes: DataFrame, max_k: int, work: str) -> TrainingStats:
+    """Ranks and ranges of the features of each training set, from its stored counts."""
     sets = sizes.select(SET).distinct()
-    ranks = written(ranked_features(scores, sets, max_k), corpus.scratch("ranks"))
-    ranges = written(feature_ranges(cells, sizes), corpus.scratch("ranges"))
-    return TrainingStats(cells, sizes, ranks, ranges)
+    ranks = written(ranked_features(chi2_scores(cells, sizes), sets, max_k), f"{work}/ranks")
+    return TrainingStats(cells, sizes, ranks, written(feature_ranges(cells, sizes), f"{work}/ranges"))
 
 
 @dataclass

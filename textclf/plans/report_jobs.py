@@ -147,9 +147,9 @@ def class_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_dictionary_table(_predictions(spark, tables_dir))
 
 
-def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each prediction row with the class name of its predicted label."""
-    preds = _predictions(spark, tables_dir)
+def with_predicted_class(preds: DataFrame) -> DataFrame:
+    """Each prediction row with the class name of its predicted label, null where no row of
+    the classifier has that label."""
     names = (class_dictionary_table(preds).where(F.col("label").isNotNull())
              .groupBy("classifier", "label").agg(F.min("class").alias("predicted_class"))
              .withColumnRenamed("label", "prediction"))
@@ -158,6 +158,11 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         *psrc.PREDICTION_COLUMNS, "predicted_class")
 
 
+def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored predictions with the class name of the predicted label."""
+    return with_predicted_class(_predictions(spark, tables_dir))
+
+
 def predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out rows written as headed CSV per classifier, then read back."""
     out = work_dir(spark, "predictions_csv", "holdout", fresh=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +67,9 @@ def merge_into_table(spark: SparkSession, incoming: DataFrame, table_dir: str) -
     return spark.read.schema(ARTICLES_SCHEMA).parquet(target)
 
 
-def labelled_rows(current: DataFrame) -> DataFrame:
-    """One row per (doc_id, class) of the current articles, with split and text.
+def labelled_rows(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (doc_id, class) of the current articles, with split, text and the
+    columns in ``keep``.
 
     Categories are trimmed of ASCII whitespace and lower-cased; empty and null entries
     are dropped and repeats within a document count once. Null text becomes ''.
@@ -76,4 +79,4 @@ def labelled_rows(current: DataFrame) -> DataFrame:
     usable = F.array_distinct(F.filter(cleaned, lambda c: c.isNotNull() & (c != F.lit(""))))
     return current.select(
         "doc_id", F.explode(usable).alias("class"), "split",
-        F.coalesce(F.col("text"), F.lit("")).alias("text"))
+        F.coalesce(F.col("text"), F.lit("")).alias("text"), *keep)
