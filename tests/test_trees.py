@@ -7,8 +7,10 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from textclf.operators import trees
 from textclf.operators.selection import training_set_counts
 from textclf.operators.trees import fit_rows, gini_stump, nodes_at_depths, tree_learner
+from textclf.plans import article_jobs, modeling
 
 
 def _brute(rows, candidates):
@@ -92,3 +94,17 @@ def test_fit_layout_ignores_partitions(spark):
     first, second = (fit_rows(t, ["id"], 250_000).select("id", F.spark_partition_id()).collect()
                      for t in (table.repartition(7), table.coalesce(1)))
     assert first == second and len({r[1] for r in first}) == 3
+
+
+def test_tree_without_constant_features_is_the_same(spark, tiny, tmp_path):
+    corpus = article_jobs.featurized_corpus(spark, tiny, str(tmp_path))
+    training = corpus.rows("training")
+    stats = modeling.training_stats(corpus, training, 4025)
+    every = trees.selected_indices(stats.ranks, 0, 4025)
+    varying = trees.splitting_indices(stats.ranks, stats.ranges, 0, 4025)
+    assert 0 < len(varying) < len(every) and set(varying) <= set(every)
+    rows = trees.fit_rows(training.select(*corpus.keys, "label", "tf_idf"), corpus.keys, training.count())
+    units = [trees.fit_tree_unit(rows.select("label", "tf_idf"), indices, trees.tree_learner("DT", 8)) for indices in (every, varying)]
+    assert units[0].stages[-1].numNodes == units[1].stages[-1].numNodes > 1
+    first, second = (sorted(modeling.predict_tree(u, corpus, corpus.table).collect()) for u in units)
+    assert first == second

@@ -30,6 +30,16 @@ def selected_indices(ranks: DataFrame, set_id: int, k: int) -> list[int]:
     return sorted(int(r["feature"]) for r in rows)
 
 
+def splitting_indices(ranks: DataFrame, ranges: DataFrame, set_id: int, k: int) -> list[int]:
+    """The selected indices whose feature varies over the training set, or the first one if
+    none does. A single tree considers every feature at every node and can't split on a
+    constant one, so it comes out the same from these alone. A forest draws its features
+    at random among all that it gets, so it needs them all."""
+    varying = {int(r["feature"]) for r in ranges.where((F.col(SET) == set_id) & (F.col("max") > F.col("min")))
+               .join(ranks.where(F.col("rank") <= k), [SET, "feature"], "left_semi").select("feature").collect()}
+    return sorted(varying) or selected_indices(ranks, set_id, k)[:1]
+
+
 def tree_learner(kind: str, max_depth: int, max_bins: int = 32, num_trees: int = 15,
                  impurity: str = "gini", seed: int = SEED, cache_node_ids: bool = False):
     if kind == "DT":

@@ -29,7 +29,7 @@ from textclf.operators.folds import NUM_FOLDS, SEED, assign_folds
 from textclf.operators.selection import (SET, chi2_scores, feature_ranges, ranked_features,
                                          training_set_counts)
 from textclf.operators.trees import (fit_rows, fit_scaling, fit_tree_unit, nodes_at_depths,
-                                     selected_indices, tree_learner)
+                                     selected_indices, splitting_indices, tree_learner)
 
 # The chosen settings of each classifier.
 PRESETS = {
@@ -215,12 +215,19 @@ def fit_naive_bayes(corpus: FeaturizedCorpus, training: DataFrame, num_features:
 # ---------------------------------------------------------------- tree units
 
 
+def tree_indices(stats: TrainingStats, kind: str, set_id: int, k: int) -> list[int]:
+    """The features that a tree unit is given out of the ``k`` selected ones."""
+    if kind == "DT":
+        return splitting_indices(stats.ranks, stats.ranges, set_id, k)
+    return selected_indices(stats.ranks, set_id, k)
+
+
 def fit_tree(corpus: FeaturizedCorpus, training: DataFrame, kind: str, num_features: int,
              max_depth: int, max_bins: int = 32, num_trees: int = 15, impurity: str = "gini",
              stats: TrainingStats | None = None, set_id: int = 0) -> PipelineModel:
     """Fit a decision-tree or random-forest unit on ``training`` rows."""
     stats = stats or training_stats(corpus, training, num_features)
-    indices = selected_indices(stats.ranks, set_id, num_features)
+    indices = tree_indices(stats, kind, set_id, num_features)
     rows = fit_rows(training.select(*corpus.keys, "label", "tf_idf"), corpus.keys, training.count())
     learner = tree_learner(kind, max_depth, max_bins, num_trees, impurity)
     return fit_tree_unit(rows.select("label", "tf_idf"), indices, learner)
@@ -318,7 +325,7 @@ def tree_cv_scores(corpus: FeaturizedCorpus, rows: DataFrame, kind: str, grid: d
 
     def prepare(task):
         fold, k = task
-        scaler = fit_scaling(training_rows[fold], selected_indices(stats.ranks, fold, k))
+        scaler = fit_scaling(training_rows[fold], tree_indices(stats, kind, fold, k))
         return (fold, k), (scaler.transform(training_rows[fold]).select("label", "_features"),
                            scaler.transform(table.where(F.col(fold_col) == fold)).select("label", "_features"))
 
