@@ -12,25 +12,30 @@ carried so far; tasks then cut their own documents, and no token moves between t
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from textclf.llm.tables import stored
-from textclf.llm.words import slices
+from textclf.llm.words import slices, text_bytes
 
 END = 1
 BLOCKS = 2048        # blocks of windows, at most, in the plan that every task gets
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 CACHED_WINDOWS = 1 << 18
 MARKS = ".,;:!?"
+MARK = re.compile(f"([{MARKS}])")
+PLAIN = re.compile(f"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{MARKS}]?")  # Latin letters that stay letters in lower case
+PLAIN_WORDS = 1000   # encoded as one text
 
 
 def serve(share: np.ndarray, credit: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
@@ -72,36 +77,55 @@ class WordTokenizer:
 
     The vocabulary must not join across spaces or line ends, which holds for tokenizers that
     drop white space. Then a text's ids are its words' ids in order.
+
+    A tokenizer that also lowers words, splits off the mark behind them and marks their last
+    token takes plain words many at a time, in small letters: ``ends`` tells them apart.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.lowers = all(self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
-                          for mark in MARKS for a, b in [(f"Word{mark}", f"word {mark}")])
-
-    def parts(self, word: str) -> tuple[str, ...]:
-        """Words with the same ids together: one in ASCII letters in small letters, and the
-        mark behind it alone, if the tokenizer is of the kind that splits and lowers them."""
-        mark = word[-1:] if word[-1:] in MARKS else ""
-        letters = word[:len(word) - len(mark)]
-        if not (self.lowers and letters.isascii() and letters.isalpha()):
-            return (word,)
-        return (letters.lower(), mark) if mark else (letters.lower(),)
+        self.known: dict[str, bytes] = {"": b""}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or "\n"
+        self.ends = np.zeros(1 + max(self.tokenizer.get_vocab().values()), dtype=bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        words = [f"{word}{mark}" for word in ("Word", "ÉTÉ", "Œuvrexqz") for mark in ("", *MARKS)]
+        self.has_plain = self._plain_ids(words) == self._ids(words)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, dtype=self.type).tobytes()
+                for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _plain_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each of several plain words; none if their ends can't be told."""
+        texts = [MARK.sub(r" \1", " ".join(words[i:i + PLAIN_WORDS]).lower()) for i in range(0, len(words), PLAIN_WORDS)]
+        found = [np.array(e.ids, dtype=self.type) for e in self.plain.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([*found, np.empty(0, dtype=self.type)])
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        last = np.cumsum([1 + (word[-1] in MARKS) for word in words], dtype=np.int64) - 1
+        if len(words) == 0 or len(ends) != last[-1] + 1:
+            return []
+        upto, data = (ends[last] * self.type.itemsize).tolist(), ids.tobytes()
+        return [data[i:j] for i, j in zip([0, *upto], upto)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Keep the ids of words."""
+        plain = [word for word in new if PLAIN.fullmatch(word)] if self.has_plain else []
+        self.known.update(zip(plain, self._plain_ids(plain), strict=True))
+        others = list(new.difference(plain))
+        self.known.update(zip(others, self._ids(others), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split) - self.known.keys()
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = set().union(*split)
-        parts = {word: self.parts(word) for word in new}
-        plain = list(set().union(*parts.values()) - self.known.keys())
-        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype=self.type).tobytes()
-        for word, own in parts.items():
-            self.known[word] = b"".join(self.known[part] for part in own)
+            self.known = {"": b""}
+            new = set().union(*split).difference(self.known)
+        self._learn(new)
         end = np.array([END], dtype=self.type).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
@@ -114,7 +138,7 @@ def tokenize(docs: DataFrame, definition: str, key: str, text: str, source: str)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(shared.value)
         part, ends = TaskContext.get().partitionId(), {}
-        for batch in slices(batches, most=1 << 21):
+        for batch in slices(batches, most=1 << 19):
             ids = tokenizer.encode(batch.column("text").to_pylist())
             counts = [len(x) // tokenizer.type.itemsize for x in ids]
             places = []
@@ -132,6 +156,34 @@ def tokenize(docs: DataFrame, definition: str, key: str, text: str, source: str)
     return rows.mapInArrow(run, f"key {kind}, source string, part int, place long, tokens long, ids binary")
 
 
+class Cuts:
+    """Where queues are cut into windows: ``blocks`` holds their places at every ``windows``-th one."""
+
+    def __init__(self, blocks: np.ndarray, windows: int, size: int):
+        self.blocks, self.windows, self.size = np.asfortranarray(blocks), windows, size  # searched by queue
+        self.block = lru_cache(maxsize=max(4, CACHED_WINDOWS // windows))(self._block)
+
+    def _block(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each window of a block starts in each queue, and each queue's offset in the window."""
+        places = rounds(self.blocks[block + 1] - self.blocks[block], self.size)
+        taken = np.diff(places, axis=0)
+        return np.asfortranarray(places + self.blocks[block]), np.cumsum(taken, axis=1) - taken
+
+    def pieces(self, queue: int, first: int, upto: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(start in the queue, window, offset in the window) of the pieces of one document, by block."""
+        done = first
+        while done < upto:
+            block = int(np.searchsorted(self.blocks[:, queue], done, "right")) - 1
+            places, offsets = self.block(block)
+            own = places[:, queue]
+            low, high = np.searchsorted(own, done, "right") - 1, np.searchsorted(own, upto, "left")
+            window = np.arange(low, min(high, len(offsets)))
+            window = window[own[window + 1] > own[window]]
+            start = np.maximum(own[window], done)
+            yield start, block * self.windows + window, offsets[window, queue] + start - own[window]
+            done = min(upto, int(own[-1]))
+
+
 def pack(docs: DataFrame, definition: str, size: int = 2048, weights: dict[str | None, float] | None = None,
          key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Pack every token of every document; one row for each piece of a document.
@@ -158,40 +210,30 @@ def pack(docs: DataFrame, definition: str, size: int = 2048, weights: dict[str |
     width = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = np.asfortranarray(plan.value)  # searched by queue
-
-        @lru_cache(maxsize=max(4, CACHED_WINDOWS // windows))
-        def block_cuts(block: int) -> tuple[np.ndarray, np.ndarray]:
-            """Where each window starts in each queue, and each queue's offset in the window."""
-            places = rounds(blocks[block + 1] - blocks[block], size)
-            taken = np.diff(places, axis=0)
-            return places + blocks[block], np.cumsum(taken, axis=1) - taken
-
-        for batch in batches:
-            out: list[tuple] = []
-            for row in batch.to_pylist():
-                queue, ids = names[row["source"]], np.frombuffer(row["ids"], dtype=f"<u{width}").astype("<u4")
-                first = row["first"] + row["place"]
-                done = 0
-                while done < len(ids):
-                    block = int(np.searchsorted(blocks[:, queue], first + done, "right")) - 1
-                    places, offsets = block_cuts(block)
-                    window = int(np.searchsorted(places[:, queue], first + done, "right")) - 1
-                    while done < len(ids) and window < len(offsets):
-                        upto = min(len(ids), int(places[window + 1, queue]) - first)
-                        if upto > done:
-                            piece = ids[done:upto].tobytes()
-                            out.append((row["key"], done, upto - done, piece, zlib.crc32(piece), len(ids), block * windows + window,
-                                        int(offsets[window, queue] + first + done - places[window, queue])))
-                            done = upto
-                        window += 1
-            columns = list(zip(*out)) or [()] * 8
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], fields)
-
-    fields = ["key", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+        cuts = Cuts(plan.value, windows, size)
+        for batch in slices(batches, "ids"):
+            _, data = text_bytes(batch.column("ids"))
+            ids = data.view(f"<u{width}").astype("<u4")
+            tokens = batch.column("tokens").to_numpy()
+            first = batch.column("first").to_numpy() + batch.column("place").to_numpy()
+            found, rows = [], []
+            for row, source in enumerate(batch.column("source").to_pylist()):
+                for piece in cuts.pieces(names[source], int(first[row]), int(first[row] + tokens[row])):
+                    found.append(piece)
+                    rows.append(np.full(len(piece[0]), row))
+            row = np.concatenate(rows)
+            start, sequence, offset = map(np.concatenate, zip(*found))
+            start -= first[row]
+            bounds = np.append(start + (np.cumsum(tokens) - tokens)[row], len(ids))  # pieces follow each other in ids
+            raw = memoryview(ids).cast("B")
+            crc = [zlib.crc32(raw[4 * i:4 * j]) for i, j in pairwise(bounds.tolist())]
+            pieces = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(row)), pa.array(start), pa.array(np.diff(bounds)), pieces,
+                 pa.array(crc, pa.int64()), pa.array(tokens[row]), pa.array(sequence), pa.array(offset)],
+                ["key", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+
     key_type = docs.schema[key].dataType.simpleString()
-    kinds = [pa.string() if key_type == "string" else pa.int64() if key_type == "bigint" else None,
-             pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
     schema = f"key {key_type}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return (tokens.join(parts.select("source", "part", "first"), ["source", "part"])
             .mapInArrow(cut, schema).withColumnRenamed("key", key))
