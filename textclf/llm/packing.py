@@ -12,6 +12,7 @@ carried so far; tasks then cut their own documents, and no token moves between t
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -130,13 +131,20 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, which later tasks use again with the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+    return WordTokenizer(definition)
+
+
 def tokenize(docs: DataFrame, definition: str, key: str, text: str, source: str) -> DataFrame:
     """key, source, ids (packed, with the end id), their number, and the place of the
     document in the queue that its task has for its source."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         part, ends = TaskContext.get().partitionId(), {}
         for batch in slices(batches, most=1 << 19):
             ids = tokenizer.encode(batch.column("text").to_pylist())
