@@ -16,7 +16,15 @@ from textclf.llm.jobs import tokenizer_definition
 from textclf.llm.mixing import mix_sources
 from textclf.llm.packing import pack
 from textclf.llm.repeated_passages import remove_repeats
-from textclf.llm.tables import stored
+from textclf.llm.tables import stored, with_keys
+
+ROW = "row_number_"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a stored table with a unique number in ``ROW``. Ids can be null or repeat,
+    so the stages join on this number; it is stored because a second scan could number anew."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,17 +35,29 @@ def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    found = jaccard_components(docs, like=Similarity(words=5, percent=80))
-    lost = stored(found.where("doc_id <> component_id").select("doc_id"), "near_copies")
-    return docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each class of near copies; null ids come last.
+
+    Of rows that repeat an id and a text, one stays. Other texts without words all stay.
+    """
+    rows = numbered(docs)
+    found = jaccard_components(rows, key=ROW, like=Similarity(words=5, percent=80))
+    facts = rows.select(ROW, "doc_id", F.md5(F.col("text").cast("binary")).alias("text_md5"))
+    wordless = F.col("n_shingles") == 0
+    members = stored(found.join(facts, ROW).select(
+        ROW, "doc_id", F.when(~wordless, F.col("component_id")).alias("class"),
+        F.when(wordless, F.col("doc_id")).alias("same_id"), F.when(wordless, F.col("text_md5")).alias("same_text")), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = members.groupBy("class", "same_id", "same_text").agg(first.alias("first")).select(f"first.{ROW}")
+    lost = stored(members.select(ROW).join(kept, ROW, "left_anti"), "near_copies")
+    return with_keys(rows, lost, ROW, without=True).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that occur more than once; other texts stay as they are."""
-    cut = stored(remove_repeats(docs, size=50).where("n_removed > 0").select("doc_id", "kept"), "cut")
+    rows = numbered(docs)
+    cut = stored(remove_repeats(rows, size=50, key=ROW).where("n_removed > 0").select(ROW, "kept"), "cut")
     text = F.coalesce("kept", "text")
-    changed = docs.join(cut, "doc_id", "left").withColumns({
+    changed = rows.join(cut, ROW, "left").withColumns({
         "text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("long"))})
     return changed.select(*docs.columns)
 
