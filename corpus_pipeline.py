@@ -29,9 +29,10 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language is not recognised, null and letterless ones too."""
-    found = language_id.train(docs).predict(docs.select("doc_id", "text"))
-    lost = stored(found.where("rejected").select("doc_id"), "rejected")
-    return docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    found = language_id.train(rows).predict(rows, key=ROW)
+    lost = stored(found.where("rejected").select(ROW), "rejected")
+    return with_keys(rows, lost, ROW, without=True).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,8 +65,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares."""
-    plan = mix_sources(docs).select("doc_id", "copies").where("copies > 0")
-    return docs.join(plan, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = numbered(docs)
+    plan = mix_sources(rows, also=[ROW]).select(ROW, "copies").where("copies > 0")
+    return rows.join(plan, ROW).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -34,3 +34,25 @@ def test_passages_are_cut_by_row(spark):
     docs = table(spark, [(1, f"a {shared}"), (1, f"b {shared}"), (None, f"c {shared}"), (None, "d")])
     found = corpus_pipeline.without_repeated_passages(spark, docs, "")
     assert pairs(found) == sorted([(1, "a"), (1, "b"), (None, "c"), (None, "d")], key=repr)
+
+
+def test_documents_without_id_are_judged_like_others(spark):
+    texts = [words(i) for i in range(40)]
+    docs = table(spark, [(None if i % 2 else i, t) for i, t in enumerate(texts)] + [(None, None), (None, "12 %"), (None, texts[0]), (None, texts[1])])
+    known = corpus_pipeline.recognised_language(spark, docs, "")
+    assert sorted(r["text"] for r in known.collect()) == sorted([*texts, *texts[:2]])
+    once = corpus_pipeline.one_of_near_copies(spark, known, "")
+    assert pairs(once) == sorted(((None if i % 2 else i, t) for i, t in enumerate(texts)), key=repr)
+    mixed = corpus_pipeline.mixed_sources(spark, once, "")
+    assert pairs(mixed) == pairs(once)
+
+
+def test_mix_repeats_rows_of_one_id_by_their_own_plan(spark):
+    rows = [(i // 2 if i % 3 else None, words(i, 5 + i % 7), "en", "a" if i % 4 == 0 else "b", 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    found = pairs(mixed)
+    size = sum(len(r[1].split()) for r in rows)
+    assert abs(sum(len(t.split()) for _, t in found) - size) <= 24
+    assert {t for _, t in found} >= {r[1] for r in rows if r[3] == "a"}
+    assert found == pairs(corpus_pipeline.mixed_sources(spark, docs.repartition(7), ""))

@@ -36,17 +36,20 @@ def water_fill(sizes: Sequence[float], weights: Sequence[float], total: float, e
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), epochs: int = 3, seed: int = 17,
-                key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+                key: str = "doc_id", text: str = "text", source: str = "source",
+                also: Sequence[str] = ()) -> DataFrame:
     """One row per document: key, ``size`` (words), ``source_size``, ``target`` of its source,
-    ``copies`` (how often the mix repeats it) and ``taken`` words.
+    ``copies`` (how often the mix repeats it) and ``taken`` words, then the columns ``also``.
 
     ``weights`` go to the sources in code-point order, null last, repeating. The mix has as
-    many words as the input. A null text has no words. Reruns choose the same documents.
+    many words as the input. A null text has no words. Reruns choose the same documents: they
+    are drawn by key, those without one by their text.
     The list of sources, but no list of documents, passes through the driver.
     """
     sized = stored(docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
-                               F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-                   .withColumn("draw", F.xxhash64("key", F.lit(seed)))
+                               F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                               F.xxhash64(F.col(text), F.lit(seed)).alias("text_draw"), *also)
+                   .withColumn("draw", F.when(F.col("key").isNull(), F.col("text_draw")).otherwise(F.xxhash64("key", F.lit(seed))))
                    .withColumn("bucket", F.pmod("draw", F.lit(BUCKETS))), "sizes")
     groups = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     sources = sorted(((r["source"], r["words"]) for r in groups.groupBy("source").agg(F.sum("words").alias("words")).collect()),
@@ -66,10 +69,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), epochs: i
     placed = sized.join(F.broadcast(filled) if len(sources) <= 100 else filled,
                         F.col("source").eqNullSafe(F.col("name")) & (F.col("bucket") == F.col("part")))
     crossing = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))
-    inside = Window.partitionBy("source", "bucket").orderBy("draw", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "bucket").orderBy("draw", "key", "size", "text_draw").rowsBetween(Window.unboundedPreceding, 0)
     closest = 2 * (F.col("before") + F.sum("size").over(inside)) - F.col("size") <= 2 * F.col("rest")
     whole_buckets = placed.where(~crossing).withColumn("extra", F.col("before") + F.col("words") <= F.col("rest"))
     chosen = whole_buckets.unionByName(placed.where(crossing).withColumn("extra", closest))
     copies = F.col("whole") + (F.col("extra") & (F.col("rest") > 0)).cast("int")
     return chosen.select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"),
-                         (F.col("size") * copies).alias("taken"))
+                         (F.col("size") * copies).alias("taken"), *also)
