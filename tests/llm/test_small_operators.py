@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textclf.llm.language_id import train
 from textclf.llm.mixing import mix_sources, water_fill
 from textclf.llm.sharding import shuffle_into_shards
+from textclf.llm.tables import distinct_sample
 
 
 def test_language_is_learned_and_nonsense_is_rejected(spark):
@@ -75,3 +76,21 @@ def test_shards_hold_each_row_once(spark, monkeypatch, rows, shards):
     if rows == 1000:
         placed = [r["slot"] * shards + r["shard"] for r in sorted(found, key=lambda r: r["id"])]
         assert sum(abs(a - b) == 1 for a, b in zip(placed, placed[1:])) < 20
+
+
+@pytest.mark.parametrize("each_label", [True, False])
+def test_copies_take_one_place_in_a_sample(spark, each_label):
+    rows = [(label, f"text {i}") for label in ("a", "b") for i in range(12) for _ in range(40)]
+    labelled = spark.createDataFrame(rows, "label string, text string")
+    found = [tuple(r) for r in distinct_sample(labelled, 10, seed=11, each_label=each_label).collect()]
+    assert len(found) == len(set(found)) == (20 if each_label else 10)
+
+
+def test_language_is_learned_from_more_than_one_copied_text(spark):
+    dice = random.Random(5)
+    parts = {"aa": ["ka", "lo", "mi", "tu", "re", "so"], "bb": ["ster", "lich", "ung", "en", "keit", "auf"]}
+    rows = [(lang, " ".join("".join(dice.choices(own, k=3)) for _ in range(12))) for lang, own in parts.items() for _ in range(60)]
+    first = spark.createDataFrame(rows, "lang string, text string").where("lang = 'aa'").orderBy(F.xxhash64("text", F.lit(11))).first()
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + [tuple(first)] * 50)], "doc_id long, lang string, text string")
+    found = train(docs, sample=40).predict(docs.where("doc_id < 120")).join(docs, "doc_id")
+    assert found.where("lang_pred = lang and not rejected").count() >= 114

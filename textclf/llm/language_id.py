@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textclf.llm.tables import distinct_sample
 from textclf.llm.words import slices, text_bytes
 
 BUCKETS = 1 << 15
@@ -101,16 +102,14 @@ def histogram(buckets: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", sample: int = SAMPLE_A_LANGUAGE,
           width: int = 16, epochs: int = 12, rate: float = 0.5, seed: int = 11, lost: float = 0.002) -> LanguageModel:
-    """Fit a model on ``sample`` texts of each language at most, chosen by a seeded hash.
+    """Fit a model on ``sample`` distinct texts of each language at most, chosen by a seeded hash.
 
     A fifth of them is held out: it sets the sharpness of the scores, and the rejection
     score such that a share ``lost`` of rightly recognised texts falls below it. Rows with
     a null text or label are left out.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text", F.lit(seed)), "text")
-    rows = (docs.select(F.col(label).alias("label"), F.col(text).alias("text")).where("label is not null and text is not null")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
-            .select("label", _prepared("text").alias("text")))
+    labelled = docs.select(F.col(label).alias("label"), F.col(text).alias("text")).where("label is not null and text is not null")
+    rows = distinct_sample(labelled, sample, seed, each_label=True).select("label", _prepared("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

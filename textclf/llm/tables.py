@@ -1,9 +1,9 @@
-"""Shared steps of the corpus operators: stored intermediate tables, key filters and
-connected components."""
+"""Shared steps of the corpus operators: stored intermediate tables, key filters, samples of
+distinct texts and connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textclf.session import work_dir
@@ -34,6 +34,26 @@ def with_keys(df: DataFrame, keys: DataFrame, key: str, without: bool = False) -
     return df.join(keys, key, "left_anti" if without else "left_semi")
 
 
+def distinct_sample(labelled: DataFrame, most: int, seed: int, each_label: bool = False) -> DataFrame:
+    """``most`` distinct rows (label, text) at most, chosen by a seeded hash of the text; with
+    ``each_label``, so many of each label.
+
+    However often a text occurs, it counts once. Hashes are chosen first, so only chosen
+    texts are shuffled.
+    """
+    drawn = labelled.select("label", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
+
+    def first(df: DataFrame, *order: str) -> DataFrame:
+        if not each_label:
+            return df.orderBy(*order).limit(most)
+        place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        return df.withColumn("place", place).where(F.col("place") <= most).drop("place")
+
+    chosen = first(drawn.select("label", "draw").distinct(), "draw", "label")
+    found = drawn.join(F.broadcast(chosen), ["label", "draw"], "left_semi").distinct()
+    return first(found, "draw", "label", "text").select("label", "text")
+
+
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b); a component is
     named by its smallest node.

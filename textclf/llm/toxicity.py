@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textclf.llm.tables import distinct_sample
 from textclf.llm.words import slices, split_words
 
 BUCKETS = 1 << 18
@@ -99,15 +100,15 @@ class ClassifierChain:
 
 def train_chain(labelled: DataFrame, categories: list[str], text: str = "text", sample: int = SAMPLE, folds: int = 4,
                 seed: int = 23) -> ClassifierChain:
-    """Fit a chain on ``sample`` rows at most, chosen by a seeded hash. Each category column
+    """Fit a chain on ``sample`` distinct texts at most, chosen by a seeded hash. Each category column
     holds 0 and 1; rows with a null label or text are left out. A text counts as of a
     category from the probability that gives the best F1 on out-of-fold predictions."""
-    rows = labelled.select(F.col(text).alias("text"), F.concat_ws("", *[F.col(c).cast("int").cast("string") for c in categories]).alias("labels"))
-    rows = rows.where(F.col("text").isNotNull() & (F.length("labels") == len(categories))).orderBy(F.xxhash64("text", F.lit(seed)), "labels").limit(sample)
+    rows = labelled.select(F.col(text).alias("text"), F.concat_ws("", *[F.col(c).cast("int").cast("string") for c in categories]).alias("label"))
+    rows = distinct_sample(rows.where(F.col("text").isNotNull() & (F.length("label") == len(categories))), sample, seed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("labels"), pa.array([w.tobytes() for w in word_sets(batch.column("text"))], pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([w.tobytes() for w in word_sets(batch.column("text"))], pa.binary())],
                                              ["labels", "words"])
 
     got = sorted((r["labels"], bytes(r["words"])) for r in rows.mapInArrow(run, "labels string, words binary").collect())
