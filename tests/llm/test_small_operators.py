@@ -87,10 +87,11 @@ def test_copies_take_one_place_in_a_sample(spark, each_label):
 
 
 def test_language_is_learned_from_more_than_one_copied_text(spark):
+    """Language aa has two vocabularies; the copied text holds words of one of them only."""
     dice = random.Random(5)
-    parts = {"aa": ["ka", "lo", "mi", "tu", "re", "so"], "bb": ["ster", "lich", "ung", "en", "keit", "auf"]}
-    rows = [(lang, " ".join("".join(dice.choices(own, k=3)) for _ in range(12))) for lang, own in parts.items() for _ in range(60)]
+    parts = [("aa", ["ka", "lo", "mi", "tu"]), ("aa", ["rez", "sof", "vix", "gup"]), ("bb", ["ster", "lich", "ung", "en"])]
+    rows = [(lang, " ".join("".join(dice.choices(own, k=3)) for _ in range(12))) for lang, own in parts for _ in range(60)]
     first = spark.createDataFrame(rows, "lang string, text string").where("lang = 'aa'").orderBy(F.xxhash64("text", F.lit(11))).first()
-    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + [tuple(first)] * 50)], "doc_id long, lang string, text string")
-    found = train(docs, sample=40).predict(docs.where("doc_id < 120")).join(docs, "doc_id")
-    assert found.where("lang_pred = lang and not rejected").count() >= 114
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + [tuple(first)] * 80)], "doc_id long, lang string, text string")
+    found = train(docs, sample=60).predict(docs.where("doc_id < 180")).join(docs, "doc_id")
+    assert found.where("lang_pred = lang and not rejected").count() >= 171
