@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from textclf.llm import packing, warc
+from textclf.llm import packing, vector_search, warc
 from textclf.llm.code_search import nearest_codes, sign_codes
 from textclf.llm.toxicity import train_chain
 from textclf.llm.vector_search import nearest
@@ -113,6 +113,22 @@ def test_vector_search_recall(spark):
     assert len(found) == 75 and hits >= 0.9 * 75 * 20
 
 
+def test_radius_fits_codes_with_a_long_vector_outside_the_sample(spark, monkeypatch):
+    dice, fitted, fit = np.random.default_rng(4), [], vector_search.fit_codes
+    vectors = dice.normal(size=(600, 24))
+    vectors[spark.range(600).orderBy(F.xxhash64("id").desc()).first()[0]] *= 20
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_search, "SAMPLE", 300)
+    monkeypatch.setattr(vector_search, "fit_codes", lambda sample, *x: fitted.append((sample, fit(sample, *x))) or fitted[-1][1])
+    nearest(table, table.where("vec_id = 0"), 20)
+    sample, book = fitted[0]
+    near = sample @ sample.T
+    np.fill_diagonal(near, -np.inf)
+    best = np.argsort(-near, axis=1)[:, :20]
+    apart = np.bitwise_count(book.codes(sample)[best] ^ book.codes(sample, query=True)[:, None])
+    assert (apart <= book.radius).mean() >= 0.97
+
+
 def test_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 1.0), (0, 2, 2, -1.0)]

@@ -39,11 +39,11 @@ class CodeBook:
         return pack((np.column_stack([vectors, gap]) - self.mean) @ self.rotation > 0)
 
 
-def fit_codes(sample: np.ndarray, neighbours: int, wanted: float = 0.97, rounds: int = 30, seed: int = 5) -> CodeBook:
+def fit_codes(sample: np.ndarray, neighbours: int, longest: float, wanted: float = 0.97, rounds: int = 30, seed: int = 5) -> CodeBook:
     """Learn the rotation, and the radius on queries from the sample (whose neighbours in
-    the sample are no nearer than those in all vectors)."""
+    the sample are no nearer than those in all vectors). ``longest`` is the greatest length
+    of all indexed vectors."""
     dice = np.random.default_rng(seed)
-    longest = float(np.sqrt((sample**2).sum(axis=1).max()))
     raised = np.column_stack([sample, np.sqrt(np.maximum(0, longest**2 - (sample**2).sum(axis=1)))])
     mean = raised.mean(axis=0)
     _, axes = np.linalg.eigh((raised - mean).T @ (raised - mean))
@@ -87,9 +87,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, key: str =
     found = spark.createDataFrame([], result)
     if rows and blocks:
         sample = index.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
-        book = fit_codes(np.stack(sample["v"]).astype(float), count)
         longest = index.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).first()[0]
-        book.longest = max(book.longest, float(np.sqrt(longest)))
+        book = fit_codes(np.stack(sample["v"]).astype(float), count, float(np.sqrt(longest)))
         shards = index.repartition(-(-rows // SHARD_VECTORS), "id")
         for block in range(blocks):
             part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas().sort_values("id")
