@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from textclf.llm import packing, vector_search, warc
+from textclf.llm import jobs, packing, vector_search, warc
 from textclf.llm.code_search import nearest_codes, sign_codes
 from textclf.llm.toxicity import train_chain
 from textclf.llm.vector_search import nearest
@@ -166,3 +166,12 @@ def test_chain_finds_insults(spark):
     assert sum(found[r[0]]["is_toxic"] == bool(r[2]) for r in held) >= 0.97 * len(held)
     assert len(found) == 1502 and not found[1500]["is_toxic"]
     assert not any(r["is_toxic"] for r in train_chain(docs.limit(0), ["toxic"]).predict(docs.limit(3)).collect())
+
+
+def test_job_returns_all_categories_of_the_chain(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"word{i % 7} other") for i in range(40)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "int(doc_id % 2) quality", "int(doc_id % 7 = 0) toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    found = jobs.toxic_documents(spark, str(tmp_path))
+    assert set(found.columns) == {"doc_id", "quality_probability", "is_quality", "toxic_probability", "is_toxic"}
+    assert found.count() == 40

@@ -70,10 +70,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that a document is toxic, by a chain over the labelled categories."""
+    """Whether a document is of quality and whether it is toxic, with probabilities, by a chain."""
     docs = _table(spark, tables_dir, "documents")
     labelled = docs.join(_table(spark, tables_dir, "labels"), "doc_id")
-    return train_chain(labelled, ["quality", "toxic"]).predict(docs).select("doc_id", "toxic_probability", "is_toxic")
+    return train_chain(labelled, ["quality", "toxic"]).predict(docs)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
