@@ -14,6 +14,7 @@ from textclf.llm.mixing import mix_sources
 from textclf.llm.packing import pack
 from textclf.llm.repeated_passages import remove_repeats
 from textclf.llm.sharding import shuffle_into_shards
+from textclf.llm.token_alignment import align
 from textclf.llm.toxicity import train_chain
 from textclf.llm.vector_search import nearest
 from textclf.llm.warc import archive_pages, read_archives
@@ -93,3 +94,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     found = language_id.train(docs.where(~held_out)).predict(docs)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common the matches are.
+    Their files lie in ``folder``, by default the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    found = align(_table(spark, tables_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
