@@ -5,13 +5,14 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from textclf.llm import token_alignment
 from textclf.llm.perfect_hash import PerfectHash
-from textclf.llm.token_units import byte_characters
+from textclf.llm.token_units import byte_characters, tokenizer_pair
 
 ODD = ["", None, " ", "  a  b ", "a▁b c", "x  y", "tail \n", "<|endoftext|> <s> </s>", "日本語 テキスト 🙂🙂 ok", "a" * 3000,
        "é é́ ﬁ", "\n\n  z\t\tq", "don't they'll", "▁", "x  y", "word " * 50, "　wide　 space  here"]
@@ -66,6 +67,11 @@ def test_alignment(spark, files, monkeypatch, most):
             sum(n for (a, b), n in links[i].items() if counts[a, b] == best[a]), sum(n * counts[p] for p, n in links[i].items())], texts[i]
 
 
+def test_part_of_a_batch_gives_the_same_units(files):
+    both, texts = tokenizer_pair(*files), pa.array(ODD * 3)
+    assert both.units(texts.slice(20)).group_texts().to_pylist() == both.units(texts).group_texts().to_pylist()[20:]
+
+
 def test_empty_table(spark, files):
     assert token_alignment.align(spark.createDataFrame([], "doc_id long, text string"), *files).collect() == []
 

@@ -117,7 +117,6 @@ class TokenizerPair:
     def units(self, texts: pa.Array) -> Units:
         """Align the two tokenizations of each text. Null and empty texts, and those that either
         tokenization doesn't give back, have no units."""
-        texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), None, texts)
         bounds, data = text_bytes(pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type)))
         cut = np.zeros(len(data) + 1, dtype=bool)
         before, earlier = data[1:-1], data[:-2]
@@ -132,7 +131,7 @@ class TokenizerPair:
         unit_bounds = np.searchsorted(edges, bounds)
         first, second, order = self._encode_units(names)
 
-        # units that can't be encoded empty their texts
+        # units that can't be encoded, as that of an empty text, empty their texts
         known = np.zeros(len(names) + 1, dtype=np.int64)
         known[order] = 1
         lost = np.concatenate([[0], np.cumsum(1 - known[place])])
