@@ -55,7 +55,7 @@ def test_forest_depends_on_the_rows_alone(spark, rows, tmp_path):
     assert one.splits["tree"].nunique() == 9 and one.splits.groupby("tree")["feature"].first().nunique() > 1
     right = one.predict(rows, ["doc_id", "label"]).where("label = prediction").count()
     assert right > 280
-    one.save(str(tmp_path / "saved"), spark)
+    one.save(str(tmp_path / "saved"))
     again = SparseForest.load(spark, str(tmp_path / "saved"))
     assert again.predict(rows, ["doc_id"]).exceptAll(one.predict(rows, ["doc_id"])).isEmpty()
 

@@ -104,7 +104,9 @@ def test_tree_without_constant_features_is_the_same(spark, tiny, tmp_path):
     varying = trees.splitting_indices(stats.ranks, stats.ranges, 0, 4025)
     assert 0 < len(varying) < len(every) and set(varying) <= set(every)
     rows = trees.fit_rows(training.select(*corpus.keys, "label", "tf_idf"), corpus.keys, training.count())
-    units = [trees.fit_tree_unit(rows.select("label", "tf_idf"), indices, trees.tree_learner("DT", 8)) for indices in (every, varying)]
-    assert units[0].stages[-1].numNodes == units[1].stages[-1].numNodes > 1
-    first, second = (sorted(modeling.predict_tree(u, corpus, corpus.table).collect()) for u in units)
-    assert first == second
+    found = []
+    for indices in (every, varying):
+        scaled = trees.fit_scaling(rows, indices).transform(rows)
+        model = trees.tree_learner("DT", 8).fit(scaled)
+        found.append((model.numNodes, sorted(model.transform(scaled).select(*corpus.keys, "prediction").collect())))
+    assert found[0] == found[1] and found[0][0] > 1

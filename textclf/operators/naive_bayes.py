@@ -26,7 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +34,9 @@ from textclf.operators.selection import SET
 
 MODEL_KEYS = [SET, "num_features", "smoothing"]
 
-# Values of all scoring tables together (features x labels x models) that every task gets.
+# Values of all scoring tables together (features x labels x models) that every task gets at a time.
 BROADCAST_VALUES = 64_000_000
+SCORED_ROWS = 500  # rows whose products with one model are formed at once
 
 
 @dataclass
@@ -216,44 +217,90 @@ def predict_with(entries: DataFrame, rows: DataFrame, keys: list[str], terms: Da
     return scored.select(*keys, *MODEL_KEYS, (best - 1).cast("double").alias("prediction"))
 
 
+def _model_groups(terms: DataFrame, num_labels: int) -> list[list[tuple]]:
+    """The models (keys) in groups of ``BROADCAST_VALUES`` values, or of one larger model."""
+    groups, size = [], BROADCAST_VALUES + 1
+    for row in terms.groupBy(*MODEL_KEYS).count().orderBy(*MODEL_KEYS).collect():
+        size += row["count"] * num_labels
+        if size > BROADCAST_VALUES:
+            groups.append([])
+            size = row["count"] * num_labels
+        groups[-1].append(tuple(row[k] for k in MODEL_KEYS))
+    return groups
+
+
 def score_rows(rows: DataFrame, vector: str, keys: list[str], terms: DataFrame, consts: DataFrame,
-               num_labels: int) -> DataFrame:
+               num_labels: int, label: str | None = None) -> DataFrame:
     """Predict rows (keys, set_id, sparse ``vector``) under every model of their training set.
 
-    The models' size depends on features, labels and grid points, not on the rows. Up to
-    ``BROADCAST_VALUES`` every task gets them and scores its rows where they are; larger
-    ones are joined to the rows' entries (``predict_with``).
+    With ``label``, the column of the true label, ``log_loss`` is added: -ln of the probability
+    that the model gives it, at most that of 1e-15.
+
+    The models' size depends on features, labels and grid points, not on the rows. They go to
+    every task, which scores its rows where they are, ``BROADCAST_VALUES`` values at a time.
     """
-    if terms.count() * num_labels > BROADCAST_VALUES:
-        from textclf.operators.features import sparse_entries
-        return predict_with(sparse_entries(rows, vector, [*keys, SET]), rows.select(*keys, SET), keys, terms, consts, num_labels)
+    constants = {tuple(row[k] for k in MODEL_KEYS): np.array(row["const"], dtype=float) for row in consts.collect()}
+    groups = _model_groups(terms, num_labels)
+    bare = [name for name in constants if not any(name in group for group in groups)]  # constant features only
+    found = None
+    for group in [*groups, bare] if bare or not groups else groups:
+        part = _score(rows, vector, keys, terms, {name: constants[name] for name in group}, num_labels, label)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def _score(rows: DataFrame, vector: str, keys: list[str], terms: DataFrame, constants: dict[tuple, np.ndarray],
+           num_labels: int, label: str | None) -> DataFrame:
     models: dict[int, list[tuple]] = {}
-    parts = {name: part.sort_values("feature") for name, part in terms.toPandas().groupby(MODEL_KEYS)}
-    for row in consts.collect():
-        name = tuple(row[k] for k in MODEL_KEYS)
+    spark = rows.sparkSession
+    if constants:
+        kinds = ", ".join(f"{k} {t}" for k, t in terms.select(*MODEL_KEYS).dtypes)
+        own = terms.join(F.broadcast(spark.createDataFrame(list(constants), kinds)), MODEL_KEYS)
+        parts = {name: part.sort_values("feature") for name, part in own.toPandas().groupby(MODEL_KEYS)}
+    for name, const in constants.items():
         part = parts.get(name)
         theta = np.zeros((0, num_labels)) if part is None else np.stack(part["theta"])
         low, span, feature = (np.zeros(0),) * 3 if part is None else (part[c].to_numpy() for c in ("min", "span", "feature"))
-        models.setdefault(name[0], []).append((*name[1:], feature, low, span, theta, np.array(row["const"], dtype=float)))
-    shared = rows.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        models.setdefault(name[0], []).append((*name[1:], feature, low, span, theta, const))
+    shared = spark.sparkContext.broadcast(models)
+    carried = list(dict.fromkeys([*keys, SET]))
+    results = ["num_features", "smoothing", "prediction"] + ["log_loss"] * (label is not None)
+
+    def scored(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = batch.column(SET).to_numpy()
+        lists = batch.column("_indices")
+        row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy())
+        indices, values = lists.flatten().to_numpy(), batch.column("_values").flatten().to_numpy()
+        for own in np.unique(sets):
+            mine = np.flatnonzero(sets == own)
+            for k, smoothing, feature, low, span, theta, const in shared.value.get(int(own), []):
+                place = np.searchsorted(feature, indices)
+                known = (place < len(feature)) & (sets[row] == own)
+                known[known] = feature[place[known]] == indices[known]
+                at, place = row[known], place[known]
+                x = np.maximum((values[known] - low[place]) / span[place], 0.0)
+                scores = np.tile(const, (batch.num_rows, 1))
+                if len(at):
+                    first = np.flatnonzero(np.diff(at, prepend=-1))
+                    scores[at[first]] += np.add.reduceat(x[:, None] * theta[place], first)
+                scores = scores[mine]
+                columns = [pa.array(np.full(len(mine), k, dtype=np.int32)), pa.array(np.full(len(mine), smoothing)),
+                           pa.array(scores.argmax(axis=1).astype(float))]
+                if label is not None:
+                    top = scores.max(axis=1)
+                    truth = scores[np.arange(len(mine)), batch.column("_label").to_numpy()[mine].astype(np.int64)]
+                    loss = top - truth + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+                    columns.append(pa.array(np.minimum(loss, -np.log(1e-15))))
+                kept = batch.take(pa.array(mine))
+                yield pa.RecordBatch.from_arrays([*(kept.column(c) for c in carried), *columns], [*carried, *results])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, found = [], []
-            for i, (own, entry) in enumerate(zip(batch[SET], batch["_vector"])):
-                indices, values = np.asarray(entry["indices"]), np.asarray(entry["values"])
-                for k, smoothing, feature, low, span, theta, const in shared.value.get(own, []):
-                    place = np.searchsorted(feature, indices)
-                    known = place < len(feature)
-                    known[known] = feature[place[known]] == indices[known]
-                    place = place[known]
-                    x = np.maximum((values[known] - low[place]) / span[place], 0.0)
-                    at.append(i)
-                    found.append((k, smoothing, float(np.argmax(const + x @ theta[place]))))
-            out = batch[[*keys, SET]].iloc[at].reset_index(drop=True)
-            out[["num_features", "smoothing", "prediction"]] = pd.DataFrame(found, columns=["num_features", "smoothing", "prediction"])
-            yield out
-
-    plain = rows.select(*keys, SET, F.unwrap_udt(vector).alias("_vector"))
-    kinds = {**dict(rows.select(*keys, SET).dtypes), **{c: t for c, t in terms.dtypes if c in MODEL_KEYS[1:]}, "prediction": "double"}
-    return plain.mapInPandas(run, ", ".join(f"`{c}` {t}" for c, t in kinds.items()))
+            for first in range(0, batch.num_rows, SCORED_ROWS):
+                yield from scored(batch.slice(first, SCORED_ROWS))
+
+    raw = F.unwrap_udt(vector)
+    truth = [] if label is None else [F.col(label).alias("_label")]
+    plain = rows.select(*carried, *truth, raw.getField("indices").alias("_indices"), raw.getField("values").alias("_values"))
+    kinds = dict(plain.select(*carried).dtypes) | {"num_features": "int"} | dict.fromkeys(results[1:], "double")
+    return plain.mapInArrow(run, ", ".join(f"`{c}` {t}" for c, t in kinds.items()))

@@ -126,7 +126,8 @@ class SparseForest:
         kinds = dict(rows.select(*keep).dtypes)
         return rows.select(*keep, *_lists(vector)).mapInArrow(run, ", ".join(f"`{c}` {kinds[c]}" for c in keep) + ", prediction double")
 
-    def save(self, path: str, spark: SparkSession) -> None:
+    def save(self, path: str) -> None:
+        spark = SparkSession.active()
         for name, table, kind in (("splits", self.splits, "tree int, node long, feature int, threshold double"),
                                   ("leaves", self.leaves, "tree int, node long, label int, share double"),
                                   ("labels", pd.DataFrame({"num_labels": [self.num_labels]}), "num_labels int")):
@@ -164,11 +165,11 @@ def thresholds(values: DataFrame, rows: int, max_bins: int) -> DataFrame:
             .agg(F.slice(F.array_sort(F.collect_list(middle)), 1, max_bins - 1).alias("thresholds")))
 
 
-def best_splits(counts: DataFrame, impurity: str) -> DataFrame:
+def best_splits(counts: DataFrame, totals: pd.DataFrame, impurity: str) -> DataFrame:
     """(node, feature, bin, gain) of the best split of each node that has one.
 
-    ``counts``: (node, feature, bin, label, n) over non-zero entries, and the label totals of
-    each node under feature ``TOTALS``. Rows up to ``bin`` go left. Going down from the highest
+    ``counts``: (node, feature, bin, label, n) over non-zero entries; ``totals``: (node, label,
+    n) over all rows. Rows up to ``bin`` go left. Going down from the highest
     bin, the right side's sum over labels of f(count) changes only where a count does, and so
     does the left side's; f is the square for Gini and n log n for entropy.
     """
@@ -179,20 +180,22 @@ def best_splits(counts: DataFrame, impurity: str) -> DataFrame:
     def f(n: Column) -> Column:
         return n * n if square else F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
-    n = F.col("n").cast("double")
-    totals = counts.where(F.col("feature") == TOTALS).groupBy("node", "label").agg(F.sum(n).alias("total"))
-    nodes = totals.groupBy("node").agg(F.sum("total").alias("rows"), F.sum(f(F.col("total"))).alias("whole"))
+    each = totals["n"].to_numpy(float)
+    known = totals.assign(total=each, rows=each, whole=each**2 if square else each * np.log2(each))
+    known[["rows", "whole"]] = known.groupby("node")[["rows", "whole"]].transform("sum")
+    by_label = counts.sparkSession.createDataFrame(known[["node", "label", "total", "rows", "whole"]],
+                                                   "node long, label long, total double, rows double, whole double")
     cells = (counts.where(F.col("feature") != TOTALS).repartition("node", "feature")
-             .groupBy("node", "feature", "bin", "label").agg(F.sum(n).alias("n")).join(totals, ["node", "label"]))
+             .groupBy("node", "feature", "bin", "label").agg(F.sum("n").cast("double").alias("n")).join(by_label, ["node", "label"]))
     down = Window.partitionBy("node", "feature", "label").orderBy(F.desc("bin"))
     right = F.sum("n").over(down)
-    moved = cells.select("node", "feature", "bin", "n", "total", right.alias("right"), (right - F.col("n")).alias("before"))
+    moved = cells.select("node", "feature", "bin", "n", "total", "rows", "whole", right.alias("right"), (right - F.col("n")).alias("before"))
     change = moved.groupBy("node", "feature", "bin").agg(
-        F.sum("n").alias("n"), F.sum(f(F.col("right")) - f(F.col("before"))).alias("on_right"),
+        F.first("rows").alias("rows"), F.first("whole").alias("whole"), F.sum("n").alias("n"), F.sum(f(F.col("right")) - f(F.col("before"))).alias("on_right"),
         F.sum(f(F.col("total") - F.col("right")) - f(F.col("total") - F.col("before"))).alias("on_left"))
     below = Window.partitionBy("node", "feature").orderBy(F.desc("bin"))
-    sides = change.select("node", "feature", F.lead("bin", 1, 0).over(below).alias("lower"), "bin",
-                          *[F.sum(c).over(below).alias(c) for c in ("n", "on_right", "on_left")]).join(nodes, "node")
+    sides = change.select("node", "feature", "rows", "whole", F.lead("bin", 1, 0).over(below).alias("lower"), "bin",
+                          *[F.sum(c).over(below).alias(c) for c in ("n", "on_right", "on_left")])
     left, left_sum = F.col("rows") - F.col("n"), F.col("whole") + F.col("on_left")
     if square:
         gain = (left_sum / left + F.col("on_right") / F.col("n") - F.col("whole") / F.col("rows")) / F.col("rows")
@@ -295,7 +298,7 @@ def grow(rows: DataFrame, keys: list[str], values: DataFrame, num_labels: int, w
         _counts(binned, splits, active, last, num_trees, share, width, num_labels, seed).write.parquet(f"{work}/level={depth}")
         counts = spark.read.parquet(f"{work}/level={depth}")
         totals = counts.where(F.col("feature") == TOTALS).groupBy("node", "label").agg(F.sum("n").alias("n")).toPandas()
-        best = pd.DataFrame({"node": [], "feature": [], "bin": []}, dtype=np.int64) if last else best_splits(counts, impurity).toPandas()
+        best = pd.DataFrame({"node": [], "feature": [], "bin": []}, dtype=np.int64) if last else best_splits(counts, totals, impurity).toPandas()
         ended = totals[~totals["node"].isin(best["node"])]
         leaves.append(ended.assign(code=active[ended["node"]], share=ended["n"] / ended.groupby("node")["n"].transform("sum")))
         if best.empty:

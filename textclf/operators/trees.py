@@ -1,9 +1,8 @@
-"""Decision-tree and random-forest units on Spark ML, plus an exact one-split tree.
+"""Trees of Spark ML for grid searches, plus an exact one-split tree.
 
-A unit is selection, scaling and a classifier fitted together: a ``VectorSlicer`` on
-the chi-square-selected indices, a ``MinMaxScaler`` fitted on the unit's own training
-rows, and the Spark ML tree learner. Trees predict the label values they were trained
-on, so a prediction is always a label seen in training.
+A search scores many settings on the same few thousand selected features: a ``VectorSlicer``
+on the chi-square-selected indices and a ``MinMaxScaler`` fitted on the fold's training rows
+feed the Spark ML tree learners. The chosen model is fitted by ``sparse_trees``.
 """
 
 from __future__ import annotations
@@ -73,14 +72,6 @@ def fit_scaling(training: DataFrame, indices: list[int]) -> PipelineModel:
     return Pipeline(stages=stages).fit(training)
 
 
-def fit_tree_unit(training: DataFrame, indices: list[int], learner) -> PipelineModel:
-    """Fit slicer, scaler and learner on training rows (label, tf_idf vector)."""
-    stages = [VectorSlicer(inputCol="tf_idf", outputCol="_selected", indices=indices),
-              MinMaxScaler(inputCol="_selected", outputCol="_features"),
-              learner]
-    return Pipeline(stages=stages).fit(training)
-
-
 def nodes_at_depths(description: str, depths: list[int]) -> list[list[int]]:
     """For each leaf of a described tree, in order, the node above it (or itself) at each of
     ``depths``, as a number that is the same for all leaves below that node.

@@ -492,7 +492,7 @@ def _tune_trees(spark: SparkSession, tables_dir: str, kind: str, grid: dict, num
     point = points[int(best["param_id"])]
     model = m.fit_tree(corpus, training, kind, point["num_features"], point["max_depth"],
                        point.get("max_bins", 32), point.get("num_trees", 15), point.get("impurity", "gini"))
-    model.write().overwrite().save(f"{out}/tuned_model")
+    model.save(f"{out}/tuned_model")
     schema = T.StructType([T.StructField("param_id", T.IntegerType())] + [
         T.StructField(n, T.StringType() if n == "impurity" else T.IntegerType()) for n in names])
     table = spark.createDataFrame([(i, *[p[n] for n in names]) for i, p in enumerate(points)], schema)

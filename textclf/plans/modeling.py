@@ -19,7 +19,6 @@ from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +27,9 @@ from textclf.operators.features import Featurizer, fit_featurizer, sparse_entrie
 from textclf.operators.folds import NUM_FOLDS, SEED, assign_folds
 from textclf.operators.selection import (SET, chi2_scores, feature_ranges, ranked_features,
                                          training_set_counts)
-from textclf.operators.trees import (fit_rows, fit_scaling, fit_tree_unit, nodes_at_depths,
-                                     selected_indices, splitting_indices, tree_learner)
+from textclf.operators.sparse_trees import SparseForest, grow
+from textclf.operators.trees import (fit_rows, fit_scaling, nodes_at_depths, selected_indices,
+                                     splitting_indices, tree_learner)
 
 # The chosen settings of each classifier.
 PRESETS = {
@@ -224,18 +224,22 @@ def tree_indices(stats: TrainingStats, kind: str, set_id: int, k: int) -> list[i
 
 def fit_tree(corpus: FeaturizedCorpus, training: DataFrame, kind: str, num_features: int,
              max_depth: int, max_bins: int = 32, num_trees: int = 15, impurity: str = "gini",
-             stats: TrainingStats | None = None, set_id: int = 0) -> PipelineModel:
-    """Fit a decision-tree or random-forest unit on ``training`` rows."""
+             stats: TrainingStats | None = None, set_id: int = 0) -> SparseForest:
+    """Fit a decision tree or random forest on the selected features of ``training`` rows.
+
+    Scaling a feature doesn't change which rows a threshold parts, so trees take the tf-idf
+    weights as they are."""
+    if kind not in ("DT", "RF"):
+        raise ValueError(f"unknown tree kind {kind}")
     stats = stats or training_stats(corpus, training, num_features)
-    indices = tree_indices(stats, kind, set_id, num_features)
-    rows = fit_rows(training.select(*corpus.keys, "label", "tf_idf"), corpus.keys, training.count())
-    learner = tree_learner(kind, max_depth, max_bins, num_trees, impurity)
-    return fit_tree_unit(rows.select("label", "tf_idf"), indices, learner)
+    selected = stats.ranks.where((F.col(SET) == set_id) & (F.col("rank") <= num_features)).select("feature")
+    values = stats.cells.where(F.col(SET) == set_id).join(selected, "feature", "left_semi").select("feature", "value", "n")
+    return grow(training, corpus.keys, values, corpus.num_labels, corpus.scratch("trees"), max_depth, max_bins,
+                1 if kind == "DT" else num_trees, impurity)
 
 
-def predict_tree(model: PipelineModel, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
-    return model.transform(rows.select(*corpus.keys, "label", "tf_idf")).select(
-        *corpus.keys, "label", "prediction")
+def predict_tree(model: SparseForest, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
+    return model.predict(rows, [*corpus.keys, "label"])
 
 
 def fit_preset(corpus: FeaturizedCorpus, training: DataFrame, classifier: str,
@@ -254,17 +258,14 @@ def predict_unit(unit, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
     return predict_tree(unit, corpus, rows)
 
 
-def save_unit(unit, path: str) -> None:
-    if isinstance(unit, NaiveBayesUnit):
-        unit.save(path)
-    else:
-        unit.write().overwrite().save(path)
+def save_unit(unit: NaiveBayesUnit | SparseForest, path: str) -> None:
+    unit.save(path)
 
 
 def load_unit(spark: SparkSession, classifier: str, path: str):
     if classifier == "NB":
         return NaiveBayesUnit.load(spark, path)
-    return PipelineModel.load(path)
+    return SparseForest.load(spark, path)
 
 
 # ---------------------------------------------------------------- cross-validation
