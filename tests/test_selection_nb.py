@@ -1,6 +1,8 @@
 """Chi-square scores, top-k selection, min-max ranges and Naive Bayes (worked cases
 and parity with Spark ML)."""
 
+import math
+
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import ChiSquareTest
@@ -90,18 +92,25 @@ def test_naive_bayes_worked_case(spark):
     assert [got[(1.0, j)] for j in range(3)] == pytest.approx([-0.980829, -1.386294, -0.980829], abs=1e-6)
 
 
+def scored(spark, rows, log_prob, selected, num_labels):
+    """{row: (prediction, log loss)} by the fitted models of training set 0."""
+    table = spark.createDataFrame([(i, label, Vectors.sparse(len(v), [(j, x) for j, x in enumerate(v) if x])) for i, label, v in rows], ["row", "label", "v"])
+    terms, consts = nb.scoring_tables(log_prob, selected, num_labels)
+    found = nb.score_rows(table.withColumn(SET, F.lit(0)), "v", ["row"], terms, consts, num_labels, label="label")
+    return {(r["row"], r["smoothing"]): (r["prediction"], r["log_loss"]) for r in found.collect()}
+
+
 def test_naive_bayes_predicts_only_training_labels(spark):
     rows = [(0, 0.0, [9.0, 0.0]), (1, 2.0, [0.0, 9.0])]
     e, r, cells, sizes, _scores, ranks, ranges = _stats(spark, rows, 2, 2)
     log_prob, selected = nb.fit_tables(cells, sizes, ranks, ranges, [2], [1.0])
-    entries = e.select("row", F.lit(0).alias(SET), "feature", "value")
-    keyed = r.select("row", F.lit(0).alias(SET))
-    preds = nb.predict(entries, keyed, ["row"], log_prob, selected, 3)
-    got = {p["row"]: p["prediction"] for p in preds.collect()}
-    assert got == {0: 0.0, 1: 2.0}
+    got = scored(spark, [*rows, (2, 1.0, [0.0, 9.0])], log_prob, selected, 3)
+    assert [got[i, 1.0][0] for i in range(3)] == [0.0, 2.0, 2.0]
+    assert got[2, 1.0][1] == pytest.approx(-math.log(1e-15))  # the model doesn't know label 1
 
 
-def test_naive_bayes_matches_spark_ml(spark):
+@pytest.mark.parametrize("most", [nb.BROADCAST_VALUES, 1])
+def test_naive_bayes_matches_spark_ml(spark, monkeypatch, most):
     import random
 
     from pyspark.ml.classification import NaiveBayes
@@ -113,12 +122,12 @@ def test_naive_bayes_matches_spark_ml(spark):
         vec = [float(rnd.choice([0, 0, 0, 1, 2, 3]) * (1 + (j % 3 == label))) for j in range(8)]
         rows.append((i, label, vec))
     e, r, cells, sizes, _scores, ranks, ranges = _stats(spark, rows, 8, 8)
-    log_prob, selected = nb.fit_tables(cells, sizes, ranks, ranges, [8], [1.0])
-    entries = e.select("row", F.lit(0).alias(SET), "feature", "value")
-    keyed = r.select("row", F.lit(0).alias(SET))
-    mine = {p["row"]: p["prediction"] for p in nb.predict(entries, keyed, ["row"], log_prob, selected, 3).collect()}
+    monkeypatch.setattr(nb, "BROADCAST_VALUES", most)  # 1: each model goes to the tasks on its own
+    log_prob, selected = nb.fit_tables(cells, sizes, ranks, ranges, [8], [1.0, 0.5])
+    got = scored(spark, rows, log_prob, selected, 3)
+    assert len(got) == 2 * len(rows)
     df = spark.createDataFrame([(i, label, Vectors.dense(v)) for i, label, v in rows], ["row", "label", "raw"])
-    scaled = MinMaxScaler(inputCol="raw", outputCol="features").fit(df).transform(df)
-    model = NaiveBayes(smoothing=1.0).fit(scaled)
-    ref = {p["row"]: p["prediction"] for p in model.transform(scaled).collect()}
-    assert mine == ref
+    scaled_rows = MinMaxScaler(inputCol="raw", outputCol="features").fit(df).transform(df)
+    model = NaiveBayes(smoothing=1.0).fit(scaled_rows)
+    for p in model.transform(scaled_rows).collect():
+        assert got[p["row"], 1.0] == (p["prediction"], pytest.approx(-math.log(p["probability"][int(p["label"])])))

@@ -190,33 +190,6 @@ def scoring_tables(log_prob: DataFrame, selected: DataFrame,
     return terms, consts
 
 
-def predict(entries: DataFrame, rows: DataFrame, keys: list[str], log_prob: DataFrame,
-            selected: DataFrame, num_labels: int) -> DataFrame:
-    """Predict every row under every model in ``log_prob`` of its training set."""
-    terms, consts = scoring_tables(log_prob, selected, num_labels)
-    return predict_with(entries, rows, keys, terms, consts, num_labels)
-
-
-def predict_with(entries: DataFrame, rows: DataFrame, keys: list[str], terms: DataFrame,
-                 consts: DataFrame, num_labels: int) -> DataFrame:
-    """Predict every row under every model of its training set.
-
-    ``entries``: (keys, set_id, feature, value) non-zero entries of the rows to score;
-    ``rows``: (keys, set_id) one per row. Returns keys, model keys and prediction.
-    """
-    x = F.greatest((F.col("value") - F.col("min")) / F.col("span"), F.lit(0.0))
-    joined = entries.join(terms, [SET, "feature"]).select(*keys, *MODEL_KEYS, x.alias("x"), "theta")
-    sums = joined.groupBy(*keys, *MODEL_KEYS).agg(
-        F.array(*[F.sum(F.col("x") * F.col("theta")[i]) for i in range(num_labels)]).alias("_sums"))
-    scored = (rows.join(consts, SET)
-              .join(sums, [*keys, *MODEL_KEYS], "left")
-              .select(*keys, *MODEL_KEYS,
-                      F.when(F.col("_sums").isNull(), F.col("const"))
-                      .otherwise(F.zip_with("const", "_sums", lambda a, b: a + b)).alias("_scores")))
-    best = F.array_position(F.col("_scores"), F.array_max(F.col("_scores")))
-    return scored.select(*keys, *MODEL_KEYS, (best - 1).cast("double").alias("prediction"))
-
-
 def _model_groups(terms: DataFrame, num_labels: int) -> list[list[tuple]]:
     """The models (keys) in groups of ``BROADCAST_VALUES`` values, or of one larger model."""
     groups, size = [], BROADCAST_VALUES + 1

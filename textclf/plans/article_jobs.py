@@ -510,7 +510,7 @@ def tune_rf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], out_dir: str,
-                           num_folds: int = folds.NUM_FOLDS) -> dict:
+                           num_folds: int = folds.NUM_FOLDS, stats: m.TrainingStats | None = None) -> dict:
     """Fit each classifier's preset unit on every fold's training part of all labelled
     rows and save every fold's model. Returns {classifier: {fold: unit}}.
 
@@ -518,11 +518,11 @@ def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], o
     of all folds are fitted together and then stored per fold.
     """
     rows = corpus.table
-    stats = m.training_stats(corpus, rows, 8000, by_fold=True, num_folds=num_folds)
+    stats = stats or m.training_stats(corpus, rows, 8000, by_fold=True, num_folds=num_folds)
     fold_ids = sorted(r[0] for r in rows.select("fold").distinct().collect())
     result: dict = {classifier: {} for classifier in classifiers}
     if "NB" in classifiers:
-        result["NB"] = _nb_fold_units(corpus, stats, fold_ids, f"{out_dir}/NB")
+        result["NB"] = nb_fold_units(corpus, stats, fold_ids, f"{out_dir}/NB", **m.PRESETS["NB"])
 
     def fit_fold(task):
         classifier, fold = task
@@ -537,23 +537,21 @@ def cross_validate_presets(corpus: m.FeaturizedCorpus, classifiers: list[str], o
     return result
 
 
-def _nb_fold_units(corpus: m.FeaturizedCorpus, stats: m.TrainingStats, fold_ids: list[int],
-                   out_dir: str) -> dict:
-    """Fit the Naive Bayes preset of every fold at once and save all folds with one
-    partitioned write per table (``<table>/fold=<i>``)."""
-    preset = m.PRESETS["NB"]
-    k = preset["num_features"]
+def nb_fold_units(corpus: m.FeaturizedCorpus, stats: m.TrainingStats, fold_ids: list[int], out_dir: str,
+                  num_features: int, smoothing: float) -> dict:
+    """Fit the Naive Bayes units of all folds at once and save them with one partitioned
+    write per table (``<table>/fold=<i>``)."""
     log_prob, selected = naive_bayes.fit_tables(stats.cells, stats.sizes, stats.ranks, stats.ranges,
-                                                [k], [preset["smoothing"]])
+                                                [num_features], [smoothing])
     log_prob = m.written(log_prob.select(SET, "label", "feature", "log_prob"), corpus.scratch("fold_log_prob"))
-    selected = m.written(selected.where(F.col("rank") <= k).select(SET, "rank", "feature", "min", "max"),
+    selected = m.written(selected.where(F.col("rank") <= num_features).select(SET, "rank", "feature", "min", "max"),
                          corpus.scratch("fold_selected"))
-    m.save_fold_units(log_prob, selected, k, preset["smoothing"], corpus.num_labels, fold_ids, out_dir)
+    m.save_fold_units(log_prob, selected, num_features, smoothing, corpus.num_labels, fold_ids, out_dir)
     units = {}
     for fold in fold_ids:
         units[fold] = m.NaiveBayesUnit(
             log_prob.where(F.col(SET) == fold).drop(SET), selected.where(F.col(SET) == fold).drop(SET),
-            k, preset["smoothing"], corpus.num_labels)
+            num_features, smoothing, corpus.num_labels)
     return units
 
 
@@ -562,10 +560,11 @@ def out_of_fold(corpus: m.FeaturizedCorpus, out_dir: str, mode: str = "overwrite
     train on it; predictions are written per classifier and fold with a header,
     apart from the hold-out predictions."""
     spark = corpus.table.sparkSession
-    models = cross_validate_presets(corpus, m.CLASSIFIERS, f"{out_dir}/fold_models")
+    stats = m.training_stats(corpus, corpus.table, 8000, by_fold=True)
+    models = cross_validate_presets(corpus, m.CLASSIFIERS, f"{out_dir}/fold_models", stats=stats)
     preset = m.PRESETS["NB"]
     nb_preds = (m.nb_cv_predictions(corpus, corpus.table, [preset["num_features"]], [preset["smoothing"]],
-                                    folds.NUM_FOLDS)
+                                    folds.NUM_FOLDS, stats=stats)
                 .select(F.lit("NB").alias("classifier"), "fold", *corpus.keys, "label", "prediction"))
     parts = [nb_preds]
     for classifier in ["DT", "RF"]:

@@ -282,20 +282,21 @@ def grid_points(grid: dict[str, list]) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*[grid[n] for n in names])]
 
 
-def nb_cv_predictions(corpus: FeaturizedCorpus, rows: DataFrame, ks: list[int],
-                      smoothings: list[float], num_folds: int, fold_col: str = "fold") -> DataFrame:
+def nb_cv_predictions(corpus: FeaturizedCorpus, rows: DataFrame, ks: list[int], smoothings: list[float],
+                      num_folds: int, fold_col: str = "fold", stats: TrainingStats | None = None) -> DataFrame:
     """Every row of ``rows`` predicted by every (k, smoothing) model fitted without its
-    fold: keys, label, fold, num_features, smoothing, prediction.
+    fold: keys, label, fold, num_features, smoothing, prediction, log_loss.
 
-    Selection, scaling and Naive Bayes are refitted per fold, all in one aggregation.
+    Selection, scaling and Naive Bayes are refitted per fold, all in one aggregation, unless
+    the folds' ``stats`` are given.
     """
-    stats = training_stats(corpus, rows, max(ks), by_fold=True, num_folds=num_folds, fold_col=fold_col)
+    stats = stats or training_stats(corpus, rows, max(ks), by_fold=True, num_folds=num_folds, fold_col=fold_col)
     model = nb.fit(stats.cells, stats.sizes, stats.ranks, stats.ranges, ks)
     terms, consts = nb.scoring_tables_from_fit(model, smoothings, corpus.num_labels)
     preds = nb.score_rows(rows.withColumn(SET, F.col(fold_col)), "tf_idf", [*corpus.keys, "label"],
-                          written(terms, corpus.scratch("terms")), consts, corpus.num_labels)
+                          written(terms, corpus.scratch("terms")), consts, corpus.num_labels, label="label")
     return written(preds.select(*corpus.keys, "label", F.col(SET).cast("int").alias("fold"),
-                                "num_features", "smoothing", "prediction"), corpus.scratch("cv_predictions"))
+                                "num_features", "smoothing", "prediction", "log_loss"), corpus.scratch("cv_predictions"))
 
 
 def fold_accuracy(predictions: DataFrame, params: list[str]) -> DataFrame:

@@ -65,3 +65,31 @@ def read_fold_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(out_dir)
     return df.select("classifier", F.col("fold").cast("int").alias("fold"),
                      "class", "label", "prediction")
+
+
+def _csv_files(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
+    """Rows of all headed CSV files that match, with the folders of each file as an array."""
+    folders = F.split(F.regexp_replace(F.col("_metadata.file_path"), "/+", "/"), "/")
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(pattern).select("*", folders.alias("folders"))
+
+
+def read_results_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions of an earlier run: (classifier, fold, class, label, prediction), one row for
+    each row of every file.
+
+    The layout is ``<classifier>/*.csv`` for hold-out rows (label,prediction), whose fold is
+    null, and ``<classifier>/CV_<fold>/*.csv`` for fold rows (class,label,prediction). Names of
+    classifiers and folds come from the path of each file. A hold-out row gets the class that
+    the classifier's fold rows pair with its label, the smallest of several, or null. An empty
+    field is an empty class.
+    """
+    own = lambda at: F.url_decode(F.replace(F.element_at("folders", at), F.lit("+"), F.lit("%2B")))
+    holdout = _csv_files(spark, f"{folder}/*/*.csv", T.StructType(CSV_SCHEMA.fields[1:])).select(
+        own(-2).alias("classifier"), "label", "prediction")
+    fold = F.regexp_extract(F.element_at("folders", -2), r"^CV_(\d+)$", 1).cast("int")
+    folds = _csv_files(spark, f"{folder}/*/CV_*/*.csv", CSV_SCHEMA).select(
+        own(-3).alias("classifier"), fold.alias("fold"), F.coalesce("class", F.lit("")).alias("class"), "label", "prediction")
+    names = folds.groupBy("classifier", "label").agg(F.min("class").alias("class"))
+    named = holdout.join(names, ["classifier", "label"], "left").withColumn("fold", F.lit(None).cast("int"))
+    columns = ["classifier", "fold", "class", "label", "prediction"]
+    return folds.select(*columns).unionByName(named.select(*columns))
