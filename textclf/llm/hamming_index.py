@@ -33,10 +33,14 @@ class SegmentIndex:
         values = codes.view(np.uint16).reshape(-1, SEGMENTS)
         self.rows = [np.argsort(values[:, s], kind="stable") for s in range(SEGMENTS)]
         self.starts = [np.searchsorted(values[r, s], np.arange((1 << WIDTH) + 1)) for s, r in enumerate(self.rows)]
+        self.held = [np.flatnonzero(np.diff(starts)).astype(np.uint16) for starts in self.starts]  # values that occur
 
     def segment_ball(self, code: np.uint64, segment: int, radius: int) -> np.ndarray:
         """Rows whose segment differs from the query's in exactly ``radius`` bits."""
-        probes = FLIPS[radius] ^ np.array([code]).view(np.uint16)[segment]
+        return self._rows_of(segment, FLIPS[radius] ^ np.array([code]).view(np.uint16)[segment])
+
+    def _rows_of(self, segment: int, probes: np.ndarray) -> np.ndarray:
+        """Rows with any of these values in a segment."""
         first = self.starts[segment][probes]
         sizes = self.starts[segment][probes.astype(np.int64) + 1] - first
         first, sizes = first[sizes > 0], sizes[sizes > 0]
@@ -52,10 +56,11 @@ class SegmentIndex:
         of them at most.
         """
         near = np.zeros(len(self.codes), dtype=bool)
+        parts = np.array([code]).view(np.uint16)
         for segment in range(SEGMENTS):
             # with 4q + e bits to spend, segments after the first e + 1 need only q - 1
             reach = radius // SEGMENTS - (segment > radius % SEGMENTS)
-            for flips in range(min(reach, WIDTH) + 1):
-                near[self.segment_ball(code, segment, flips)] = True
+            values = self.held[segment]  # fewer than the values so near, most of which don't occur
+            near[self._rows_of(segment, values[np.bitwise_count(values ^ parts[segment]) <= reach])] = True
         found = np.flatnonzero(near)
         return found[np.bitwise_count(self.codes[found] ^ code) <= radius]

@@ -107,6 +107,7 @@ def _search(batches: Iterator[pd.DataFrame], book: CodeBook, asked: np.ndarray,
     shard = pd.concat(parts)
     keys, vectors = shard["id"].to_numpy(), np.stack(shard["v"]).astype(float)
     index, short = SegmentIndex(book.codes(vectors)), vectors.astype(np.float32)
+    found = []
     for query, code, vector in zip(asked, book.codes(queries, query=True), queries):
         radius = book.radius
         near = index.within(code, radius)
@@ -120,4 +121,5 @@ def _search(batches: Iterator[pd.DataFrame], book: CodeBook, asked: np.ndarray,
             near = near[rough >= edge - 1e-4 * np.linalg.norm(vector) * book.longest]
         scores = vectors[near] @ vector
         best = np.lexsort((keys[near], -scores))[:count]
-        yield pd.DataFrame({"query_id": query, "vec_id": keys[near[best]], "score": scores[best]})
+        found.append((np.full(len(best), query), keys[near[best]], scores[best]))
+    yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
