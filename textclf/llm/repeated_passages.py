@@ -34,7 +34,7 @@ from textclf.llm.words import mix, run_hashes, slices, split_words
 ANCHOR_WORDS = 8
 SHARD_CONTEXTS = 20_000       # contexts that one task reads at a time
 AUTOMATON_CONTEXTS = 500      # different contexts in one automaton, at most
-ANCHORS_A_BUCKET = 2_000_000  # anchors that one task counts at a time
+ANCHORS_A_BUCKET = 1_000_000  # anchors that one task counts at a time
 BROADCAST_BYTES = 64_000_000
 
 
