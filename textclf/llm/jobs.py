@@ -14,8 +14,9 @@ from textclf.llm.mixing import mix_sources
 from textclf.llm.packing import pack
 from textclf.llm.repeated_passages import remove_repeats
 from textclf.llm.sharding import shuffle_into_shards
+from textclf.llm.tables import labelled_sample
 from textclf.llm.token_alignment import align
-from textclf.llm.toxicity import train_chain
+from textclf.llm.toxicity import SAMPLE, train_chain
 from textclf.llm.vector_search import nearest
 from textclf.llm.warc import archive_pages, read_archives
 from textclf.session import work_dir
@@ -73,8 +74,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether a document is of quality and whether it is toxic, with probabilities, by a chain."""
     docs = _table(spark, tables_dir, "documents")
-    labelled = docs.join(_table(spark, tables_dir, "labels"), "doc_id")
-    return train_chain(labelled, ["quality", "toxic"]).predict(docs)
+    categories = ["quality", "toxic"]
+    labels = _table(spark, tables_dir, "labels").select("doc_id", *categories)
+    return train_chain(labelled_sample(docs, labels, "doc_id", "text", SAMPLE, seed=23), categories).predict(docs)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

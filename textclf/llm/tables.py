@@ -54,6 +54,21 @@ def distinct_sample(labelled: DataFrame, most: int, seed: int, each_label: bool
     return first(found, "draw", "label", "text").select("label", "text")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, most: int, seed: int) -> DataFrame:
+    """``text`` with the other columns of ``labels``, for ``most`` distinct pairs of them at most,
+    chosen by a seeded hash of the text. Rows with a null text or label are left out.
+
+    Only keys and hashes are shuffled to choose; the chosen texts are then picked out where
+    they lie. Other columns of ``docs`` are not read.
+    """
+    named = [c for c in labels.columns if c != key]
+    texts = docs.select(F.col(key).alias("key_"), F.col(text).alias("text_"), F.xxhash64(text, F.lit(seed)).alias("draw_")).where("text_ is not null")
+    marks = labels.dropna(subset=named).withColumnRenamed(key, "key_")
+    chosen = (texts.select("key_", "draw_").join(marks, "key_").groupBy("draw_", *named).agg(F.min("key_").alias("key_"))
+              .orderBy("draw_", *named).limit(most))
+    return texts.join(F.broadcast(chosen), ["key_", "draw_"]).select(F.col("text_").alias(text), *named)
+
+
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b); a component is
     named by its smallest node.
