@@ -3,8 +3,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
-from textclf.llm.jaccard_join import Similarity, jaccard_components
+from textclf.llm.jaccard_join import Similarity, jaccard_components, join_region
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,3 +58,11 @@ def test_links_equal_brute_force(spark, seed, words, percent, capacity):
 
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_large_region_of_near_copies_is_joined_whole():
+    dice = np.random.default_rng(1)
+    stems = [np.unique(dice.integers(0, 2**63, 300).astype(np.uint64)) for _ in range(2)]
+    sets = [np.union1d(stems[i % 7 == 0][dice.random(len(stems[i % 7 == 0])) > 0.03], dice.integers(0, 2**63, 5).astype(np.uint64))
+            for i in range(3000)]
+    assert join_region(sets, Similarity()).tolist() == [int(i % 7 != 0) for i in range(3000)]

@@ -236,12 +236,16 @@ def join_region(sets: list[np.ndarray], like: Similarity) -> np.ndarray:
                 return
         for a in range(0, len(rows), LEAF):
             block, rest = rows[a:a + LEAF], rows[a:]
-            sizes = np.array([len(sets[i]) for i in rest])
+            if (root[block] == root[block[0]]).all():  # only documents outside their class can add to it
+                rest = rest[root[rest] != root[block[0]]]
+                if not len(rest):
+                    continue
+            sizes = [np.array([len(sets[i]) for i in side]) for side in (block, rest)]
             common = common_counts([sets[i] for i in block], [sets[i] for i in rest])
-            linked = like.linked(common, sizes[:len(block), None] + sizes[None, :])
+            linked = like.linked(common, sizes[0][:, None] + sizes[1][None, :])
             for i, row in zip(block, linked):
                 own = np.unique(root[rest[row]])
-                if len(own) > 1 or own[0] != root[i]:
+                if len(own) > 1 or (len(own) and own[0] != root[i]):
                     joined = np.union1d(own, root[i])
                     root[np.isin(root, joined)] = joined[0]
 
