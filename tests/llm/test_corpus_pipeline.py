@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,3 +57,27 @@ def test_mix_repeats_rows_of_one_id_by_their_own_plan(spark):
     assert abs(sum(len(t.split()) for _, t in found) - size) <= 24
     assert {t for _, t in found} >= {r[1] for r in rows if r[3] == "a"}
     assert found == pairs(corpus_pipeline.mixed_sources(spark, docs.repartition(7), ""))
+
+
+def test_stages_keep_other_columns(spark):
+    """Columns named like those that the stages work with; row 1 and 2 share a passage."""
+    extra = ["copies", "kept", "key", "size", "class", "n_removed", "rejected", "target", "label", "component_id", "spans"]
+    shared = words(7, 60)
+    docs = table(spark, [(1, f"a {shared}"), (2, f"b {shared} {words(8)}"), (3, words(9)), (4, None)])
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in extra})
+    wanted = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == wanted, name
+        assert found.count() and found.where("copies <> concat('copies', doc_id) or kept <> concat('kept', doc_id)").count() == 0
+    assert corpus_pipeline.packed(spark, docs, "").select("doc_id").distinct().count() == 4
+
+
+def test_whole_run(spark, tmp_path):
+    """Every word of the documents that stay is packed once; copies and letterless rows are gone."""
+    texts = [words(i, 90) for i in range(30)]
+    table(spark, [*enumerate(texts), (100, texts[3]), (101, "12 %"), (102, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in found} == set(range(30))
+    table(spark, []).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

@@ -81,6 +81,12 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.archive_pages(table.limit(0), str(tmp_path / "none"))).collect() == []
 
 
+def test_pages_without_id_are_stored_whole(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "x" * 200), (None, None, "x" * 200), (4, "u", "x" * 200), (6, "u", "x" * 200)], "page_id long, url string, html string")
+    found = warc.read_archives(warc.archive_pages(pages, str(tmp_path / "archives"))).select("page_id", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, found), key=repr) == [(4, "response", None), (6, "revisit", 4), (None, "response", None), (None, "response", None)]
+
+
 def test_damage_is_found():
     page = {"page_id": 1, "url": "u", "payload": b"abc", "digest": hashlib.sha256(b"abc").hexdigest(), "refers_to": None}
     record = warc._record(page)

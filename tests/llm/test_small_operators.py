@@ -95,3 +95,25 @@ def test_language_is_learned_from_more_than_one_copied_text(spark):
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + [tuple(first)] * 80)], "doc_id long, lang string, text string")
     found = train(docs, sample=60).predict(docs.where("doc_id < 180")).join(docs, "doc_id")
     assert found.where("lang_pred = lang and not rejected").count() >= 171
+
+
+def test_unknown_languages_are_rejected(spark):
+    """Each language is left out of training in turn; the syllables are made up."""
+    dice = random.Random(9)
+    parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["ster", "lich", "ung", "en"], "cc": ["é", "eau", "oi", "lle"]}
+    rows = [(i, " ".join("".join(dice.choices(parts[lang], k=3)) for _ in range(dice.randint(20, 60))), lang)
+            for i, lang in enumerate(["aa", "bb", "cc"] * 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for left_out in parts:
+        found = train(docs.where(F.col("lang") != left_out)).predict(docs).join(docs, "doc_id")
+        assert found.where((F.col("lang") == left_out) & ~F.col("rejected")).count() <= 4
+        assert found.where((F.col("lang") != left_out) & F.col("rejected")).count() <= 2
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["part", "start", "inside", "row", "own", "n", "place"]
+    df = spark.range(50).select("id", *[(F.col("id") + i).alias(name) for i, name in enumerate(names)], F.lit("old").alias("slot"))
+    found = shuffle_into_shards(df, ["id"], 3)
+    assert found.columns == ["id", *names, "shard", "slot"]
+    assert all(r[name] == r["id"] + i for r in found.collect() for i, name in enumerate(names))
+    assert found.agg(F.max("slot")).first()[0] == 16

@@ -39,7 +39,7 @@ def closest(index: SegmentIndex, keys: np.ndarray, code: np.uint64, query: int,
 
 def sign_codes(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", seed: int = 3) -> DataFrame:
     """(key, code): the sides of 64 random planes on which each vector lies. A vector that is
-    null or has null components has no code and is left out."""
+    null or has null, infinite or NaN components has no code and is left out."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -48,7 +48,7 @@ def sign_codes(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding
                 signs = np.stack(part["v"]).astype(float).reshape(-1, size) @ planes > 0
                 yield pd.DataFrame({"id": part["id"], "code": np.packbits(signs, axis=1).view(np.int64).ravel()})
 
-    rows = vectors.where(F.forall(F.col(vector), lambda x: x.isNotNull())).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
+    rows = vectors.where(F.forall(F.col(vector), lambda x: x.isNotNull() & (F.abs(x) < float("inf")))).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
     return rows.mapInPandas(run, "id long, code long").withColumnsRenamed({"id": key})
 
 

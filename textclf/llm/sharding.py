@@ -46,28 +46,29 @@ def shuffled_place(number: Column, rows: int, seed: int) -> Column:
 
 
 def number_rows(df: DataFrame, by: list[str], rows: int) -> DataFrame:
-    """Add ``row``, a dense number from 0 that depends only on the values in ``by``.
+    """``own``, a struct of the columns of ``df``, and ``row``, a dense number from 0 that
+    depends only on the values in ``by``.
 
     Rows are numbered within groups of a hash, and groups start where the ones before end.
     """
     groups = max(1, rows // GROUP_ROWS)
-    df = df.withColumn("part", F.pmod(F.xxhash64(*by), F.lit(groups)))
+    df = df.select(F.struct("*").alias("own"), F.pmod(F.xxhash64(*by), F.lit(groups)).alias("part"))
     starts = df.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     starts = starts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
-    inside = F.row_number().over(Window.partitionBy("part").orderBy(*by))
-    return df.withColumn("inside", inside).join(starts, "part").withColumn("row", F.col("start") + F.col("inside") - 1).drop(
-        "part", "inside", "start")
+    inside = F.row_number().over(Window.partitionBy("part").orderBy(*[F.col("own")[c] for c in by]))
+    return df.withColumn("inside", inside).join(starts, "part").select("own", (F.col("start") + F.col("inside") - 1).alias("row"))
 
 
 def shuffle_into_shards(df: DataFrame, by: list[str], shards: int, seed: int = 29) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
+    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard), in place
+    of columns of these names.
 
     Shard sizes differ by one row at most. The same rows, seed and number of shards give the
     same result, however the table is partitioned; rows equal in ``by`` are interchangeable.
     Nulls in ``by`` are values like others.
     """
     rows = df.count()
-    place = shuffled_place(F.col("row"), rows, seed)
-    return (number_rows(df, by, rows).withColumn("row", place)
-            .withColumn("shard", F.pmod("row", F.lit(shards)).cast("int"))
-            .withColumn("slot", F.floor(F.col("row") / shards).cast("long")).drop("row"))
+    placed = number_rows(df, by, rows).select("own", shuffled_place(F.col("row"), rows, seed).alias("place"))
+    kept = [F.col("own")[c].alias(c) for c in df.columns if c.lower() not in ("shard", "slot")]
+    return placed.select(*kept, F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+                         F.floor(F.col("place") / shards).cast("long").alias("slot"))

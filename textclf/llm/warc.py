@@ -24,6 +24,7 @@ from textclf.llm.tables import BROADCAST_ROWS, stored
 
 ARCHIVE_BYTES = 1 << 28
 CHUNK = 1 << 16
+PAGE = "urn:x-page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"  # pages carry no crawl time
 MANIFEST = "path string, records long"
@@ -34,12 +35,12 @@ def _record(page: dict) -> bytes:
     payload, first = page["payload"], page["refers_to"]
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head if first is not None else head + payload
-    own = f"urn:x-page:{page['page_id']}"
+    own = f"{PAGE}{page['page_id']}" if page["page_id"] is not None else uuid.uuid4().urn
     fields = {"WARC-Type": "response" if first is None else "revisit", "WARC-Record-ID": f"<{own}>", "WARC-Date": DATE,
               "WARC-Target-URI": quote(page["url"], safe="/:?#[]@!$&'()*+,;=%~") if page["url"] else own,
               "WARC-Payload-Digest": f"sha256:{page['digest']}", "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}"}
     if first is not None:
-        fields |= {"WARC-Refers-To": f"<urn:x-page:{first}>", "WARC-Profile": REVISIT}
+        fields |= {"WARC-Refers-To": f"<{PAGE}{first}>", "WARC-Profile": REVISIT}
     fields |= {"Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     lines = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -120,7 +121,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     revisit). A damaged record stops the job."""
 
     def page(uri: str | None) -> int | None:
-        return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+        return int(uri.strip("<>").removeprefix(PAGE)) if uri and uri.startswith(f"<{PAGE}") else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for b in batches for p in b.column("path").to_pylist()):
@@ -155,7 +156,8 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 100) -> Data
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest id is
     a response and the others revisit it. A null html is an empty payload, a null url is
-    replaced by the record's own name. Page ids must be unique and not null.
+    replaced by the record's own name. Pages without id are stored whole, as no record could
+    refer to them. Other ids must be unique.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
