@@ -18,7 +18,8 @@ from textclf.llm.packing import pack
 from textclf.llm.repeated_passages import remove_repeats
 from textclf.llm.tables import stored, with_keys
 
-ROW = "row_number_"
+# Columns that the stages add for a while; the underscore keeps them apart from those of the input.
+ROW, LEFT, TIMES = "row_number_", "text_left_", "times_"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -56,18 +57,19 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that occur more than once; other texts stay as they are."""
     rows = numbered(docs)
-    cut = stored(remove_repeats(rows, size=50, key=ROW).where("n_removed > 0").select(ROW, "kept"), "cut")
-    text = F.coalesce("kept", "text")
+    cut = stored(remove_repeats(rows, size=50, key=ROW).where("n_removed > 0")
+                 .select(ROW, F.col("kept").alias(LEFT)), "cut")
+    text = F.coalesce(LEFT, "text")
     changed = rows.join(cut, ROW, "left").withColumns({
-        "text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("long"))})
+        "text": text, "n_chars": F.when(F.col(LEFT).isNull(), F.col("n_chars")).otherwise(F.length(LEFT).cast("long"))})
     return changed.select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares."""
     rows = numbered(docs)
-    plan = mix_sources(rows, also=[ROW]).select(ROW, "copies").where("copies > 0")
-    return rows.join(plan, ROW).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    plan = mix_sources(rows, also=[ROW]).where("copies > 0").select(ROW, F.sequence(F.lit(1), "copies").alias(TIMES))
+    return rows.join(plan, ROW).withColumn(TIMES, F.explode(TIMES)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
