@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from textclf.plans import article_jobs, audit_jobs, backtest, modeling
+from textclf.plans import article_jobs, audit_jobs, backtest, modeling, report_jobs
 from textclf.sources import articles as asrc
 from textclf.sources.predictions import PREDICTIONS_SCHEMA
 
@@ -51,6 +51,14 @@ def test_never_right(spark):
     assert found == [(1, "One", ["x"], ["z"]), (3, None, ["z"], ["x"])]
 
 
+def test_confusions(spark):
+    """Article 1 is filed under both topics, article 2 under the second only."""
+    rows = [("NB", None, 1, "x", 0.0, 0.0), ("NB", None, 1, "y", 1.0, 0.0), ("NB", None, 2, "y", 1.0, 0.0),
+            ("NB", None, 2, "z", 2.0, 7.0), ("NB", 3, 2, "a", 1.0, 1.0)]
+    found = {tuple(r) for r in report_jobs.confusions(spark.createDataFrame(rows, PREDICTIONS_SCHEMA)).collect()}
+    assert found == {("NB", 0.0, 0.0, "x", "x", 1, 1.0, 1), ("NB", 1.0, 0.0, "a", "x", 2, 1.0, 1), ("NB", 2.0, 7.0, "z", None, 1, 1.0, 0)}
+
+
 def test_mcnemar(spark):
     rows = []
     for case in range(20):  # 10 only A, 2 only B, the rest both

@@ -22,6 +22,7 @@ JOBS = {
     "class_report": report_jobs.class_report,
     "class_dictionary": report_jobs.class_dictionary,
     "decode_labels": report_jobs.decode_labels,
+    "topic_confusions": report_jobs.topic_confusions,
     "classifier_summary": report_jobs.classifier_summary,
     "fold_metrics": report_jobs.fold_metrics,
     "fold_metrics_head": report_jobs.fold_metrics_head,

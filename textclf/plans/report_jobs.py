@@ -158,6 +158,34 @@ def with_predicted_class(preds: DataFrame) -> DataFrame:
         *psrc.PREDICTION_COLUMNS, "predicted_class")
 
 
+def confusions(preds: DataFrame) -> DataFrame:
+    """How often each classifier takes one topic for another on hold-out rows, right
+    predictions included. Names of topics come from the rows of all folds.
+
+    One row per classifier, label and prediction: their names, ``rows``, their ``share`` of
+    the classifier's rows with that label, and ``also_filed``, the rows whose document has
+    the predicted label too. Cases are counted by document first, so that neither a large
+    topic nor a document with very many rows is one task's work.
+    """
+    holdout = preds.where(F.col("fold").isNull())
+    cases = holdout.groupBy("classifier", "doc_id", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    filed = holdout.select("classifier", "doc_id", F.col("label").alias("prediction"), F.lit(True).alias("filed")).distinct()
+    counts = (cases.join(filed, ["classifier", "doc_id", "prediction"], "left").groupBy("classifier", "label", "prediction")
+              .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("filed"), F.col("n")).otherwise(0)).alias("also_filed")))
+    names = preds.groupBy("classifier", "label").agg(F.min("class").alias("class"))
+    predicted = names.select("classifier", F.col("label").alias("prediction"), F.col("class").alias("predicted_class"))
+    of_label = F.sum("rows").over(Window.partitionBy("classifier", "label"))
+    return (counts.withColumn("share", F.col("rows") / of_label)
+            .join(F.broadcast(names), ["classifier", "label"]).join(F.broadcast(predicted), ["classifier", "prediction"], "left")
+            .select("classifier", "label", "prediction", "class", "predicted_class", "rows", "share", "also_filed"))
+
+
+def topic_confusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which topics each classifier confuses on hold-out articles, and how many of these cases
+    are only articles filed under both."""
+    return confusions(_predictions(spark, tables_dir))
+
+
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored predictions with the class name of the predicted label."""
     return with_predicted_class(_predictions(spark, tables_dir))

@@ -165,7 +165,23 @@ SELECT vec_id, e.position,
 FROM e LEFT JOIN s USING (position)
 """
 
+TOPIC_CONFUSIONS_SQL = f"""
+WITH preds AS ({DISTINCT_PREDICTIONS_SQL}),
+names AS (SELECT classifier, label, min(class) AS class FROM preds GROUP BY classifier, label),
+judged AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM preds q WHERE q.fold IS NULL AND q.classifier = p.classifier
+                      AND q.doc_id = p.doc_id AND q.label = p.prediction) AS filed
+  FROM preds p WHERE p.fold IS NULL)
+SELECT j.classifier, j.label, j.prediction, any_value(a.class) AS class, any_value(b.class) AS predicted_class,
+       count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER (PARTITION BY j.classifier, j.label) AS share,
+       count(*) FILTER (WHERE filed)::BIGINT AS also_filed
+FROM judged j JOIN names a ON a.classifier = j.classifier AND a.label = j.label
+LEFT JOIN names b ON b.classifier = j.classifier AND b.label = j.prediction
+GROUP BY j.classifier, j.label, j.prediction
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "topic_confusions": TOPIC_CONFUSIONS_SQL,
     "articles_upsert": CURRENT_ARTICLES_SQL,
     "labelled_table": LABELLED_ROWS_SQL,
     "word_list": WORD_LIST_SQL,
