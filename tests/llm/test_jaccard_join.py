@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from textclf.llm.jaccard_join import Similarity, jaccard_components, join_region
+from textclf.llm.jaccard_join import Similarity, jaccard_components, join_region, part_marks, shingle_sets, start_regions
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -66,3 +67,31 @@ def test_large_region_of_near_copies_is_joined_whole():
     sets = [np.union1d(stems[i % 7 == 0][dice.random(len(stems[i % 7 == 0])) > 0.03], dice.integers(0, 2**63, 5).astype(np.uint64))
             for i in range(3000)]
     assert join_region(sets, Similarity()).tolist() == [int(i % 7 != 0) for i in range(3000)]
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 100])
+def test_linked_sets_share_a_part(percent):
+    dice = random.Random(percent)
+    linked = 0
+    for _ in range(600):
+        text = [f"w{dice.randrange(1000)}" for _ in range(dice.choice([1, 4, 9, 15, 40, 200]))]
+        other = list(text)
+        for _ in range(dice.randint(0, max(1, len(text) * (100 - percent) // 300))):
+            other[dice.randrange(len(other))] = "other"
+        hashes, lengths, bounds = shingle_sets(pa.array([" ".join(text), " ".join(other)]), 4)
+        a, b = (set(hashes[bounds[i]:bounds[i + 1]].tolist()) for i in (0, 1))
+        if 100 * len(a & b) >= percent * len(a | b):
+            linked += 1
+            owners, marks = part_marks((hashes, lengths, bounds), percent)
+            assert np.intersect1d(marks[owners == 0], marks[owners == 1]).size
+    assert linked > 100
+
+
+def test_rare_phrases_in_common_make_no_region(spark):
+    """Each invented text shares a phrase with the next one, as texts of a large corpus do."""
+    dice = random.Random(5)
+    phrases = [[f"p{i}x{j}" for j in range(5)] for i in range(301)]
+    texts = [" ".join([*phrases[i], *(f"w{dice.randrange(10**9)}" for _ in range(60)), *phrases[i + 1]]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end"])), "key long, text string")
+    sizes = start_regions(docs, Similarity(4, 85)).groupBy("region").count().collect()
+    assert max(r["count"] for r in sizes) < 10

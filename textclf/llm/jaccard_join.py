@@ -6,12 +6,12 @@ every region whose pivot is at most ``2 * eps`` farther than its nearest one. Re
 cut again until they are small, and then joined exactly.
 
 Most documents of a corpus are at distance 1 from each other, where no pivot tells them
-apart. Two exact steps set those aside first:
-
-1. A shingle that no other document has cannot count towards a link. Documents in which
-   such shingles leave too few others have no partner and end here.
-2. Two linked documents share one of the rarest ``n - ceil(t * n) + 1`` shingles of each.
-   Documents that share such a shingle, directly or through others, form the start regions.
+apart. An exact step sets those aside first. The hash range is cut into parts, more$
+than two linked sets of that size can differ in shingles, so some parts hold the same
+shingles in both. A document without any such part in common with another has no partner and
+ends here; the others form the start regions, directly or through others. A part holds
+several shingles, so unrelated documents seldom agree in one, while single shingles would tie
+ever more of them together as the corpus grows.
 
 Copies with equal shingle sets are joined as one document. Links are reported as a
 spanning forest (each document points at one of its class), never as all pairs.
@@ -27,13 +27,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textclf.llm.tables import connected_components, stored, with_keys
-from textclf.llm.words import run_hashes, slices, split_words
+from textclf.llm.tables import BROADCAST_ROWS, connected_components, stored, with_keys
+from textclf.llm.words import mix, run_hashes, slices, split_words
 
-BUCKET_SHINGLES = 4_000_000  # shingles counted by one task at a time
+BUCKET_PARTS = 4_000_000     # parts counted by one task at a time
 REGION_DOCUMENTS = 4096      # documents joined by one task at a time
 PIVOTS = 8
 LEAF = 256
@@ -57,8 +57,9 @@ class Similarity:
         return 100 * common >= self.percent * (total - common)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(sorted distinct shingles of each text in turn, bounds of each text's part).
+def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sorted distinct shingles of each text in turn, their bytes without spaces, bounds of
+    each text's part).
 
     ASCII capitals count as small letters. A text of fewer words is one shingle, a text
     without words (or null) has none.
@@ -66,15 +67,63 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     split = split_words(texts, lower=True)
     hashes = split.hashes()
     runs = run_hashes(hashes, words)
-    parts, bounds = [], np.zeros(len(split.counts) + 1, dtype=np.int64)
+    until = np.concatenate([[0], np.cumsum(split.end - split.start)])
+    parts, lengths, bounds = [hashes[:0]], [until[:0]], np.zeros(len(split.counts) + 1, dtype=np.int64)
     for i, (first, last) in enumerate(zip(split.bounds[:-1], split.bounds[1:])):
         if last - first >= words:
-            own = np.unique(runs[first:last - words + 1])
+            own, at = np.unique(runs[first:last - words + 1], return_index=True)
+            at += first
+            length = until[at + words] - until[at]
         else:
             own = run_hashes(hashes[first:last], last - first) if last > first else hashes[:0]
+            length = until[[last] * len(own)] - until[first]
         parts.append(own)
+        lengths.append(length)
         bounds[i + 1] = bounds[i] + len(own)
-    return np.concatenate(parts) if parts else hashes[:0], bounds
+    return np.concatenate(parts), np.concatenate(lengths), bounds
+
+
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """(greatest size of each band of set sizes, in how many shingles two linked sets can differ
+    if the smaller one is in that band). Linked sets are in the same band or in neighbouring ones."""
+    upper = [0]
+    while upper[-1] < largest:
+        upper.append(100 * (upper[-1] + 1) // percent)
+    upper = np.array(upper[1:], dtype=np.int64)
+    return upper, (100 - percent) * (upper + 100 * upper // percent) // (100 + percent)
+
+
+def part_marks(sets: tuple[np.ndarray, np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the set, fingerprint of a part of it), so that two linked sets have one in common.
+
+    Two sets that differ in ``d`` shingles agree in all but ``d`` parts. So one of the ``d + 1``
+    parts that come first in any order by content is among those, and it is enough to give
+    these. Long shingles are rare ones, so parts with most bytes come first. Each set is parted
+    twice: for its own band of sizes, and for the one below.
+    """
+    hashes, lengths, bounds = sets
+    sizes = np.diff(bounds)
+    upper, allowed = size_bands(percent, int(sizes.max(initial=1)))
+    owners, marks = [], []
+    for lower in (0, 1):
+        band = np.searchsorted(upper, sizes) - lower
+        used = (sizes > 0) & (band >= 0)
+        differ = np.where(used, allowed[np.maximum(band, 0)], -1)
+        parts = np.where(used, differ + 1 + 3 * differ // 10, 0)
+        start = np.concatenate([[0], np.cumsum(parts)])
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        held = used[owner]
+        owner, high = owner[held], hashes[held] >> np.uint64(32)
+        place = start[owner] + (high * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=start[-1]))]).astype(np.int64)
+        content, size = (np.diff(np.concatenate([np.zeros(1, x.dtype), np.cumsum(x[held])])[ends]) for x in (hashes, lengths))
+        owner = np.repeat(np.arange(len(sizes)), parts)
+        number = np.arange(start[-1]) - start[owner]
+        mark = mix(content + mix(((band[owner] + 1 << 32) + number).astype(np.uint64)))
+        first = np.lexsort((mark, -size, owner))[number <= differ[owner]]
+        owners.append(owner[first])
+        marks.append(mark[first])
+    return np.concatenate(owners), np.concatenate(marks)
 
 
 # ---------------------------------------------------------------- documents without partner
@@ -82,7 +131,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        hashes, bounds = shingle_sets(batch.column("text"), words)
+        hashes, _, bounds = shingle_sets(batch.column("text"), words)
         marks = [hashlib.blake2b(hashes[a:b], digest_size=16).digest() if b > a else None
                  for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.RecordBatch.from_arrays(
@@ -90,26 +139,25 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             ["key", "n", "mark"])
 
 
-def _deal_shingles(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each bucket of shingles, those of one slice of documents.
+def _deal_parts(batches: Iterator[pa.RecordBatch], like: Similarity, buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each bucket of part fingerprints, those of one slice of documents.
 
-    A shingle that several documents of the slice have is known to be shared: it is counted
+    A part that several documents of the slice have is known to be shared: it is counted
     here and sent once, without an owner. So a very common one costs a row entry for each
     slice, not for each document.
     """
     part = TaskContext.get().partitionId()
     edges = (np.arange(1, buckets, dtype=object) * 2**64 // buckets).astype(np.uint64)
     for number, batch in enumerate(slices(batches)):
-        hashes, bounds = shingle_sets(batch.column("text"), words)
-        sizes = np.diff(bounds)
+        owners, hashes = part_marks(shingle_sets(batch.column("text"), like.words), like.percent)
         order = np.argsort(hashes)
-        owners = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[order]
+        owners = owners.astype(np.uint16)[order]
         hashes = hashes[order]
         first = np.ones(len(hashes), dtype=bool)
         first[1:] = hashes[1:] != hashes[:-1]
         alone = first.copy()
         alone[:-1] &= first[1:]
-        known = np.bincount(owners[~alone], minlength=len(sizes)).astype(np.int32)
+        known = np.bincount(owners[~alone], minlength=batch.num_rows).astype(np.int32)
         owners = np.where(alone, owners, NONE)[first]
         hashes = hashes[first]
         cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
@@ -118,7 +166,7 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch], words: int, buckets: int)
         rows = [(b, codes[x:y].tobytes(), owners[x:y].tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:]))
                 if y > x or b == home]
         keys = batch.column("key").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        facts = np.concatenate([keys, sizes, known.astype(np.int64)]).tobytes()
+        facts = np.concatenate([keys, known.astype(np.int64)]).tobytes()
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int32()), pa.array([(part << 32) + number] * len(rows), pa.int64()),
              pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary()),
@@ -127,9 +175,9 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch], words: int, buckets: int)
 
 
 def _count_shared(bucket: pd.DataFrame) -> pd.DataFrame:
-    """For each slice, how many of its documents' shingles in this bucket others have too.
+    """For each slice, how many of its documents' parts in this bucket others have too.
 
-    Within a bucket the low 32 bits stand for the shingle. A rare clash counts a shingle as
+    Within a bucket the low 32 bits stand for the part. A rare clash counts a part as
     shared that isn't, which keeps a document for the exact steps and drops none.
     """
     codes = [np.frombuffer(x, dtype=np.uint32) for x in bucket["codes"]]
@@ -148,46 +196,49 @@ def _count_shared(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"slice": bucket["slice"], "counts": counts, "facts": bucket["facts"]})
 
 
-def _add_counts(part: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Documents of one slice with enough shared shingles to have a partner."""
-    keys, sizes, shared = np.frombuffer(part["facts"].dropna().iloc[0], dtype=np.int64).reshape(3, -1)
+def _add_counts(part: pd.DataFrame) -> pd.DataFrame:
+    """Documents of one slice that share a part with another one."""
+    keys, shared = np.frombuffer(part["facts"].dropna().iloc[0], dtype=np.int64).reshape(2, -1)
     shared = shared.copy()
     for counts in part["counts"]:
         found = np.frombuffer(counts, dtype=np.int32)
         shared[:len(found)] += found
-    return pd.DataFrame({"key": keys[(sizes > 0) & (100 * shared >= percent * sizes)]})
+    return pd.DataFrame({"key": keys[shared > 0]})
 
 
-def possible_partners(texts: DataFrame, shingles: int, like: Similarity) -> DataFrame:
-    """Keys of the documents of which others have at least ``percent`` % of the shingles."""
-    buckets = max(1, -(-shingles // BUCKET_SHINGLES))
-    return (texts.mapInArrow(lambda x: _deal_shingles(x, like.words, buckets),
+def possible_partners(texts: DataFrame, parts: int, like: Similarity) -> DataFrame:
+    """Keys of the documents that share a part with another one; ``parts``: about how many there are."""
+    buckets = max(1, -(-parts // BUCKET_PARTS))
+    return (texts.mapInArrow(lambda x: _deal_parts(x, like, buckets),
                              "bucket int, slice long, codes binary, owners binary, facts binary")
             .groupBy("bucket").applyInPandas(_count_shared, "slice long, counts binary, facts binary")
-            .groupBy("slice").applyInPandas(lambda x: _add_counts(x, like.percent), "key long"))
+            .groupBy("slice").applyInPandas(_add_counts, "key long"))
 
 
 # ---------------------------------------------------------------- regions
 
 
+def _part_rows(batches: Iterator[pa.RecordBatch], like: Similarity) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        owners, marks = part_marks(shingle_sets(batch.column("text"), like.words), like.percent)
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owners)), pa.array(marks.view(np.int64))], ["key", "mark"])
+
+
+def start_regions(texts: DataFrame, like: Similarity) -> DataFrame:
+    """(key, region): documents that share a part share a region."""
+    parts = texts.mapInArrow(lambda x: _part_rows(x, like), "key long, mark long")
+    head = F.min("key").over(Window.partitionBy("mark"))
+    found = connected_components(parts.select(F.col("key").alias("a"), head.alias("b")), "regions")
+    return found.select(F.col("node").alias("key"), F.col("component").alias("region"))
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        hashes, bounds = shingle_sets(batch.column("text"), words)
+        hashes, _, bounds = shingle_sets(batch.column("text"), words)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))],
-            ["key", "shingles"])
-
-
-def start_regions(sets: DataFrame, like: Similarity) -> DataFrame:
-    """(key, region): documents that share one of their rarest shingles share a region."""
-    each = sets.select("key", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
-    shared = each.groupBy("s").agg(F.count(F.lit(1)).alias("df"), F.min("key").alias("head")).where("df > 1")
-    needed = F.expr(f"int(size(hits) - ceil(n * {like.percent} / 100D) + 1)")
-    rare = (each.join(shared, "s").groupBy("key", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("df", "s", "head"))).alias("hits"))
-            .where(needed > 0).select("key", F.explode(F.array_distinct(F.slice("hits", 1, needed)["head"])).alias("head")))
-    found = connected_components(rare.select(F.col("key").alias("a"), F.col("head").alias("b")), "regions")
-    return found.select(F.col("node").alias("key"), F.col("component").alias("region"))
+            [batch.column("region"), batch.column("key"),
+             pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))],
+            ["region", "key", "shingles"])
 
 
 def common_counts(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
@@ -272,13 +323,17 @@ def _to_cells(batches: Iterator[pd.DataFrame], like: Similarity) -> Iterator[pd.
 
 
 def split_region_table(regions: DataFrame, like: Similarity, capacity: int) -> DataFrame:
-    """Cut regions of more than ``capacity`` documents around pivots until none is left.
+    """Cut regions of more than ``capacity`` documents by the size of their sets, then around
+    pivots until none is left.
 
+    Linked sets lie in the same band of sizes or in neighbouring ones, so each document goes
+    into its own band and the one below.
     A region that pivots do not shrink (its documents are all about equally far apart) is
     cut into blocks, and each pair of blocks becomes a region.
     """
     ready, wide = None, regions
-    before = None
+    before, by_size = None, False
+    band = F.floor(F.log(F.size("shingles")) / np.log(100.1 / like.percent))  # a bit wider than needed, for rounding
     while True:
         sizes = wide.groupBy("region").agg(F.count(F.lit(1)).alias("size"))
         sized = wide.join(sizes, "region")
@@ -289,6 +344,11 @@ def split_region_table(regions: DataFrame, like: Similarity, capacity: int) -> D
         if not state[0]:
             return ready
         sized = sized.where(F.col("size") > capacity)
+        if not by_size:
+            by_size = True
+            wide = stored(sized.withColumn("band", F.explode(F.array(band, band - 1)))
+                          .select(F.concat_ws("/size", "region", "band").alias("region"), "key", "shingles"), "bands")
+            continue
         if before is not None and state[1] > 0.7 * before:
             blocks = F.ceil(2 * F.col("size") / capacity)
             own, other = F.pmod(F.xxhash64("key"), blocks), F.col("other")
@@ -315,18 +375,20 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     A document without words or with null text has no shingles and its own key as
     component. Rows that repeat a key count as one document for links. Other columns of
-    ``docs`` are not read. ``docs`` should be a stored table: it is read three times.
+    ``docs`` are not read. ``docs`` should be a stored table: it is read four times.
     """
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     marks = stored(texts.mapInArrow(lambda x: _signatures(x, like.words), "key long, n long, mark binary"), "marks")
     total = marks.agg(F.sum("n")).first()[0] or 0
-    partners = stored(possible_partners(texts, total, like), "partners")
+    partners = stored(possible_partners(texts, total * (100 - like.percent) // 40, like), "partners")
     heads = marks.where("n > 0").groupBy("mark").agg(F.min("key").alias("key"))
     chosen = stored(heads.join(partners.distinct(), "key", "left_semi").select("key"), "heads")
-    sets = stored(with_keys(texts, chosen, "key").mapInArrow(lambda x: _set_rows(x, like.words),
-                                                             "key long, shingles array<long>"), "sets")
-    regions = start_regions(sets, like).select("key", F.col("region").cast("string"))
-    regions = split_region_table(stored(regions.join(sets, "key").select("region", "key", "shingles"), "regions"), like, capacity)
+    members = stored(start_regions(with_keys(texts, chosen, "key"), like), "members")
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
+    sets = (texts.join(members, "key").select(F.col("region").cast("string"), "key", "text")
+            .mapInArrow(lambda x: _set_rows(x, like.words), "region string, key long, shingles array<long>"))
+    regions = split_region_table(stored(sets, "regions"), like, capacity)
     links = regions.groupBy("region").applyInPandas(lambda x: _region_links(x, like), "a long, b long")
     found = connected_components(links, "links")
     classes = (heads.join(found.withColumnRenamed("node", "key"), "key", "left")
