@@ -7,7 +7,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from textclf.operators.features import sparse_entries
-from textclf.operators.sparse_trees import SparseForest, grow
+from textclf.operators import sparse_trees
+from textclf.operators.sparse_trees import Plan, SparseForest, grow, grow_forests
 
 WIDTH, LABELS = 12, 4
 
@@ -73,3 +74,36 @@ def test_one_label_gives_one_leaf(spark, tmp_path):
     rows = spark.createDataFrame([(1, 2.0, Vectors.sparse(2, [0], [1.0])), (2, 2.0, Vectors.sparse(2, [], []))], ["doc_id", "label", "tf_idf"])
     model = fitted(rows, tmp_path, max_depth=3)
     assert model.splits.empty and [r["prediction"] for r in model.predict(rows, ["doc_id"]).collect()] == [2.0, 2.0]
+
+
+def in_order(table):
+    return table.sort_values(list(table.columns)[:3]).reset_index(drop=True)
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_many_tasks_grow_the_same_trees_as_one(rows, tmp_path, monkeypatch, impurity):
+    found = []
+    for entries in (10**6, 700, 0):  # whole trees in one task, lower parts only, none
+        monkeypatch.setattr(sparse_trees, "SMALL_ENTRIES", entries)
+        (tmp_path / str(entries)).mkdir()
+        found.append(fitted(rows, tmp_path / str(entries), max_depth=5, num_trees=3, impurity=impurity))
+    for model in found[1:]:
+        assert in_order(model.splits).equals(in_order(found[0].splits)) and in_order(model.leaves).equals(in_order(found[0].leaves))
+
+
+def test_forests_of_several_folds_grow_together(rows, tmp_path):
+    """Each forest, and each smaller one cut out of it, is the one that grows from its own rows alone."""
+    folds = rows.withColumn("fold", (F.col("doc_id") % 3).cast("int"))
+    sets = [values(folds.where(F.col("fold") != i)).select(
+        F.lit(i).alias("set_id"), (F.col("feature") + 1).alias("rank"), "feature", F.lit(0.0).alias("min"), F.lit(4.0).alias("max"), "value", "n") for i in (0, 2)]
+    plans = [Plan(0, WIDTH, 6, 32, 1), Plan(2, 7, 6, 4, 5)]
+    both = grow_forests(folds, ["doc_id"], sets[0].unionByName(sets[1]), plans, LABELS, str(tmp_path / "both"), fold="fold")
+    for number, (plan, grown) in enumerate(zip(plans, both)):
+        own = folds.where(F.col("fold") != plan.training_set)
+        for depth, trees in ((6, plan.num_trees), (2, min(3, plan.num_trees))):
+            alone = grow(own, ["doc_id"], values(own).where(F.col("feature") < plan.num_features), LABELS,
+                         str(tmp_path / f"{number}-{depth}"), depth, plan.max_bins, plan.num_trees)
+            cut = grown.forest(depth, trees)
+            for name in ("splits", "leaves"):
+                expected = getattr(alone, name)
+                assert in_order(getattr(cut, name)).equals(in_order(expected[expected["tree"] < trees]))

@@ -1,8 +1,8 @@
-"""Trees of Spark ML for grid searches, plus an exact one-split tree.
+"""Trees of Spark ML on dense rows, plus an exact one-split tree.
 
-A search scores many settings on the same few thousand selected features: a ``VectorSlicer``
-on the chi-square-selected indices and a ``MinMaxScaler`` fitted on the fold's training rows
-feed the Spark ML tree learners. The chosen model is fitted by ``sparse_trees``.
+A ``VectorSlicer`` on the chi-square-selected indices and a ``MinMaxScaler`` fitted on the
+training rows feed the Spark ML tree learners. They suit small tables and comparisons; searches
+and chosen models are fitted by ``sparse_trees``.
 """
 
 from __future__ import annotations

@@ -6,16 +6,16 @@ working folder and read back, so every later fit starts from stored data rather
 re-running tokenising and hashing, and a lost executor recomputes from that table.
 
 Naive Bayes units are fitted relationally (``operators.naive_bayes``) and stored as two
-small tables; tree units are Spark ML pipelines. Cross-validated search for Naive Bayes
-scores all folds and grid points from one pass over the data; tree searches fit one
-Spark ML pipeline per (fold, grid point), several at a time.
+small tables; tree units are grown on sparse rows (``operators.sparse_trees``).
+Cross-validated search for Naive Bayes scores all folds and grid points from one pass over
+the data; tree searches grow the trees of all folds and grid points together.
 """
 
 from __future__ import annotations
 
 import itertools
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,9 +27,7 @@ from textclf.operators.features import Featurizer, fit_featurizer, sparse_entrie
 from textclf.operators.folds import NUM_FOLDS, SEED, assign_folds
 from textclf.operators.selection import (SET, chi2_scores, feature_ranges, ranked_features,
                                          training_set_counts)
-from textclf.operators.sparse_trees import SparseForest, grow
-from textclf.operators.trees import (fit_rows, fit_scaling, nodes_at_depths, selected_indices,
-                                     splitting_indices, tree_learner)
+from textclf.operators.sparse_trees import Plan, SparseForest, grow, grow_forests
 
 # The chosen settings of each classifier.
 PRESETS = {
@@ -215,13 +213,6 @@ def fit_naive_bayes(corpus: FeaturizedCorpus, training: DataFrame, num_features:
 # ---------------------------------------------------------------- tree units
 
 
-def tree_indices(stats: TrainingStats, kind: str, set_id: int, k: int) -> list[int]:
-    """The features that a tree unit is given out of the ``k`` selected ones."""
-    if kind == "DT":
-        return splitting_indices(stats.ranks, stats.ranges, set_id, k)
-    return selected_indices(stats.ranks, set_id, k)
-
-
 def fit_tree(corpus: FeaturizedCorpus, training: DataFrame, kind: str, num_features: int,
              max_depth: int, max_bins: int = 32, num_trees: int = 15, impurity: str = "gini",
              stats: TrainingStats | None = None, set_id: int = 0) -> SparseForest:
@@ -310,70 +301,40 @@ def tree_cv_scores(corpus: FeaturizedCorpus, rows: DataFrame, kind: str, grid: d
                    num_folds: int, fold_col: str = "fold") -> DataFrame:
     """(param_id, fold, n_validation, accuracy) for every tree grid point and fold.
 
-    Selection is scored once for all folds. For each (fold, feature count) the slicer
-    and scaler are fitted and applied once; the learner settings of the grid are then
-    fitted on the result, a few fits at a time from driver threads so the cluster stays
-    busy. Decision trees that differ in depth alone share one fit.
+    Selection and scaling are fitted for all folds at once. The trees of all folds and grid
+    points grow together from one cached projection of the rows. Points that differ in depth or
+    in the number of trees alone share a fit: a smaller forest is the upper part of the first
+    trees of a larger one.
     """
     spark = rows.sparkSession
     points = grid_points(grid)
     stats = training_stats(corpus, rows, max(grid["num_features"]), by_fold=True,
                            num_folds=num_folds, fold_col=fold_col)
-    table = rows.select(*corpus.keys, "label", fold_col, "tf_idf")
-    fold_rows = {r[fold_col]: r["n"] for r in table.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    folds = sorted(fold_rows)
-    training_rows = {fold: fit_rows(table.where(F.col(fold_col) != fold), corpus.keys,
-                                    sum(fold_rows.values()) - fold_rows[fold]).persist() for fold in folds}
-
-    def prepare(task):
-        fold, k = task
-        scaler = fit_scaling(training_rows[fold], tree_indices(stats, kind, fold, k))
-        return (fold, k), (scaler.transform(training_rows[fold]).select("label", "_features"),
-                           scaler.transform(table.where(F.col(fold_col) == fold)).select("label", "_features"))
-
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        prepared = dict(pool.map(prepare, [(f, k) for f in folds for k in grid["num_features"]]))
-
-    def learner_for(point: dict):
-        return tree_learner(kind, point["max_depth"], point.get("max_bins", 32), point.get("num_trees", 15),
-                            point.get("impurity", "gini"))
-
-    def fit_one(task):
-        """A forest draws at random in an order that its depth changes: one fit for each point."""
-        fold, (pid,) = task
-        training, validation = prepared[(fold, points[pid]["num_features"])]
-        hit = F.sum((F.col("prediction") == F.col("label")).cast("int"))
-        correct = learner_for(points[pid]).fit(training).transform(validation).agg(hit).first()[0]
-        return [(pid, int(fold), fold_rows[fold], correct / fold_rows[fold])]
-
-    def fit_deepest(task):
-        """A single tree holds those of smaller depth: one fit for all depths."""
-        fold, pids = task
-        training, validation = prepared[(fold, points[pids[0]]["num_features"])]
-        deepest = max((points[p] for p in pids), key=lambda p: p["max_depth"])
-        model = learner_for(deepest).setLeafCol("_leaf").fit(training)
-        nodes = nodes_at_depths(model.toDebugString, [points[p]["max_depth"] for p in pids])
-
-        def by_leaf(part: DataFrame) -> list:
-            return model.transform(part).groupBy("_leaf", "label").count().collect()
-
-        seen, held = by_leaf(training), by_leaf(validation)
-        scores = []
-        for i, pid in enumerate(pids):
-            votes: dict[int, Counter] = defaultdict(Counter)
-            for leaf, label, n in seen:
-                votes[nodes[int(leaf)][i]][label] += n
-            chosen = {node: min(own, key=lambda c, own=own: (-own[c], c)) for node, own in votes.items()}
-            correct = sum(n for leaf, label, n in held if chosen[nodes[int(leaf)][i]] == label)
-            scores.append((pid, int(fold), fold_rows[fold], correct / fold_rows[fold]))
-        return scores
-
-    groups: dict[tuple, list[int]] = defaultdict(list)
-    for pid, point in enumerate(points):
-        groups[(point["num_features"], point.get("max_bins"), point.get("impurity")) if kind == "DT" else (pid,)].append(pid)
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        results = [r for part in pool.map(fit_deepest if kind == "DT" else fit_one,
-                                          [(f, pids) for f in folds for pids in groups.values()]) for r in part]
-    for training in training_rows.values():
-        training.unpersist()
+    values = (stats.cells.select(SET, "feature", "value", "n").groupBy(SET, "feature", "value").agg(F.sum("n").alias("n"))
+              .join(stats.ranks.select(SET, "feature", "rank"), [SET, "feature"]).join(stats.ranges, [SET, "feature"]))
+    table = rows.select(*corpus.keys, "label", F.col(fold_col).cast("int").alias("fold"), "tf_idf").persist()
+    try:
+        values = written(values, corpus.scratch("values"))
+        fold_rows = {r["fold"]: r["count"] for r in table.groupBy("fold").count().collect()}
+        shared: dict[tuple, list[int]] = defaultdict(list)
+        for pid, point in enumerate(points):
+            shared[(point.get("impurity", "gini"), point["num_features"], point.get("max_bins", 32))].append(pid)
+
+        def score(task: tuple) -> tuple:
+            fold, pid, grown = task
+            model = grown.forest(points[pid]["max_depth"], points[pid].get("num_trees", 1))
+            hit = F.sum((F.col("prediction") == F.col("label")).cast("int"))
+            correct = model.predict(table.where(F.col("fold") == fold), ["label"]).agg(hit).first()[0]
+            return pid, int(fold), fold_rows[fold], correct / fold_rows[fold]
+
+        results = []
+        for impurity in dict.fromkeys(key[0] for key in shared):
+            fits = [(fold, key, pids) for fold in sorted(fold_rows) for key, pids in shared.items() if key[0] == impurity]
+            plans = [Plan(fold, k, max(points[p]["max_depth"] for p in pids), bins, max(points[p].get("num_trees", 1) for p in pids))
+                     for fold, (_, k, bins), pids in fits]
+            forests = grow_forests(table, corpus.keys, values, plans, corpus.num_labels, corpus.scratch("trees"), impurity, "fold")
+            with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+                results += pool.map(score, [(fold, pid, grown) for (fold, _, pids), grown in zip(fits, forests) for pid in pids])
+    finally:
+        table.unpersist()
     return spark.createDataFrame(results, "param_id int, fold int, n_validation long, accuracy double")
