@@ -110,3 +110,17 @@ def test_tree_without_constant_features_is_the_same(spark, tiny, tmp_path):
         model = trees.tree_learner("DT", 8).fit(scaled)
         found.append((model.numNodes, sorted(model.transform(scaled).select(*corpus.keys, "prediction").collect())))
     assert found[0] == found[1] and found[0][0] > 1
+
+
+def test_forest_search_scores_the_forests_that_are_fitted(spark, tiny, tmp_path):
+    """The accuracy of each grid point is that of its own forest, fitted without the fold."""
+    corpus = article_jobs.featurized_corpus(spark, tiny, str(tmp_path))
+    training = corpus.rows("training").withColumn("fold", (F.col("doc_id") % 2).cast("int"))
+    grid = {"max_depth": [2, 4], "num_trees": [2, 3], "impurity": ["entropy"], "num_features": [300]}
+    scores = {(r["param_id"], r["fold"]): (r["n_validation"], r["accuracy"])
+              for r in modeling.tree_cv_scores(corpus, training, "RF", grid, 2).collect()}
+    assert set(scores) == {(p, f) for p in range(4) for f in range(2)}
+    for param_id, depth, trees in ((0, 2, 2), (3, 4, 3)):
+        model = modeling.fit_tree(corpus, training.where("fold <> 1"), "RF", 300, depth, num_trees=trees, impurity="entropy")
+        held = modeling.predict_tree(model, corpus, training.where("fold = 1"))
+        assert scores[param_id, 1] == (held.count(), pytest.approx(held.where("label = prediction").count() / held.count()))
