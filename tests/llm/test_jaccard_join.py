@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from textclf.llm.jaccard_join import Similarity, jaccard_components, join_region, part_marks, shingle_sets, start_regions
+from textclf.llm.jaccard_join import Similarity, jaccard_components, join_region, part_marks, possible_partners, shingle_sets, start_regions
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,3 +95,15 @@ def test_rare_phrases_in_common_make_no_region(spark):
     docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end"])), "key long, text string")
     sizes = start_regions(docs, Similarity(4, 85)).groupBy("region").count().collect()
     assert max(r["count"] for r in sizes) < 10
+
+
+def test_texts_that_share_passages_form_no_region(spark):
+    """A fifth of each invented text is a passage that it shares with the next one."""
+    dice = random.Random(6)
+    passages = [[f"p{i}x{j}" for j in range(30)] for i in range(201)]
+    texts = [" ".join([*passages[i], *(f"w{dice.randrange(10**9)}" for _ in range(240)), *passages[i + 1]]) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end"])), "key long, text string")
+    like = Similarity(5, 80)
+    assert {r["key"] for r in possible_partners(docs, 10**5, like).collect()} >= {7, 200}
+    assert possible_partners(docs, 10**5, like).count() < 20
+    assert [r["count"] for r in start_regions(docs, like).groupBy("region").count().collect()] == [2]

@@ -6,12 +6,11 @@ every region whose pivot is at most ``2 * eps`` farther than its nearest one. Re
 cut again until they are small, and then joined exactly.
 
 Most documents of a corpus are at distance 1 from each other, where no pivot tells them
-apart. An exact step sets those aside first. The hash range is cut into parts, more$
-than two linked sets of that size can differ in shingles, so some parts hold the same
-shingles in both. A document without any such part in common with another has no partner and
-ends here; the others form the start regions, directly or through others. A part holds
-several shingles, so unrelated documents seldom agree in one, while single shingles would tie
-ever more of them together as the corpus grows.
+apart. An exact step sets those aside first. The hash range is cut into more parts than two
+linked sets can differ in, so a certain number of parts hold the same shingles in both. A
+document that has fewer parts in common with all others together has no partner and ends here.
+The others form the start regions by their rarest parts, directly or through others. Texts that
+only share phrases have too many parts of their own for that, however large the corpus is.
 
 Copies with equal shingle sets are joined as one document. Links are reported as a
 spanning forest (each document points at one of its class), never as all pairs.
@@ -35,10 +34,13 @@ from textclf.llm.words import mix, run_hashes, slices, split_words
 
 BUCKET_PARTS = 4_000_000     # parts counted by one task at a time
 REGION_DOCUMENTS = 4096      # documents joined by one task at a time
+PARTED_BYTES = 1 << 19       # text whose parts become rows at a time
 PIVOTS = 8
 LEAF = 256
 COLUMNS = 4096
 NONE = np.uint16(65535)
+SPARE_PARTS = 30             # in % of the parts in which linked sets can differ
+NEVER = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -93,39 +95,54 @@ def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     return upper, (100 - percent) * (upper + 100 * upper // percent) // (100 + percent)
 
 
+def partings(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How sets of these sizes are parted for links inside their band (first row) and with the
+    band below (second row): the smaller set's band, the number of parts, and in how many of them
+    a set agrees with any that it links with, at least. There are no parts where no link is possible.
+    """
+    upper, allowed = size_bands(percent, int(sizes.max(initial=1)))
+    band = np.searchsorted(upper, sizes) - np.array([[0], [1]])
+    largest = np.stack([100 * sizes // percent, upper[np.maximum(band[1], 0)]])  # size of a partner
+    used = (sizes > 0) & (band >= 0) & (percent * sizes <= 100 * largest)
+    differ = allowed[np.maximum(band, 0)]
+    parts = np.where(used, differ + 1 + SPARE_PARTS * differ // 100, 0)
+    return band, parts, np.where(used, parts - (100 - percent) * (sizes + largest) // (100 + percent), NEVER)
+
+
 def part_marks(sets: tuple[np.ndarray, np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the set, fingerprint of a part of it), so that two linked sets have one in common.
+    """(index of the set, fingerprint of a part of it) for all parts of both partings.
 
-    Two sets that differ in ``d`` shingles agree in all but ``d`` parts. So one of the ``d + 1``
-    parts that come first in any order by content is among those, and it is enough to give
-    these. Long shingles are rare ones, so parts with most bytes come first. Each set is parted
-    twice: for its own band of sizes, and for the one below.
+    Two sets that differ in ``d`` shingles agree in all but ``d`` parts at most. The last bit of
+    a fingerprint is that of the band, which tells the two partings of a set apart.
     """
-    hashes, lengths, bounds = sets
+    hashes, _, bounds = sets
     sizes = np.diff(bounds)
-    upper, allowed = size_bands(percent, int(sizes.max(initial=1)))
     owners, marks = [], []
-    for lower in (0, 1):
-        band = np.searchsorted(upper, sizes) - lower
-        used = (sizes > 0) & (band >= 0)
-        differ = np.where(used, allowed[np.maximum(band, 0)], -1)
-        parts = np.where(used, differ + 1 + 3 * differ // 10, 0)
+    for band, parts, _ in zip(*partings(sizes, percent)):
         start = np.concatenate([[0], np.cumsum(parts)])
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        held = used[owner]
-        owner, high = owner[held], hashes[held] >> np.uint64(32)
-        place = start[owner] + (high * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        held = parts[owner] > 0
+        owner, own = owner[held], hashes[held]
+        place = start[owner] + ((own >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=start[-1]))]).astype(np.int64)
-        content, size = (np.diff(np.concatenate([np.zeros(1, x.dtype), np.cumsum(x[held])])[ends]) for x in (hashes, lengths))
+        content = np.diff(np.concatenate([np.zeros(1, own.dtype), np.cumsum(own)])[ends])
         owner = np.repeat(np.arange(len(sizes)), parts)
         number = np.arange(start[-1]) - start[owner]
         mark = mix(content + mix(((band[owner] + 1 << 32) + number).astype(np.uint64)))
-        first = np.lexsort((mark, -size, owner))[number <= differ[owner]]
-        owners.append(owner[first])
-        marks.append(mark[first])
+        owners.append(owner)
+        marks.append(mark & ~np.uint64(1) | (band[owner] & 1).astype(np.uint64))
     return np.concatenate(owners), np.concatenate(marks)
 
 
+def parts_needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """In how many parts each set agrees with any that it links with, by the last bit of their
+    fingerprints (columns)."""
+    band, _, needed = partings(sizes, percent)
+    out = np.empty((len(sizes), 2), dtype=np.int64)
+    out[np.arange(len(sizes)), band & 1] = needed
+    return out
+
+
 # ---------------------------------------------------------------- documents without partner
 
 
@@ -148,8 +165,10 @@ def _deal_parts(batches: Iterator[pa.RecordBatch], like: Similarity, buckets: in
     """
     part = TaskContext.get().partitionId()
     edges = (np.arange(1, buckets, dtype=object) * 2**64 // buckets).astype(np.uint64)
-    for number, batch in enumerate(slices(batches)):
-        owners, hashes = part_marks(shingle_sets(batch.column("text"), like.words), like.percent)
+    for number, batch in enumerate(slices(batches, rows=int(NONE) // 2)):
+        sets = shingle_sets(batch.column("text"), like.words)
+        owners, hashes = part_marks(sets, like.percent)
+        owners = 2 * owners + (hashes & np.uint64(1)).astype(np.int64)  # a parting of a document
         order = np.argsort(hashes)
         owners = owners.astype(np.uint16)[order]
         hashes = hashes[order]
@@ -157,7 +176,7 @@ def _deal_parts(batches: Iterator[pa.RecordBatch], like: Similarity, buckets: in
         first[1:] = hashes[1:] != hashes[:-1]
         alone = first.copy()
         alone[:-1] &= first[1:]
-        known = np.bincount(owners[~alone], minlength=batch.num_rows).astype(np.int32)
+        known = np.bincount(owners[~alone], minlength=2 * batch.num_rows)
         owners = np.where(alone, owners, NONE)[first]
         hashes = hashes[first]
         cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
@@ -166,7 +185,7 @@ def _deal_parts(batches: Iterator[pa.RecordBatch], like: Similarity, buckets: in
         rows = [(b, codes[x:y].tobytes(), owners[x:y].tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:]))
                 if y > x or b == home]
         keys = batch.column("key").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        facts = np.concatenate([keys, known.astype(np.int64)]).tobytes()
+        facts = np.concatenate([keys, known, parts_needed(np.diff(sets[2]), like.percent).ravel()]).tobytes()
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int32()), pa.array([(part << 32) + number] * len(rows), pa.int64()),
              pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary()),
@@ -175,7 +194,7 @@ def _deal_parts(batches: Iterator[pa.RecordBatch], like: Similarity, buckets: in
 
 
 def _count_shared(bucket: pd.DataFrame) -> pd.DataFrame:
-    """For each slice, how many of its documents' parts in this bucket others have too.
+    """For each slice, how many parts of its documents' partings in this bucket others have too.
 
     Within a bucket the low 32 bits stand for the part. A rare clash counts a part as
     shared that isn't, which keeps a document for the exact steps and drops none.
@@ -197,17 +216,18 @@ def _count_shared(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def _add_counts(part: pd.DataFrame) -> pd.DataFrame:
-    """Documents of one slice that share a part with another one."""
-    keys, shared = np.frombuffer(part["facts"].dropna().iloc[0], dtype=np.int64).reshape(2, -1)
+    """Documents of one slice that share as many parts with others as a link needs."""
+    facts = np.frombuffer(part["facts"].dropna().iloc[0], dtype=np.int64)
+    keys, shared, needed = np.split(facts, [len(facts) // 5, 3 * len(facts) // 5])
     shared = shared.copy()
     for counts in part["counts"]:
         found = np.frombuffer(counts, dtype=np.int32)
         shared[:len(found)] += found
-    return pd.DataFrame({"key": keys[shared > 0]})
+    return pd.DataFrame({"key": keys[(shared >= needed).reshape(-1, 2).any(axis=1)]})
 
 
 def possible_partners(texts: DataFrame, parts: int, like: Similarity) -> DataFrame:
-    """Keys of the documents that share a part with another one; ``parts``: about how many there are."""
+    """Keys of the documents that share enough parts with others; ``parts``: about how many there are."""
     buckets = max(1, -(-parts // BUCKET_PARTS))
     return (texts.mapInArrow(lambda x: _deal_parts(x, like, buckets),
                              "bucket int, slice long, codes binary, owners binary, facts binary")
@@ -219,16 +239,27 @@ def possible_partners(texts: DataFrame, parts: int, like: Similarity) -> DataFra
 
 
 def _part_rows(batches: Iterator[pa.RecordBatch], like: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        owners, marks = part_marks(shingle_sets(batch.column("text"), like.words), like.percent)
-        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owners)), pa.array(marks.view(np.int64))], ["key", "mark"])
+    for batch in slices(batches, most=PARTED_BYTES):
+        sets = shingle_sets(batch.column("text"), like.words)
+        owners, marks = part_marks(sets, like.percent)
+        needed = parts_needed(np.diff(sets[2]), like.percent)[owners, (marks & np.uint64(1)).astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owners)), pa.array(marks.view(np.int64)),
+                                          pa.array(needed, pa.int32())], ["key", "mark", "needed"])
 
 
 def start_regions(texts: DataFrame, like: Similarity) -> DataFrame:
-    """(key, region): documents that share a part share a region."""
-    parts = texts.mapInArrow(lambda x: _part_rows(x, like), "key long, mark long")
+    """(key, region): documents that share one of their rarest parts share a region.
+
+    Two sets that agree in ``needed`` parts also have one in common when each leaves out the
+    ``needed - 1`` most frequent of its parts, ties by fingerprint.
+    """
+    parts = texts.mapInArrow(lambda x: _part_rows(x, like), "key long, mark long, needed int")
+    shared = parts.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("mark"))).where("times > 1")
+    parting = Window.partitionBy("key", F.col("mark").bitwiseAND(1))
+    place = F.row_number().over(parting.orderBy(F.desc("times"), F.desc("mark")))
+    rare = shared.withColumn("place", place).where("place >= needed")
     head = F.min("key").over(Window.partitionBy("mark"))
-    found = connected_components(parts.select(F.col("key").alias("a"), head.alias("b")), "regions")
+    found = connected_components(rare.select(F.col("key").alias("a"), head.alias("b")), "regions")
     return found.select(F.col("node").alias("key"), F.col("component").alias("region"))
 
 
@@ -380,7 +411,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     marks = stored(texts.mapInArrow(lambda x: _signatures(x, like.words), "key long, n long, mark binary"), "marks")
     total = marks.agg(F.sum("n")).first()[0] or 0
-    partners = stored(possible_partners(texts, total * (100 - like.percent) // 40, like), "partners")
+    partners = stored(possible_partners(texts, total * (100 - like.percent) // 30, like), "partners")
     heads = marks.where("n > 0").groupBy("mark").agg(F.min("key").alias("key"))
     chosen = stored(heads.join(partners.distinct(), "key", "left_semi").select("key"), "heads")
     members = stored(start_regions(with_keys(texts, chosen, "key"), like), "members")

@@ -130,13 +130,14 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``most`` bytes of text, or a single row."""
+           most: int = BATCH_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text, or a single row, and up to ``rows`` rows."""
     for batch in batches:
         texts = batch.column(column)
         bounds, _ = text_bytes(texts)
         first = 0
         while first < batch.num_rows:
             upto = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)
+            upto = min(upto, first + (rows or upto))
             yield batch.slice(first, upto - first)
             first = upto
