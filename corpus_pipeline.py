@@ -16,7 +16,7 @@ from textclf.llm.jobs import tokenizer_definition
 from textclf.llm.mixing import mix_sources
 from textclf.llm.packing import pack
 from textclf.llm.repeated_passages import remove_repeats
-from textclf.llm.tables import stored, with_keys
+from textclf.llm.tables import TEXT_ROWS, stored, with_keys
 
 # Columns that the stages add for a while; the underscore keeps them apart from those of the input.
 ROW, LEFT, TIMES = "row_number_", "text_left_", "times_"
@@ -32,7 +32,7 @@ def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Drop documents whose language is not recognised, null and letterless ones too."""
     rows = numbered(docs)
     found = language_id.train(rows).predict(rows, key=ROW)
-    lost = stored(found.where("rejected").select(ROW), "rejected")
+    lost = stored(found.where("rejected").select(ROW), "rejected", TEXT_ROWS)
     return with_keys(rows, lost, ROW, without=True).select(*docs.columns)
 
 
@@ -58,7 +58,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
     """Cut passages of 50 words and more that occur more than once; other texts stay as they are."""
     rows = numbered(docs)
     cut = stored(remove_repeats(rows, size=50, key=ROW).where("n_removed > 0")
-                 .select(ROW, F.col("kept").alias(LEFT)), "cut")
+                 .select(ROW, F.col("kept").alias(LEFT)), "cut", TEXT_ROWS)
     text = F.coalesce(LEFT, "text")
     changed = rows.join(cut, ROW, "left").withColumns({
         "text": text, "n_chars": F.when(F.col(LEFT).isNull(), F.col("n_chars")).otherwise(F.length(LEFT).cast("long"))})

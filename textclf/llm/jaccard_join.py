@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textclf.llm.tables import BROADCAST_ROWS, connected_components, stored, with_keys
+from textclf.llm.tables import BROADCAST_ROWS, TEXT_ROWS, connected_components, stored, with_keys
 from textclf.llm.words import mix, run_hashes, slices, split_words
 
 BUCKET_PARTS = 4_000_000     # parts counted by one task at a time
@@ -409,9 +409,9 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``docs`` are not read. ``docs`` should be a stored table: it is read four times.
     """
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    marks = stored(texts.mapInArrow(lambda x: _signatures(x, like.words), "key long, n long, mark binary"), "marks")
+    marks = stored(texts.mapInArrow(lambda x: _signatures(x, like.words), "key long, n long, mark binary"), "marks", TEXT_ROWS)
     total = marks.agg(F.sum("n")).first()[0] or 0
-    partners = stored(possible_partners(texts, total * (100 - like.percent) // 30, like), "partners")
+    partners = stored(possible_partners(texts, total * (100 - like.percent) // 30, like), "partners", TEXT_ROWS)
     heads = marks.where("n > 0").groupBy("mark").agg(F.min("key").alias("key"))
     chosen = stored(heads.join(partners.distinct(), "key", "left_semi").select("key"), "heads")
     members = stored(start_regions(with_keys(texts, chosen, "key"), like), "members")
@@ -419,7 +419,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         members = F.broadcast(members)
     sets = (texts.join(members, "key").select(F.col("region").cast("string"), "key", "text")
             .mapInArrow(lambda x: _set_rows(x, like.words), "region string, key long, shingles array<long>"))
-    regions = split_region_table(stored(sets, "regions"), like, capacity)
+    regions = split_region_table(stored(sets, "regions", TEXT_ROWS), like, capacity)
     links = regions.groupBy("region").applyInPandas(lambda x: _region_links(x, like), "a long, b long")
     found = connected_components(links, "links")
     classes = (heads.join(found.withColumnRenamed("node", "key"), "key", "left")

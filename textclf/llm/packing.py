@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from textclf.llm.tables import stored
+from textclf.llm.tables import TEXT_ROWS, stored
 from textclf.llm.words import slices, text_bytes
 
 END = 1
@@ -203,7 +203,7 @@ def pack(docs: DataFrame, definition: str, size: int = 2048, weights: dict[str |
     a source is used up, the others share its part. A null source is one like others.
     """
     spark = docs.sparkSession
-    tokens = stored(tokenize(docs, definition, key, text, source), "tokens")
+    tokens = stored(tokenize(docs, definition, key, text, source), "tokens", TEXT_ROWS)
     parts = tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
     parts = stored(parts.withColumn("first", F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")), "queues")
     queues = sorted(map(tuple, parts.groupBy("source").agg(F.sum("n")).collect()))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textclf.llm.suffix_automaton import SuffixAutomaton
-from textclf.llm.tables import stored, with_keys
+from textclf.llm.tables import TEXT_ROWS, stored, with_keys
 from textclf.llm.words import mix, run_hashes, slices, split_words
 
 ANCHOR_WORDS = 8
@@ -196,10 +196,10 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     flags = stored(texts.mapInArrow(lambda x: _deal_anchors(x, size, buckets),
                                     "bucket int, slice long, anchors binary, owners binary, keys binary, runs binary, known binary")
                    .groupBy("bucket").applyInPandas(_shared_anchors, "slice long, keys binary, runs binary, known binary, hits binary")
-                   .groupBy("slice").applyInPandas(_by_document, "key long, bits binary"), "anchors")
+                   .groupBy("slice").applyInPandas(_by_document, "key long, bits binary"), "anchors", TEXT_ROWS)
     contexts = stored(texts.join(_sized(flags, "bits"), "key").mapInArrow(
         lambda x: _contexts(x, size), "anchor long, key long, start long, words binary")
-        .withColumn("context", F.xxhash64("anchor", "words")), "contexts")
+        .withColumn("context", F.xxhash64("anchor", "words")), "contexts", TEXT_ROWS)
     distinct = stored(contexts.groupBy("context").agg(F.first("anchor").alias("anchor"), F.first("words").alias("words"),
                                                       F.count(F.lit(1)).alias("times")), "distinct_contexts")
     crowded = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > AUTOMATON_CONTEXTS)
