@@ -3,8 +3,10 @@
 import collections
 import random
 
+import numpy as np
 import pytest
-from textclf.llm.repeated_passages import remove_repeats
+from pyspark.sql import functions as F
+from textclf.llm.repeated_passages import _deal, _window_marks, counted_windows, remove_repeats
 from textclf.llm.suffix_automaton import SuffixAutomaton
 
 
@@ -53,3 +55,20 @@ def test_automaton_counts_runs():
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_windows_of_a_crowded_anchor_travel_together(spark):
+    """Many different surroundings of one passage: packed marks, not a row for every window."""
+    dice = random.Random(3)
+    size, shared = 10, [7] * 9
+    texts = [[*dice.choices(range(100, 103), k=4), *shared, *dice.choices(range(100, 103), k=4)] for _ in range(400)]
+    seen = collections.Counter(tuple(t[i:i + size]) for t in texts for i in range(len(t) - size + 1))
+    rows = [(i, 1, np.array(t, dtype=np.uint32).tobytes()) for i, t in enumerate(texts)] + [(400, 2, np.arange(12, dtype=np.uint32).tobytes())]
+    contexts = spark.createDataFrame(rows, "context long, times long, words binary").repartition(3)
+    found = {r["context"]: {j for a, b in zip(r["spans"][::2], r["spans"][1::2]) for j in range(a, b)}
+             for r in counted_windows(contexts, size).collect()}
+    expected = {i: {j for k in range(len(t) - size + 1) if seen[tuple(t[k:k + size])] > 1 for j in range(k, k + size)} for i, t in enumerate(texts)}
+    assert found == {i: x for i, x in expected.items() if x} | {400: set(range(12))}
+    packed = contexts.select(F.col("context").alias("key"), "times", "words").coalesce(1).mapInArrow(
+        lambda x: _deal(x, lambda y: _window_marks(y, size), 1), "bucket int, slice long, marks binary, owners binary, keys binary, runs binary, known binary")
+    assert packed.count() == 1

@@ -18,7 +18,7 @@ would make one large automaton. Its windows are counted one by one instead, acro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ from textclf.llm.words import mix, run_hashes, slices, split_words
 ANCHOR_WORDS = 8
 SHARD_CONTEXTS = 20_000       # contexts that one task reads at a time
 AUTOMATON_CONTEXTS = 500      # different contexts in one automaton, at most
-ANCHORS_A_BUCKET = 1_000_000  # anchors that one task counts at a time
+MARKS_A_BUCKET = 1_000_000    # anchors or windows that one task counts at a time
 BROADCAST_BYTES = 64_000_000
 
 
@@ -71,16 +71,25 @@ def window_anchors(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     return anchor[first], row[first], start[first] - bounds[row[first]], windows, codes, bounds
 
 
-def _deal_anchors(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Anchors of one slice of documents by bucket, each once. One that the slice has twice
-    is known to be shared and is sent only to tell others."""
+def _anchor_marks(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
+    anchors, row, *_ = window_anchors(batch.column("text"), size)
+    return anchors, row, np.ones(len(row))
+
+
+def _deal(batches: Iterator[pa.RecordBatch], marks_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]],
+          buckets: int) -> Iterator[pa.RecordBatch]:
+    """Marks (64 bits) of each batch by bucket, each once. One that the batch has twice is known
+    to be shared and is sent only to tell others.
+
+    ``marks_of`` gives the marks of a batch, the row of each and how often that row counts."""
     part = TaskContext.get().partitionId()
     edges = (np.arange(1, buckets, dtype=object) * 2**64 // buckets).astype(np.uint64)
-    for number, batch in enumerate(slices(batches)):
-        anchors, row, *_ = window_anchors(batch.column("text"), size)
-        values, index, times = np.unique(anchors, return_index=True, return_counts=True)
-        owner = np.where(times == 1, index, -1).astype(np.int32)
-        known = np.packbits((times > 1)[np.searchsorted(values, anchors)]).tobytes()
+    for number, batch in enumerate(batches):
+        marks, row, counts = marks_of(batch)
+        values, index, where = np.unique(marks, return_index=True, return_inverse=True)
+        often = np.bincount(where, counts, len(values)) > 1
+        owner = np.where(often, -1, index).astype(np.int32)
+        known = np.packbits(often[where]).tobytes()
         keys = batch.column("key").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
         runs = np.bincount(row, minlength=batch.num_rows).astype(np.int32).tobytes()
         cuts = [0, *np.searchsorted(values, edges), len(values)]
@@ -90,13 +99,13 @@ def _deal_anchors(batches: Iterator[pa.RecordBatch], size: int, buckets: int) ->
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int32()), pa.array([(part << 32) + number] * len(rows), pa.int64()),
              *[pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 6)]],
-            ["bucket", "slice", "anchors", "owners", "keys", "runs", "known"])
+            ["bucket", "slice", "marks", "owners", "keys", "runs", "known"])
 
 
-def _shared_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
-    anchors = [np.frombuffer(x, dtype=np.uint64) for x in bucket["anchors"]]
-    cuts = np.cumsum([0, *map(len, anchors)])
-    _, where, times = np.unique(np.concatenate(anchors), return_inverse=True, return_counts=True)
+def _shared_marks(bucket: pd.DataFrame) -> pd.DataFrame:
+    marks = [np.frombuffer(x, dtype=np.uint64) for x in bucket["marks"]]
+    cuts = np.cumsum([0, *map(len, marks)])
+    _, where, times = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
     shared = times[where] > 1
     hits = []
     for owners, a, b in zip(bucket["owners"], cuts[:-1], cuts[1:]):
@@ -105,8 +114,8 @@ def _shared_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
     return bucket[["slice", "keys", "runs", "known"]].assign(hits=hits)
 
 
-def _by_document(part: pd.DataFrame) -> pd.DataFrame:
-    """(key, bits): which of a document's runs have a shared anchor, if any has."""
+def _by_row(part: pd.DataFrame) -> pd.DataFrame:
+    """(key, bits): which of a row's marks are shared, if any is."""
     facts = part.dropna(subset=["keys"]).iloc[0]
     keys, runs = np.frombuffer(facts["keys"], dtype=np.int64), np.frombuffer(facts["runs"], dtype=np.int32)
     bits = np.unpackbits(np.frombuffer(facts["known"], dtype=np.uint8))[:runs.sum()]
@@ -117,6 +126,17 @@ def _by_document(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["key", "bits"])
 
 
+def shared_marks(rows: DataFrame, marks_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], buckets: int,
+                 cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+    """(key, bits): which marks of each row occur more than once in all ``rows``, for rows that have
+    such marks. ``cut`` makes smaller batches. Marks travel packed, so a row costs no more
+    rows however many marks it has."""
+    return (rows.mapInArrow(lambda x: _deal(cut(x), marks_of, buckets),
+                            "bucket int, slice long, marks binary, owners binary, keys binary, runs binary, known binary")
+            .groupBy("bucket").applyInPandas(_shared_marks, "slice long, keys binary, runs binary, known binary, hits binary")
+            .groupBy("slice").applyInPandas(_by_row, "key long, bits binary"))
+
+
 def _contexts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The words around each shared anchor."""
     for batch in slices(batches):
@@ -156,47 +176,47 @@ def _repeated_windows(shard: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["context", "spans"])
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Fingerprint of each window of each context."""
+def _window_marks(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
+    """Fingerprint of each window of each context, the context's row and how often it occurs."""
+    texts = [np.frombuffer(x, dtype=np.uint32) for x in batch.column("words").to_pylist()]
+    row = np.repeat(np.arange(len(texts)), [len(x) - size + 1 for x in texts])
+    marks = [run_hashes(mix(x.astype(np.uint64)), size) for x in texts]
+    return np.concatenate([np.empty(0, dtype=np.uint64), *marks]), row, batch.column("times").to_numpy()[row]
+
+
+def _window_spans(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Spans that the windows marked in ``bits`` cover."""
     for batch in batches:
-        texts = [np.frombuffer(x, dtype=np.uint32) for x in batch.column("words").to_pylist()]
-        counts = np.array([len(x) - size + 1 for x in texts], dtype=np.int64)
-        marks = [run_hashes(mix(x.astype(np.uint64)), size) for x in texts]
-        row = np.repeat(np.arange(len(texts)), counts)
-        starts = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("context").take(pa.array(row)), batch.column("times").take(pa.array(row)), pa.array(starts, pa.int32()),
-             pa.array(np.concatenate(marks).view(np.int64) if marks else [], pa.int64())], ["context", "times", "at", "mark"])
+        starts = [np.flatnonzero(np.unpackbits(np.frombuffer(b, dtype=np.uint8))) for b in batch["bits"]]
+        yield pd.DataFrame({"context": batch["key"], "spans": [joined(x, x + size) for x in starts]})
 
 
 def counted_windows(contexts: DataFrame, size: int) -> DataFrame:
     """(context, spans) like ``_repeated_windows``, by counting each window's fingerprint."""
-    single = contexts.select("context", "times", "words").mapInArrow(
-        lambda x: _single_windows(x, size), "context long, times long, at int, mark long")
-    often = single.groupBy("mark").agg(F.sum("times").alias("n")).where("n > 1").select("mark")
-    return (single.join(often, "mark").groupBy("context")
-            .agg(F.flatten(F.collect_list(F.array("at", F.col("at") + size))).alias("spans")))
+    windows = contexts.agg(F.sum(F.octet_length("words") / 4 - (size - 1))).first()[0] or 0
+    return (shared_marks(contexts.select(F.col("context").alias("key"), "times", "words"), lambda x: _window_marks(x, size),
+                         int(windows // MARKS_A_BUCKET) + 1)
+            .mapInPandas(lambda x: _window_spans(x, size), "context long, spans array<int>"))
+
+
+def joined(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Spans (from, to, from, to ...) in order, with those that touch or overlap made one."""
+    start, end = np.sort(start), np.sort(end)  # overlaps stay the same with both sorted
+    apart = np.flatnonzero(start[1:] > end[:-1]) + 1
+    return np.column_stack([start[np.append(0, apart)], end[np.append(apart - 1, len(end) - 1)]]).ravel()
 
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Join the spans of each document that touch or overlap."""
     for batch in batches:
-        merged = []
-        for spans in batch["spans"]:
-            start, end = np.sort(spans[::2]), np.sort(spans[1::2])  # overlaps stay the same with both sorted
-            apart = np.flatnonzero(start[1:] > end[:-1]) + 1
-            merged.append(np.column_stack([start[np.append(0, apart)], end[np.append(apart - 1, len(end) - 1)]]).ravel())
-        yield pd.DataFrame({"key": batch["key"], "spans": merged})
+        yield pd.DataFrame({"key": batch["key"], "spans": [joined(x[::2], x[1::2]) for x in batch["spans"]]})
 
 
 def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, spans): word spans of each document that windows covered which occur elsewhere."""
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-volume // (80 * ANCHORS_A_BUCKET)))  # a text has an anchor for every 80 bytes or more
-    flags = stored(texts.mapInArrow(lambda x: _deal_anchors(x, size, buckets),
-                                    "bucket int, slice long, anchors binary, owners binary, keys binary, runs binary, known binary")
-                   .groupBy("bucket").applyInPandas(_shared_anchors, "slice long, keys binary, runs binary, known binary, hits binary")
-                   .groupBy("slice").applyInPandas(_by_document, "key long, bits binary"), "anchors", TEXT_ROWS)
+    buckets = max(1, -(-volume // (80 * MARKS_A_BUCKET)))  # a text has an anchor for every 80 bytes or more
+    flags = stored(shared_marks(texts, lambda x: _anchor_marks(x, size), buckets, slices), "anchors", TEXT_ROWS)
     contexts = stored(texts.join(_sized(flags, "bits"), "key").mapInArrow(
         lambda x: _contexts(x, size), "anchor long, key long, start long, words binary")
         .withColumn("context", F.xxhash64("anchor", "words")), "contexts", TEXT_ROWS)
