@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textclf.operators.features import sparse_entries
 from textclf.operators import sparse_trees
-from textclf.operators.sparse_trees import Plan, SparseForest, grow, grow_forests
+from textclf.operators.sparse_trees import Plan, SparseForest, correct_rows, grow, grow_forests
 
 WIDTH, LABELS = 12, 4
 
@@ -107,3 +107,11 @@ def test_forests_of_several_folds_grow_together(rows, tmp_path):
             for name in ("splits", "leaves"):
                 expected = getattr(alone, name)
                 assert in_order(getattr(cut, name)).equals(in_order(expected[expected["tree"] < trees]))
+
+
+def test_all_sizes_of_a_forest_are_scored_in_one_pass(rows, tmp_path):
+    table = values(rows).select(F.lit(0).alias("set_id"), F.lit(1).alias("rank"), "feature", F.lit(0.0).alias("min"), F.lit(1.0).alias("max"), "value", "n")
+    grown, = grow_forests(rows, ["doc_id"], table, [Plan(max_depth=6, num_trees=5)], LABELS, str(tmp_path / "work"))
+    found = correct_rows(grown, rows.repartition(3), [6, 2, 6], [5, 1, 3])
+    assert found == {(depth, trees): grown.forest(depth, trees).predict(rows, ["label"]).where("label = prediction").count()
+                     for depth in (2, 6) for trees in (1, 3, 5)}

@@ -116,26 +116,12 @@ class SparseForest:
     def predict(self, rows: DataFrame, keep: list[str], vector: str = "tf_idf") -> DataFrame:
         """``keep`` and the prediction of each row: the label with the greatest sum of shares over
         all trees, the smallest one of equal ones."""
-        splits = self.splits.sort_values(["tree", "node"])
-        leaves = self.leaves.sort_values(["tree", "node", "label"])
-        code = lambda table: (table["tree"].to_numpy(np.int64) << 32) + table["node"].to_numpy(np.int64)
-        inner = Splits(code(splits), splits["feature"].to_numpy(np.int64), splits["threshold"].to_numpy(float))
-        ends, start = np.unique(code(leaves), return_index=True)
-        shared = rows.sparkSession.sparkContext.broadcast(
-            (inner, ends, np.append(start, len(leaves)), leaves["label"].to_numpy(np.int64), leaves["share"].to_numpy(float)))
-        trees, labels = sorted(set(leaves["tree"])), self.num_labels
+        shared = rows.sparkSession.sparkContext.broadcast(Votes.of(self))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            inner, ends, bounds, label, share = shared.value
             for batch in batches:
-                entries, votes = Entries.of(batch), np.zeros((batch.num_rows, labels))
-                for tree in trees:
-                    at, _ = _find(ends, (tree << 32) + entries.leaf(tree, inner))
-                    size = bounds[at + 1] - bounds[at]
-                    each = np.repeat(bounds[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                    votes[np.repeat(np.arange(batch.num_rows), size), label[each]] += share[each]
-                best = votes.round(9).argmax(axis=1).astype(float)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(best)], [*keep, "prediction"])
+                best, = shared.value.predictions(Entries.of(batch), [None])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(best.astype(float))], [*keep, "prediction"])
 
         kinds = dict(rows.select(*keep).dtypes)
         return rows.select(*keep, *_lists(vector)).mapInArrow(run, ", ".join(f"`{c}` {kinds[c]}" for c in keep) + ", prediction double")
@@ -153,6 +139,60 @@ class SparseForest:
         return SparseForest(splits, leaves, int(labels["num_labels"].iloc[0]))
 
 
+@dataclass
+class Votes:
+    """A forest as tasks use it: inner nodes, and the shares of labels in each leaf."""
+
+    inner: Splits
+    ends: np.ndarray     # codes of the leaves
+    bounds: np.ndarray   # where each leaf's labels begin
+    label: np.ndarray
+    share: np.ndarray
+    trees: list[int]
+    num_labels: int
+
+    @staticmethod
+    def of(forest: SparseForest) -> Votes:
+        splits = forest.splits.sort_values(["tree", "node"])
+        leaves = forest.leaves.sort_values(["tree", "node", "label"])
+        code = lambda table: (table["tree"].to_numpy(np.int64) << 32) + table["node"].to_numpy(np.int64)
+        inner = Splits(code(splits), splits["feature"].to_numpy(np.int64), splits["threshold"].to_numpy(float))
+        ends, start = np.unique(code(leaves), return_index=True)
+        return Votes(inner, ends, np.append(start, len(leaves)), leaves["label"].to_numpy(np.int64), leaves["share"].to_numpy(float),
+                     sorted(set(leaves["tree"])), forest.num_labels)
+
+    def predictions(self, entries: Entries, sizes: list[int | None]) -> Iterator[np.ndarray]:
+        """The label of each row by the first trees, for each of the ascending ``sizes``; None: by all."""
+        votes, waiting = np.zeros((entries.rows, self.num_labels)), list(self.trees)
+        for size in sizes:
+            while waiting and (size is None or waiting[0] < size):
+                tree = waiting.pop(0)
+                at, _ = _find(self.ends, (tree << 32) + entries.leaf(tree, self.inner))
+                held = self.bounds[at + 1] - self.bounds[at]
+                each = np.repeat(self.bounds[at] - np.cumsum(held) + held, held) + np.arange(held.sum())
+                votes[np.repeat(np.arange(entries.rows), held), self.label[each]] += self.share[each]
+            yield votes.round(9).argmax(axis=1)
+
+
+def correct_rows(grown: Grown, rows: DataFrame, depths: list[int], sizes: list[int], vector: str = "tf_idf") -> dict[tuple[int, int], int]:
+    """How many of ``rows`` (label, sparse ``vector``) each forest of ``grown`` that is cut to one of
+    ``depths`` and to its first trees (``sizes``) predicts correctly, in one pass over the rows."""
+    depths, sizes = sorted(set(depths)), sorted(set(sizes))
+    shared = rows.sparkSession.sparkContext.broadcast([Votes.of(grown.forest(depth, sizes[-1])) for depth in depths])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries, label = Entries.of(batch), batch.column("label").to_numpy()
+            hits = [(depth, size, int((best == label).sum())) for depth, forest in zip(depths, shared.value)
+                    for size, best in zip(sizes, forest.predictions(entries, sizes))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*hits)], ["depth", "size", "hits"])
+
+    found = (rows.select("label", *_lists(vector)).mapInArrow(run, "depth long, size long, hits long")
+             .groupBy("depth", "size").agg(F.sum("hits").alias("hits")).collect())
+    shared.destroy()
+    return {(r["depth"], r["size"]): r["hits"] for r in found}
+
+
 def _lists(vector: str) -> list[Column]:
     raw = F.unwrap_udt(vector)
     return [raw.getField("indices").alias("indices"), raw.getField("values").alias("values")]

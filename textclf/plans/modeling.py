@@ -27,7 +27,7 @@ from textclf.operators.features import Featurizer, fit_featurizer, sparse_entrie
 from textclf.operators.folds import NUM_FOLDS, SEED, assign_folds
 from textclf.operators.selection import (SET, chi2_scores, feature_ranges, ranked_features,
                                          training_set_counts)
-from textclf.operators.sparse_trees import Plan, SparseForest, grow, grow_forests
+from textclf.operators.sparse_trees import Plan, SparseForest, correct_rows, grow, grow_forests
 
 # The chosen settings of each classifier.
 PRESETS = {
@@ -229,6 +229,19 @@ def fit_tree(corpus: FeaturizedCorpus, training: DataFrame, kind: str, num_featu
                 1 if kind == "DT" else num_trees, impurity)
 
 
+def fit_fold_trees(corpus: FeaturizedCorpus, rows: DataFrame, classifier: str, stats: TrainingStats,
+                   fold_ids: list[int]) -> dict[int, SparseForest]:
+    """The preset tree or forest of each fold, fitted on the ``rows`` outside it. They are the ones that
+    ``fit_preset`` fits one by one, but grow together; ``stats`` are those of the folds."""
+    preset = PRESETS[classifier]
+    selected = stats.ranks.where(F.col("rank") <= preset["num_features"]).select(SET, "feature", "rank")
+    values = written(stats.cells.join(selected, [SET, "feature"]).groupBy(SET, "rank", "feature", "value").agg(F.sum("n").alias("n"))
+                     .withColumns({"min": F.lit(0.0), "max": F.lit(1.0)}), corpus.scratch("values"))
+    plans = [Plan(fold, preset["num_features"], preset["max_depth"], preset.get("max_bins", 32), preset.get("num_trees", 1)) for fold in fold_ids]
+    grown = grow_forests(rows, corpus.keys, values, plans, corpus.num_labels, corpus.scratch("trees"), preset["impurity"], "fold")
+    return {fold: forest.forest() for fold, forest in zip(fold_ids, grown)}
+
+
 def predict_tree(model: SparseForest, corpus: FeaturizedCorpus, rows: DataFrame) -> DataFrame:
     return model.predict(rows, [*corpus.keys, "label"])
 
@@ -320,21 +333,23 @@ def tree_cv_scores(corpus: FeaturizedCorpus, rows: DataFrame, kind: str, grid: d
         for pid, point in enumerate(points):
             shared[(point.get("impurity", "gini"), point["num_features"], point.get("max_bins", 32))].append(pid)
 
-        def score(task: tuple) -> tuple:
-            fold, pid, grown = task
-            model = grown.forest(points[pid]["max_depth"], points[pid].get("num_trees", 1))
-            hit = F.sum((F.col("prediction") == F.col("label")).cast("int"))
-            correct = model.predict(table.where(F.col("fold") == fold), ["label"]).agg(hit).first()[0]
-            return pid, int(fold), fold_rows[fold], correct / fold_rows[fold]
+        def score(task: tuple) -> list[tuple]:
+            fold, pids, grown = task
+            depths, sizes = ([points[p].get(name, 1) for p in pids] for name in ("max_depth", "num_trees"))
+            correct = correct_rows(grown, table.where(F.col("fold") == fold), depths, sizes)
+            return [(pid, int(fold), fold_rows[fold], correct[depth, size] / fold_rows[fold]) for pid, depth, size in zip(pids, depths, sizes)]
 
-        results = []
-        for impurity in dict.fromkeys(key[0] for key in shared):
+        def search(impurity: str) -> list[tuple]:
             fits = [(fold, key, pids) for fold in sorted(fold_rows) for key, pids in shared.items() if key[0] == impurity]
             plans = [Plan(fold, k, max(points[p]["max_depth"] for p in pids), bins, max(points[p].get("num_trees", 1) for p in pids))
                      for fold, (_, k, bins), pids in fits]
             forests = grow_forests(table, corpus.keys, values, plans, corpus.num_labels, corpus.scratch("trees"), impurity, "fold")
             with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-                results += pool.map(score, [(fold, pid, grown) for (fold, _, pids), grown in zip(fits, forests) for pid in pids])
+                return [row for found in pool.map(score, [(fold, pids, grown) for (fold, _, pids), grown in zip(fits, forests)]) for row in found]
+
+        impurities = list(dict.fromkeys(key[0] for key in shared))
+        with ThreadPoolExecutor(max_workers=len(impurities)) as pool:
+            results = [row for found in pool.map(search, impurities) for row in found]
     finally:
         table.unpersist()
     return spark.createDataFrame(results, "param_id int, fold int, n_validation long, accuracy double")
