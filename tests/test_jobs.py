@@ -65,3 +65,22 @@ def test_search_bookkeeping(spark, tiny):
         assert r["mean_accuracy"] == pytest.approx(sum(by_point[r["param_id"]]) / 10)
     best = max(flagged, key=lambda r: (round(r["mean_accuracy"], 12), -r["param_id"]))
     assert best["best"]
+
+
+def test_trees_of_all_folds_grow_together(corpus, monkeypatch):
+    """One growth for each classifier gives the models that each fold's own rows give."""
+    monkeypatch.setitem(modeling.PRESETS, "DT", modeling.PRESETS["DT"] | {"max_depth": 4})
+    monkeypatch.setitem(modeling.PRESETS, "RF", modeling.PRESETS["RF"] | {"max_depth": 4, "num_trees": 3})
+    grown, grow_forests = [], modeling.grow_forests
+    monkeypatch.setattr(modeling, "grow_forests", lambda *a, **k: grown.append(1) or grow_forests(*a, **k))
+    rows = corpus.table.withColumn("fold", F.pmod(F.col("fold"), F.lit(2)))
+    halves = modeling.FeaturizedCorpus(corpus.featurizer, rows, corpus.keys, corpus.work)
+    stats = modeling.training_stats(halves, rows, 8000, by_fold=True, num_folds=2)
+    models = article_jobs.cross_validate_presets(halves, ["DT", "RF"], tempfile.mkdtemp(prefix="folds-"), 2, stats)
+    assert len(grown) == 2
+    for classifier in ("DT", "RF"):
+        alone = modeling.fit_preset(halves, rows.where("fold <> 1"), classifier, stats, set_id=1)
+        for name in ("splits", "leaves"):
+            one, two = (getattr(x, name) for x in (alone, models[classifier][1]))
+            order = list(one.columns)[:3]
+            assert one.sort_values(order).reset_index(drop=True).equals(two.sort_values(order).reset_index(drop=True))
