@@ -131,3 +131,18 @@ def test_naive_bayes_matches_spark_ml(spark, monkeypatch, most):
     model = NaiveBayes(smoothing=1.0).fit(scaled_rows)
     for p in model.transform(scaled_rows).collect():
         assert got[p["row"], 1.0] == (p["prediction"], pytest.approx(-math.log(p["probability"][int(p["label"])])))
+
+
+def test_a_task_holds_few_models_at_a_time(spark, monkeypatch):
+    """The models of many folds don't all go to every task, and rows go only to their own fold's."""
+    assert 8 * nb.BROADCAST_VALUES <= 64_000_000  # bytes
+    sent, score = [], nb._score
+    monkeypatch.setattr(nb, "BROADCAST_VALUES", 4)
+    monkeypatch.setattr(nb, "_score", lambda rows, *a: sent.append(sorted(r["set_id"] for r in rows.collect())) or score(rows, *a))
+    terms = spark.createDataFrame([(i, 1, 1.0, 0, 0.0, 1.0, [0.0, float(i)]) for i in range(4)],
+                                  "set_id int, num_features int, smoothing double, feature int, min double, span double, theta array<double>")
+    consts = terms.select(*nb.MODEL_KEYS, F.array(F.lit(0.5), F.lit(0.0)).alias("const"))
+    rows = spark.createDataFrame([(i, i % 4, Vectors.sparse(1, [0], [1.0])) for i in range(8)], ["id", "set_id", "v"])
+    found = {r["id"]: r["prediction"] for r in nb.score_rows(rows, "v", ["id"], terms, consts, 2).collect()}
+    assert found == {i: float(i % 4 > 0) for i in range(8)}
+    assert sent == [[0, 0, 1, 1], [2, 2, 3, 3]]

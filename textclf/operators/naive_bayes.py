@@ -35,8 +35,8 @@ from textclf.operators.selection import SET
 MODEL_KEYS = [SET, "num_features", "smoothing"]
 
 # Values of all scoring tables together (features x labels x models) that every task gets at a time.
-BROADCAST_VALUES = 64_000_000
-SCORED_ROWS = 500  # rows whose products with one model are formed at once
+BROADCAST_VALUES = 8_000_000
+SCORED_ROWS = 100  # rows whose products with one model are formed at once
 
 
 @dataclass
@@ -217,7 +217,8 @@ def score_rows(rows: DataFrame, vector: str, keys: list[str], terms: DataFrame,
     bare = [name for name in constants if not any(name in group for group in groups)]  # constant features only
     found = None
     for group in [*groups, bare] if bare or not groups else groups:
-        part = _score(rows, vector, keys, terms, {name: constants[name] for name in group}, num_labels, label)
+        own = rows.where(F.col(SET).isin(sorted({int(name[0]) for name in group})))
+        part = _score(own, vector, keys, terms, {name: constants[name] for name in group}, num_labels, label)
         found = part if found is None else found.unionByName(part)
     return found
 
