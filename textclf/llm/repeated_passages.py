@@ -36,6 +36,7 @@ SHARD_CONTEXTS = 20_000       # contexts that one task reads at a time
 AUTOMATON_CONTEXTS = 500      # different contexts in one automaton, at most
 MARKS_A_BUCKET = 1_000_000    # anchors or windows that one task counts at a time
 BROADCAST_BYTES = 64_000_000
+SLICE_BYTES = 1 << 20         # of text that a task splits into words at once
 
 
 def window_anchors(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
@@ -139,7 +140,7 @@ def shared_marks(rows: DataFrame, marks_of: Callable[[pa.RecordBatch], tuple[np.
 
 def _contexts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The words around each shared anchor."""
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         anchors, row, start, windows, codes, bounds = window_anchors(batch.column("text"), size)
         runs = np.bincount(row, minlength=batch.num_rows)
         wanted = [np.unpackbits(np.frombuffer(b, dtype=np.uint8))[:n] for b, n in zip(batch.column("bits").to_pylist(), runs)]
@@ -216,7 +217,8 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, spans): word spans of each document that windows covered which occur elsewhere."""
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-volume // (80 * MARKS_A_BUCKET)))  # a text has an anchor for every 80 bytes or more
-    flags = stored(shared_marks(texts, lambda x: _anchor_marks(x, size), buckets, slices), "anchors", TEXT_ROWS)
+    flags = stored(shared_marks(texts, lambda x: _anchor_marks(x, size), buckets,
+                                lambda x: slices(x, most=SLICE_BYTES)), "anchors", TEXT_ROWS)
     contexts = stored(texts.join(_sized(flags, "bits"), "key").mapInArrow(
         lambda x: _contexts(x, size), "anchor long, key long, start long, words binary")
         .withColumn("context", F.xxhash64("anchor", "words")), "contexts", TEXT_ROWS)
@@ -241,7 +243,7 @@ def _sized(df: DataFrame, column: str) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         total, removed, kept = [], [], []
         for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
             words = (text or b"").split()

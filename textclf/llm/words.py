@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SPAN_BYTES = 1 << 20   # bytes hashed at once, which bounds temporary arrays
+SPAN_BYTES = 1 << 18   # bytes hashed at once, which bounds temporary arrays
 BATCH_BYTES = 1 << 21  # bytes of text in one slice of a batch; a longer text stands alone
 
 _SPACE = np.zeros(256, dtype=bool)
